@@ -1,0 +1,80 @@
+"""Near-duplicate texts by MinHash signatures and banded locality hashing.
+
+Each text becomes a set of word 3-shingles.  A signature of ``num_hashes``
+minima, one per hash function of the family ``xxhash64(i, shingle)``,
+estimates the Jaccard similarity of two sets as the share of equal
+positions.  Signatures are cut into bands; texts that agree on a whole band
+share a bucket.  Buckets are never expanded into pairs: texts and buckets
+form a bipartite graph whose connected components are the clusters, so a
+template shared by a third of all texts costs one aggregate, not a quadratic
+number of pairs.  Every member is then compared with its cluster's
+representative (the smallest id) to report an estimated similarity.
+
+All of it is column expressions and aggregates; nothing leaves the JVM.
+Lambdas of the array functions refer only to their own arguments and to
+literals: a computed column used inside a lambda would be inlined by the
+optimizer and evaluated once per array element.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stayscope.operators.components import bipartite_components
+
+_MAX_LONG = (1 << 63) - 1
+
+
+def shingle_hashes(df: DataFrame, text_col: str, out: str = "_sh", width: int = 3) -> DataFrame:
+    """Adds the distinct hashes of a text's word ``width``-shingles (letters and digits, lower-cased).
+
+    Texts of fewer than ``width`` words form one shingle; texts without a word get NULL.
+    """
+    words = df.withColumn("_w", F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
+    w = F.col("_w")
+    n = F.size(w)
+    parts = [F.slice(w, k + 1, F.greatest(n - F.lit(width - 1), F.lit(1))) for k in range(width)]
+    grams = F.when(n < width, F.array(F.array_join(w, " "))).otherwise(
+        F.zip_with(F.zip_with(parts[0], parts[1], lambda a, b: F.concat_ws(" ", a, b)), parts[2],
+                   lambda ab, c: F.concat_ws(" ", ab, c)) if width == 3 else F.array(F.array_join(w, " ")))
+    hashed = F.when(n > 0, F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g))))
+    return words.withColumn(out, hashed).drop("_w")
+
+
+def signature(shingles: Column, num_hashes: int) -> Column:
+    """MinHash signature in one pass over the shingles: per position ``i``, min of ``xxhash64(i, h)``."""
+    start = F.array_repeat(F.lit(_MAX_LONG), num_hashes)
+    positions = F.sequence(F.lit(0), F.lit(num_hashes - 1))
+    return F.aggregate(
+        shingles, start,
+        lambda acc, h: F.zip_with(acc, F.transform(positions, lambda i: F.xxhash64(i, h)),
+                                  lambda a, b: F.least(a, b)))
+
+
+def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num_hashes: int = 32,
+                            bands: int = 8, min_similarity: float = 0.5) -> DataFrame:
+    """``id, cluster_id, cluster_size, similarity`` for texts in a cluster of two or more.
+
+    ``df`` must hold one row per id.  With 8 bands of 4 rows, texts with a
+    Jaccard similarity of about 0.6 or more share a bucket with high
+    probability.  Members whose estimated similarity to the representative
+    is below ``min_similarity`` are left out.
+    """
+    rows = num_hashes // bands
+    signed = (shingle_hashes(df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
+              .where(F.col("_sh").isNotNull())
+              .select("_id", signature(F.col("_sh"), num_hashes).alias("_sig")))
+    signed = signed.checkpoint()
+    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])
+    buckets = signed.select("_id", F.explode(band_keys).alias("_bucket"))
+    comps = bipartite_components(buckets, "_id", "_bucket")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
+    members = comps.join(sizes, "component")
+    rep = signed.select(F.col("_id").alias("component"), F.col("_sig").alias("_rep"))
+    with_sig = members.join(signed, "_id").join(rep, "component")
+    agree = F.aggregate(F.zip_with("_sig", "_rep", lambda a, b: F.when(a == b, 1).otherwise(0)),
+                        F.lit(0), lambda acc, x: acc + x)
+    return (with_sig.select(F.col("_id").alias(id_col), F.col("component").alias("cluster_id"), "cluster_size",
+                            (agree / F.lit(float(num_hashes))).alias("similarity"))
+            .where(F.col("similarity") >= min_similarity))

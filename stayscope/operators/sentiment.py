@@ -1,26 +1,32 @@
-"""Lexicon sentiment scoring of review comments, row by row on the JVM.
-
-Each comment is split into tokens and scored with Spark's higher-order array
-functions (``transform``, ``aggregate``), so scoring is a narrow projection:
-no shuffle, no Python in the task, and the row count never changes.  The word
-list reaches the executors as a map literal built after a size check, which
-is what a broadcast join would ship anyway.  The bound (a million entries)
-is far above any published word list; ``load_lexicon`` refuses a larger one.
-
-Two scorers are offered:
-
-* ``lexicon_polarity``: the plain sum of word valences, normalised.
-* ``compound_score``: the rule-based scorer of Hutto and Gilbert (VADER,
-  ICWSM 2014) in its main rules - capitalised emphasis, boosters and
-  dampeners, negation, contrast after "but", and ``!``/``?`` emphasis.
-
-The constants below are the published rule constants of that method.
+"""Lexicon sentiment scoring of review comments, row by row.
+
+Scoring is a per-row projection: no shuffle, and the row count never changes.
+
+* ``lexicon_polarity`` - the plain sum of word valences, normalised - runs on
+  the JVM with Spark's higher-order array functions (``transform``,
+  ``aggregate``), one map lookup per token.
+* ``rule_based_scores`` is the rule-based scorer of Hutto and Gilbert (VADER,
+  ICWSM 2014) in its main rules: capitalised emphasis, boosters and
+  dampeners, negation, contrast after "but", and ``!``/``?`` emphasis.  It
+  needs several lookups per token, and a Spark map literal is searched key
+  by key, so it runs in an Arrow-batched pandas UDF with constant-time
+  dictionary lookups instead.
+
+The word list reaches the executors after a size check in ``load_lexicon``
+(a million entries, far above any published list), which is what a
+broadcast join would ship anyway.  The constants below are the published
+rule constants of that method.
 """
 
 from __future__ import annotations
 
+import decimal as _decimal
+import math as _math
+import re as _re
 from dataclasses import dataclass, field
 
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +85,7 @@ class Lexicon:
     """A word list as map literals; ``tokens`` maps a lower-case token to its valence."""
 
     valences: Column
-    boosters: Column = field(default=None)
+    table: tuple = field(default=())
     size: int = 0
 
 
@@ -101,11 +107,7 @@ def load_lexicon(lexicon: DataFrame, max_entries: int = 1_000_000) -> Lexicon:
                                      F.array(*[F.lit(v) for v in values]))
     else:
         valences = F.create_map().cast("map<string,double>")
-    words = list(BOOSTERS_UP) + list(BOOSTERS_DOWN)
-    steps = [BOOSTER_STEP] * len(BOOSTERS_UP) + [-BOOSTER_STEP] * len(BOOSTERS_DOWN)
-    boosters = F.map_from_arrays(F.array(*[F.lit(w) for w in words]),
-                                 F.array(*[F.lit(s) for s in steps]))
-    return Lexicon(valences=valences, boosters=boosters, size=len(tokens))
+    return Lexicon(valences=valences, table=tuple(zip(tokens, values)), size=len(tokens))
 
 
 def label(compound: Column, positive_at: float = POSITIVE_AT, negative_at: float = NEGATIVE_AT) -> Column:
@@ -138,71 +140,102 @@ def lexicon_polarity(df: DataFrame, lex: Lexicon, text_col: str = "comments") ->
             .withColumn("sentiments", label(F.col("compound"))))
 
 
-def _tokens(text: Column) -> Column:
-    """Whitespace tokens; edge punctuation stripped unless that leaves two
-    characters or fewer (which keeps emoticons); one-character tokens dropped."""
-    def clean(p):
-        stripped = F.regexp_replace(p, _EDGE, "")
-        return F.when(F.length(stripped) <= 2, p).otherwise(stripped)
-    return F.filter(F.transform(_pieces(text), clean), lambda t: F.length(t) > 1)
-
-
-def _is_caps(t: Column) -> Column:
-    return (t == F.upper(t)) & (t != F.lower(t))
+_SPACE = r"[ \t\n\x0b\f\r]+"
+
+
+def _py_tokens(text: str, edge) -> list:
+    out = []
+    for piece in _re.split(_SPACE, text):
+        stripped = edge.sub("", piece)
+        token = piece if len(stripped) <= 2 else stripped
+        if len(token) > 1:
+            out.append(token)
+    return out
+
+
+def _py_is_caps(t: str) -> bool:
+    return t == t.upper() and t != t.lower()
+
+
+def rule_based_compound(text: str | None, valences: dict, boosters: dict, edge,
+                        negators: frozenset) -> float:
+    """Compound score of one text with the rule-based scorer (see module docstring)."""
+    if not text:
+        return 0.0
+    tokens = _py_tokens(text, edge)
+    low = [t.lower() for t in tokens]
+    caps = [_py_is_caps(t) for t in tokens]
+    n_caps = sum(caps)
+    cap_diff = 0 < n_caps < len(tokens)
+    but = low.index("but") if "but" in low else -1
+    total = 0.0
+    for i, word in enumerate(low):
+        base = valences.get(word)
+        if not base:
+            continue
+        sign = 1.0 if base > 0 else -1.0
+        v = base + (sign * CAPS_STEP if caps[i] and cap_diff else 0.0)
+        for d, weight in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1):
+            j = i - d
+            if j < 0:
+                break
+            step = boosters.get(low[j])
+            if step is not None and low[j] not in valences:
+                boost = step * (-1.0 if base < 0 else 1.0)
+                if caps[j] and cap_diff:
+                    boost += sign * CAPS_STEP
+                v += boost * weight
+        for d in (1, 2, 3):
+            j = i - d
+            if j >= 0 and (low[j] in negators or "n't" in low[j]):
+                v *= NEGATION_FACTOR
+        if but >= 0:
+            if i < but:
+                v *= BEFORE_BUT
+            elif i > but:
+                v *= AFTER_BUT
+        total += v
+    if total != 0.0:
+        bangs = min(text.count("!"), EXCLAMATION_CAP)
+        questions = text.count("?")
+        q_amp = 0.0 if questions <= 1 else (questions * QUESTION_STEP if questions <= 3 else QUESTION_MANY)
+        emphasis = bangs * EXCLAMATION_STEP + q_amp
+        total = total + emphasis if total > 0 else total - emphasis
+    compound = total / _math.sqrt(total * total + ALPHA)
+    return max(-1.0, min(1.0, _round_half_away(compound, 4)))
+
+
+def _round_half_away(x: float, places: int) -> float:
+    q = _decimal.Decimal(repr(x)).quantize(_decimal.Decimal(1).scaleb(-places), rounding=_decimal.ROUND_HALF_UP)
+    return float(q)
+
+
+def _ship_with_udfs() -> None:
+    """Pickle this module's helpers by value, so Python workers need not import the package."""
+    import sys
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def rule_based_scores(df: DataFrame, lex: Lexicon, text_col: str = "comments") -> DataFrame:
-    """Adds ``compound`` and ``sentiments`` with the rule-based scorer."""
-    staged = (df
-              .withColumn("_tk", _tokens(F.col(text_col)))
-              .withColumn("_low", F.transform("_tk", lambda t: F.lower(t)))
-              .withColumn("_caps", F.transform("_tk", _is_caps)))
-    n_caps = F.size(F.filter("_caps", lambda c: c))
-    cap_diff = (n_caps > 0) & (n_caps < F.size("_tk"))
-    staged = (staged.withColumn("_capdiff", cap_diff)
-              .withColumn("_but", F.array_position("_low", "but")))
-
-    def word_score(t, i):
-        low = F.get(F.col("_low"), i)
-        base = F.coalesce(F.try_element_at(lex.valences, low), F.lit(0.0))
-        sign = F.signum(base)
-        caps = F.get(F.col("_caps"), i) & F.col("_capdiff")
-        v = base + F.when(caps, sign * F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
-        for d, weight in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1):
-            j = i - F.lit(d)
-            prev = F.get(F.col("_low"), j)
-            step = F.try_element_at(lex.boosters, prev)
-            prev_caps = F.coalesce(F.get(F.col("_caps"), j), F.lit(False)) & F.col("_capdiff")
-            boost = (step * F.when(base < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-                     + F.when(prev_caps, sign * F.lit(CAPS_STEP)).otherwise(F.lit(0.0)))
-            in_lexicon = F.try_element_at(lex.valences, prev).isNotNull()
-            v = v + F.when((j >= 0) & step.isNotNull() & ~F.coalesce(in_lexicon, F.lit(False)),
-                           boost * F.lit(weight)).otherwise(F.lit(0.0))
-        for d in (1, 2, 3):
-            prev = F.get(F.col("_low"), i - F.lit(d))
-            negated = F.coalesce(F.array_contains(F.array(*[F.lit(w) for w in NEGATORS]), prev)
-                                 | prev.contains("n't"), F.lit(False))
-            v = F.when(negated, v * F.lit(NEGATION_FACTOR)).otherwise(v)
-        but = F.col("_but")
-        pos = i + F.lit(1)
-        v = (F.when(but == 0, v)
-             .when(pos < but, v * F.lit(BEFORE_BUT))
-             .when(pos > but, v * F.lit(AFTER_BUT))
-             .otherwise(v))
-        return F.when(base != 0, v).otherwise(F.lit(0.0))
-
-    staged = staged.withColumn(
-        "_sum", F.aggregate(F.transform("_tk", word_score), F.lit(0.0), lambda a, b: a + b))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(EXCLAMATION_CAP))
-    questions = F.length(text) - F.length(F.regexp_replace(text, r"\?", ""))
-    q_amp = (F.when(questions <= 1, F.lit(0.0))
-             .when(questions <= 3, questions * F.lit(QUESTION_STEP))
-             .otherwise(F.lit(QUESTION_MANY)))
-    emphasis = bangs * F.lit(EXCLAMATION_STEP) + q_amp
-    s = F.col("_sum")
-    total = (F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s))
-    compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), normalise(total)))
-    return (staged.withColumn("compound", compound)
-            .withColumn("sentiments", label(F.col("compound")))
-            .drop("_tk", "_low", "_caps", "_capdiff", "_but", "_sum"))
+    """Adds ``compound`` and ``sentiments`` with the rule-based scorer.
+
+    The rules run in an Arrow-batched pandas UDF: a map literal in Spark is
+    searched key by key, so a JVM lookup costs the size of the word list per
+    token, while the UDF's dictionary lookups are constant time.  Scoring
+    stays a narrow, per-row projection with no shuffle; the word list travels
+    with the UDF, after the size check of ``load_lexicon``.
+    """
+    valences = dict(lex.table)
+    boosters = {**{w: BOOSTER_STEP for w in BOOSTERS_UP}, **{w: -BOOSTER_STEP for w in BOOSTERS_DOWN}}
+    negators = frozenset(NEGATORS)
+    edge_pattern = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+
+    @F.pandas_udf("double")
+    def compound_udf(texts: pd.Series) -> pd.Series:
+        edge = regex.compile(edge_pattern)
+        return texts.map(lambda t: rule_based_compound(t, valences, boosters, edge, negators)).astype("float64")
+
+    _ship_with_udfs()
+    scored = df.withColumn("compound", compound_udf(F.col(text_col)))
+    return scored.withColumn("sentiments", label(F.col("compound")))

@@ -18,3 +18,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A small input can arrive as one Parquet split, which would run the work
+    in one task.  When the plan has fewer partitions than the cluster has
+    cores, rows are redistributed round-robin (Spark sorts before a
+    round-robin repartition, so a retried task gets the same rows).  Large
+    inputs already have many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

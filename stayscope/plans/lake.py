@@ -18,6 +18,7 @@ from stayscope.config import STUDY_MARKETS
 from stayscope.functions.text import blank_to_null, fill_missing_comment
 from stayscope.operators.dimension import listing_attribute_copies, listing_markets
 from stayscope.operators.profile import profile_table
+from stayscope.operators.small import spread_for_cpu
 from stayscope.operators.sentiment import lexicon_polarity, load_lexicon, rule_based_scores
 from stayscope.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def lake_raw_reviews(*market_reviews: DataFrame) -> DataFrame:
 
 def scored_reviews(lake: DataFrame, lexicon: DataFrame, keep_compound: bool = False) -> DataFrame:
     """The lake with a ``sentiments`` label per review (and ``compound`` if asked)."""
-    scored = rule_based_scores(lake, load_lexicon(lexicon))
+    scored = rule_based_scores(spread_for_cpu(lake), load_lexicon(lexicon))
     return scored if keep_compound else scored.drop("compound")
 
 
@@ -45,7 +46,7 @@ def review_sentiment_score(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def review_lexicon_polarity(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Plain lexicon polarity per review row: ``score_sum, compound, sentiments``."""
-    return (lexicon_polarity(reviews.select("listing_id", "id", "comments"), load_lexicon(lexicon))
+    return (lexicon_polarity(spread_for_cpu(reviews.select("listing_id", "id", "comments")), load_lexicon(lexicon))
             .select("listing_id", "id", "score_sum", "compound", "sentiments"))
 
 

@@ -55,6 +55,20 @@ def room_type_mix_by_market(listings: DataFrame) -> DataFrame:
                          (F.col("listings") / F.col("_market_listings")).alias("share"))
 
 
+def approx_price_quantiles_by_market(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles and 90th percentile of listed prices per market.
+
+    ``percentile_approx`` merges bounded sketches across tasks (rank error at
+    most n / accuracy), so a market never gathers its prices in one place.
+    """
+    rows = (listings.select("market", price_value("price").cast("double").alias("v"))
+            .where(F.col("market").isNotNull() & F.col("v").isNotNull()))
+    q = F.percentile_approx("v", [0.25, 0.5, 0.75, 0.9], accuracy)
+    return (rows.groupBy("market").agg(F.count(F.lit(1)).alias("priced_rows"), q.alias("_q"))
+            .select("market", "priced_rows", *[F.col("_q")[i].alias(n) for i, n in
+                                                 enumerate(("p25", "p50", "p75", "p90"))]))
+
+
 def _complete_listing_rows(listings: DataFrame) -> DataFrame:
     from stayscope.plans.statistics import complete_cases
     return complete_cases(listings)
@@ -170,6 +184,10 @@ def listings_snapshot_history_at(spark: SparkSession, root: str) -> DataFrame:
     return listings_snapshot_history(_lst(spark, root))
 
 
+def approx_price_quantiles_by_market_at(spark: SparkSession, root: str) -> DataFrame:
+    return approx_price_quantiles_by_market(_lst(spark, root))
+
+
 def listing_segments_kmeans_at(spark: SparkSession, root: str) -> DataFrame:
     return listing_segments_kmeans(_lst(spark, root))
 

@@ -99,3 +99,31 @@ LISTINGS_BAD_PRICES_SQL = f"""
 SELECT id, scrape_id, price FROM listings
 WHERE price IS NOT NULL AND ({PRICE_VALUE_SQL.format(c="price")}) IS NULL
 """
+
+
+def with_source_row_index(df: DataFrame, name: str = "index") -> DataFrame:
+    """Adds each row's 0-based position in its own source file, from Parquet metadata.
+
+    The position is read per file by the scan itself, so numbering needs no
+    window over the table and stays correct however the files are split.
+    """
+    return df.withColumn(name, F.col("_metadata.row_index"))
+
+
+def weather_source_row_index(weather_seattle: DataFrame, weather_boston: DataFrame,
+                             listings: DataFrame) -> DataFrame:
+    """``source, index, id, date`` for every weather and listings row, numbered per source file."""
+    from stayscope.plans.weather import boston_days
+    seattle = with_source_row_index(weather_seattle).select(
+        F.lit("weather_seattle").alias("source"), "index", F.lit(None).cast("bigint").alias("id"), "date")
+    boston = boston_days(with_source_row_index(weather_boston)).select(
+        F.lit("weather_boston").alias("source"), "index", F.lit(None).cast("bigint").alias("id"), "date")
+    lst = with_source_row_index(listings).select(
+        F.lit("listings").alias("source"), "index", "id", F.lit(None).cast("date").alias("date"))
+    return seattle.unionByName(boston).unionByName(lst)
+
+
+def weather_source_row_index_at(spark: SparkSession, root: str) -> DataFrame:
+    return weather_source_row_index(read_table(spark, root, "weather_seattle"),
+                                    read_table(spark, root, "weather_boston"),
+                                    read_table(spark, root, "listings"))
