@@ -28,6 +28,22 @@ from stayscope.functions.dates import day_text_between, night
 from stayscope.functions.money import price_value
 
 
+def _is_typed_day(df: DataFrame, col: str = "date") -> bool:
+    return dict(df.dtypes).get(col) == "date"
+
+
+def night_of(df: DataFrame, col: str = "date") -> Column:
+    """The night of a calendar row: parsed from text, or as it is in a typed calendar."""
+    return F.col(col) if _is_typed_day(df, col) else night(col)
+
+
+def night_between(df: DataFrame, first, last, col: str = "date") -> Column:
+    """Pushable range test on the night, for raw text or typed calendars."""
+    if _is_typed_day(df, col):
+        return F.col(col).between(F.lit(first), F.lit(last))
+    return day_text_between(col, first, last)
+
+
 def calendar_nights(
     calendar: DataFrame,
     flags: Iterable[str] = ("t", "f"),
@@ -38,6 +54,8 @@ def calendar_nights(
 ) -> DataFrame:
     """Valid calendar rows pre-aggregated per listing, night (or ``by``) and flag.
 
+    Accepts the raw calendar (day as text) or the warehouse calendar (typed day).
+
     Returns ``listing_id, <by_name>, available, rows, priced_rows, price_sum``:
     the row count, the count of rows with a price value and their exact sum.
     ``first``/``last`` bound the night, both included.  ``by`` replaces the
@@ -46,10 +64,10 @@ def calendar_nights(
     """
     rows = calendar.where(F.col("available").isin(*flags))
     if first is not None and last is not None:
-        rows = rows.where(day_text_between("date", first, last))
+        rows = rows.where(night_between(calendar, first, last))
     rows = rows.select(
         "listing_id",
-        night("date").alias("date"),
+        night_of(calendar).alias("date"),
         "available",
         price_value("price").alias("price_value"),
     ).where(F.col("date").isNotNull())

@@ -27,8 +27,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     in one task.  When the plan has fewer partitions than the cluster has
     cores, rows are redistributed round-robin (Spark sorts before a
     round-robin repartition, so a retried task gets the same rows).  Large
-    inputs already have many splits and pass through unchanged.
+    inputs already have many splits and pass through unchanged, as do streams.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.config import PRICE_MARKETS, SEASON_FIRST, SEASON_LAST, STUDY_MARKETS
-from stayscope.functions.dates import day_text_between, night
 from stayscope.functions.money import mean_money, price_value, weighted_mean_money
-from stayscope.operators.dimension import calendar_nights, listing_attribute_copies
+from stayscope.operators.dimension import (calendar_nights, listing_attribute_copies, night_between,
+                                           night_of)
 from stayscope.operators.small import broadcast_if_small
 from stayscope.plans.sql_fragments import CALENDAR_PARSED_SQL, MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.plans.weather import WAREHOUSE_WEATHER_SQL, warehouse_weather
@@ -72,8 +72,8 @@ def rank_ratio_scores(listings: DataFrame) -> DataFrame:
 def rising_used_listings_over_time(calendar: DataFrame, first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used nights per day of the season, every calendar row counted, no join."""
     return (calendar
-            .where((F.col("available") == "f") & day_text_between("date", first, last))
-            .select(night("date").alias("date"))
+            .where((F.col("available") == "f") & night_between(calendar, first, last))
+            .select(night_of(calendar).alias("date"))
             .where(F.col("date").isNotNull())
             .groupBy("date").agg(F.count(F.lit(1)).alias("amount_of_listings"))
             .select("amount_of_listings", "date"))

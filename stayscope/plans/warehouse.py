@@ -11,24 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stayscope.config import WAREHOUSE_LISTING_COLUMNS
 from stayscope.functions.dates import night
 from stayscope.functions.money import price_value
-from stayscope.functions.text import blank_to_null
+from stayscope.functions.text import blank_strings_to_null, blank_to_null
 from stayscope.sources.tables import read_table
 from stayscope.plans.sql_fragments import NIGHT_SQL, PRICE_VALUE_SQL
 
 
-def blank_strings_to_null(df: DataFrame) -> DataFrame:
-    """Store empty text as NULL in every string column, keeping column order."""
-    return df.select(*[
-        blank_to_null(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def warehouse_listings(listings: DataFrame) -> DataFrame:
     """The nineteen analysed listing columns, every row kept, empty text as NULL."""
     return blank_strings_to_null(listings.select(*WAREHOUSE_LISTING_COLUMNS))
