@@ -8,13 +8,16 @@ Two rules decide how a fact meets the listings table:
 * *membership*: a fact counts once under each distinct value of an attribute
   among its id's rows (``listing_attribute_set``).
 
-Calendar facts are pre-aggregated to one row per listing, night and flag
-(``calendar_nights``) before any join.  That map-side combine bounds every
-listing to at most one row per night and flag, so a multi-unit listing that
-holds a large share of the calendar cannot overload one join task, and the
-join shuffles a fraction of the raw rows.  Counts and exact money sums are
-then multiplied by ``copies`` and added up, which gives exactly the result of
-joining the raw rows.
+When a report's grain is coarser than a night (month, weekday, listing,
+market), calendar facts are pre-aggregated to that grain per listing and
+flag (``calendar_nights``) before any join: the map-side combine shrinks the
+join input by the number of nights folded together, and a multi-unit listing
+that holds a large share of the calendar adds only a handful of rows.  Per
+night, pre-aggregation would shrink little and cost a second shuffle, so
+per-night plans join the valid raw rows (``calendar_rows``) once, and
+adaptive execution splits a skewed join partition.  Either way counts and
+exact money sums are weighted by ``copies``, which gives exactly the result
+of joining the raw rows.
 """
 
 from __future__ import annotations
@@ -44,6 +47,19 @@ def night_between(df: DataFrame, first, last, col: str = "date") -> Column:
     return day_text_between(col, first, last)
 
 
+def calendar_rows(calendar: DataFrame, flags: Iterable[str] = ("t", "f"), first=None, last=None) -> DataFrame:
+    """Valid calendar rows: ``listing_id, date, available, price_value``.
+
+    Filters on the flag and the night range reach the Parquet scan.
+    """
+    rows = calendar.where(F.col("available").isin(*flags))
+    if first is not None and last is not None:
+        rows = rows.where(night_between(calendar, first, last))
+    return (rows.select("listing_id", night_of(calendar).alias("date"), "available",
+                        price_value("price").alias("price_value"))
+            .where(F.col("date").isNotNull()))
+
+
 def calendar_nights(
     calendar: DataFrame,
     flags: Iterable[str] = ("t", "f"),
@@ -62,15 +78,7 @@ def calendar_nights(
     night as the grouping key (for example a month or a weekday derived from
     the ``date`` column, which at that point holds the parsed night).
     """
-    rows = calendar.where(F.col("available").isin(*flags))
-    if first is not None and last is not None:
-        rows = rows.where(night_between(calendar, first, last))
-    rows = rows.select(
-        "listing_id",
-        night_of(calendar).alias("date"),
-        "available",
-        price_value("price").alias("price_value"),
-    ).where(F.col("date").isNotNull())
+    rows = calendar_rows(calendar, flags, first, last)
     key = (by if by is not None else F.col("date")).alias(by_name)
     return rows.groupBy("listing_id", key, "available").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -1,15 +1,16 @@
-"""Exact quantiles of a large column without gathering it in one task.
+"""Exact quantiles of large columns without gathering them in one task.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer.
-``exact_quantiles`` instead (1) counts the values, (2) asks a mergeable
+``exact_quantiles`` instead (1) counts the values and asks a mergeable
 approximate sketch (``percentile_approx``, rank error at most n / accuracy)
-for a value just below and just above each needed rank, (3) counts the
-values below each lower bound and fetches the distinct values inside the
-brackets with their counts.  The brackets hold O(n / accuracy) ranks, so
+for values just below and just above each wanted probability, (2) counts the
+values below each lower bound, and (3) fetches the distinct values inside
+the brackets with their counts.  A bracket spans O(n / accuracy) ranks, so
 only a small, bounded set reaches the driver, and the answer is exact; a
-bracket that misses its rank is widened and the step repeated.
+bracket that misses its rank is widened and steps 1-3 repeat.  Several
+columns are handled in the same passes.
 
-Quantiles follow the usual linear rule: the value at 1-based position
+Quantiles follow the linear rule: the value at 1-based position
 ``1 + (n - 1) p`` of the sorted values, interpolating between neighbours.
 """
 
@@ -22,62 +23,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _ranks_needed(n: int, probs: Sequence[float]):
-    positions = [1 + (n - 1) * p for p in probs]
-    ranks = sorted({int(math.floor(h)) for h in positions} | {int(math.ceil(h)) for h in positions})
-    return positions, ranks
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 100_000) -> list:
+    """Exact quantiles of one column (NULLs ignored)."""
+    return exact_quantiles_of(df, [col], probs, accuracy)[col]
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 100_000) -> list:
-    """Exact linear-interpolation quantiles of ``col`` (NULLs ignored)."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None] * len(probs)
-    positions, ranks = _ranks_needed(n, probs)
-    found = {}
-    margin = 2 * n // accuracy + 2
-    pending = list(ranks)
+def exact_quantiles_of(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                       accuracy: int = 100_000) -> dict:
+    """Exact quantiles of several columns, ``{col: [value per prob]}``."""
+    cols = list(cols)
+    data = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    result, slack = {}, 2.0 / accuracy
+    pending = list(range(len(cols)))
     while pending:
-        lo_q = [max(0.0, (r - margin) / n) for r in pending]
-        hi_q = [min(1.0, (r + margin) / n) for r in pending]
-        approx = values.agg(F.percentile_approx("v", lo_q + hi_q, accuracy).alias("q")).first()["q"]
-        lows = [(-math.inf if q == 0.0 else a) for q, a in zip(lo_q, approx[:len(pending)])]
-        highs = [(math.inf if q == 1.0 else a) for q, a in zip(hi_q, approx[len(pending):])]
-        below = values.agg(*[
-            F.count(F.when(F.col("v") < F.lit(lo), F.lit(1))).alias(f"b{i}") if lo != -math.inf
-            else F.lit(0).alias(f"b{i}")
-            for i, lo in enumerate(lows)]).first()
-        inside = F.lit(False)
+        found = _one_round(data, pending, probs, accuracy, slack)
+        for i, values in found.items():
+            result[cols[i]] = values
+        pending = [i for i in pending if cols[i] not in result]
+        slack *= 4
+    return result
+
+
+def _one_round(data: DataFrame, idx: Sequence[int], probs, accuracy: int, slack: float) -> dict:
+    lo_p = [max(0.0, p - slack) for p in probs]
+    hi_p = [min(1.0, p + slack) for p in probs]
+    first = data.agg(*[e for i in idx for e in (
+        F.count(f"v{i}").alias(f"n{i}"),
+        F.percentile_approx(f"v{i}", lo_p + hi_p, accuracy).alias(f"q{i}"))]).first()
+    bounds = {}
+    for i in idx:
+        n, q = first[f"n{i}"], first[f"q{i}"]
+        if n == 0:
+            bounds[i] = None
+            continue
+        k = len(probs)
+        lows = [-math.inf if lp == 0.0 else a for lp, a in zip(lo_p, q[:k])]
+        highs = [math.inf if hp == 1.0 else a for hp, a in zip(hi_p, q[k:])]
+        bounds[i] = (n, lows, highs)
+    live = [i for i in idx if bounds[i] is not None]
+    out = {i: [None] * len(probs) for i in idx if bounds[i] is None}
+    if not live:
+        return out
+    below_exprs, inside = [], []
+    for i in live:
+        _, lows, highs = bounds[i]
+        v = F.col(f"v{i}")
+        for j, lo in enumerate(lows):
+            below = F.count(F.when(v < F.lit(lo), F.lit(1))) if lo != -math.inf else F.lit(0)
+            below_exprs.append(below.alias(f"b{i}_{j}"))
+        cond = F.lit(False)
         for lo, hi in zip(lows, highs):
-            cond = F.lit(True)
+            c = v.isNotNull()
             if lo != -math.inf:
-                cond = cond & (F.col("v") >= F.lit(lo))
+                c = c & (v >= F.lit(lo))
             if hi != math.inf:
-                cond = cond & (F.col("v") <= F.lit(hi))
-            inside = inside | cond
-        bracket = sorted((r["v"], r["c"]) for r in
-                         values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
-        still = []
-        for i, r in enumerate(pending):
-            seen = below[f"b{i}"]
-            value = None
-            for v, c in bracket:
-                if v < lows[i] or v > highs[i]:
-                    continue
-                seen += c
-                if seen >= r:
-                    value = v
-                    break
-            if value is None or below[f"b{i}"] >= r:
-                still.append(r)
-            else:
-                found[r] = value
-        pending = still
-        margin *= 4
-    out = []
-    for h in positions:
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        a, b = found[lo], found[hi]
-        out.append(a + (h - lo) * (b - a))
+                c = c & (v <= F.lit(hi))
+            cond = cond | c
+        inside.append(F.when(cond, F.struct(F.lit(i).alias("col"), v.alias("v"))))
+    below_row = data.agg(*below_exprs).first()
+    bracket_rows = (data.select(F.explode(F.filter(F.array(*inside), lambda s: s.isNotNull())).alias("s"))
+                    .groupBy("s.col", "s.v").agg(F.count(F.lit(1)).alias("c")).collect())
+    brackets = {i: [] for i in live}
+    for r in bracket_rows:
+        brackets[r["col"]].append((r["v"], r["c"]))
+    for i in live:
+        n, lows, highs = bounds[i]
+        values = sorted(brackets[i])
+        positions = [1 + (n - 1) * p for p in probs]
+        picked = []
+        for j, h in enumerate(positions):
+            pair = []
+            for r in (int(math.floor(h)), int(math.ceil(h))):
+                seen, value = below_row[f"b{i}_{j}"], None
+                if seen < r:
+                    for v, c in values:
+                        if lows[j] <= v <= highs[j]:
+                            seen += c
+                            if seen >= r:
+                                value = v
+                                break
+                pair.append(value)
+            if None in pair:
+                break
+            a, b = pair
+            picked.append(a + (h - math.floor(h)) * (b - a))
+        if len(picked) == len(probs):
+            out[i] = picked
     return out

@@ -1,10 +1,11 @@
 """Reports on the availability calendar: occupancy, prices, trends, data checks.
 
-Calendar rows are pre-aggregated to the coarsest grain a report needs - per
-listing and night, month or weekday - before they meet the listings table.
-A listing then contributes a bounded number of rows to every join, whatever
-its share of the raw calendar, and the join shuffles aggregates instead of
-raw rows.  Market membership counts a row once under each distinct market of
+Reports whose grain is coarser than a night pre-aggregate calendar rows per
+listing, flag and month, weekday or the whole calendar before they meet the
+listings table: a listing then contributes a handful of rows to the join,
+whatever its share of the raw calendar.  Per-day reports join the valid raw
+rows once instead (a per-night pre-aggregate would shrink little and cost a
+second shuffle).  Market membership counts a row once under each distinct market of
 its id; unknown listings drop unless a report is about them.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stayscope.config import SEASON_FIRST, SEASON_LAST, STUDY_MARKETS
 from stayscope.functions.dates import night
 from stayscope.functions.money import mean_money, price_value, weighted_mean_money
-from stayscope.operators.dimension import (calendar_nights, known_listing_ids,
+from stayscope.operators.dimension import (calendar_nights, calendar_rows, known_listing_ids,
                                            listing_attribute_copies, listing_markets)
 from stayscope.plans.marts import (PERFORMANCE_MEASURED_BY_WEATHER_IN_BOTH_CITIES_SQL,
                                    performance_measured_by_weather_in_both_cities)
@@ -36,7 +37,7 @@ def _open(col="rows"):
 
 def occupancy_rate_by_listing(calendar: DataFrame) -> DataFrame:
     """Share of distinct nights a listing is taken; repeated or corrected rows count once."""
-    per_night = (calendar_nights(calendar)
+    per_night = (calendar_rows(calendar)
                  .groupBy("listing_id", "date")
                  .agg(F.max(F.col("available") == "f").alias("used")))
     return (per_night.groupBy("listing_id")
@@ -70,9 +71,9 @@ def listing_vs_calendar_price(listings: DataFrame, calendar: DataFrame) -> DataF
     """Advertised price against the mean price the calendar asks on open nights."""
     listed = (listings.select(F.col("id").alias("listing_id"), price_value("price").alias("v"))
               .groupBy("listing_id").agg(mean_money("v").alias("list_price")))
-    asked = (calendar_nights(calendar, flags=("t",))
+    asked = (calendar_rows(calendar, flags=("t",))
              .groupBy("listing_id")
-             .agg(weighted_mean_money("price_sum", "priced_rows").alias("calendar_price")))
+             .agg(mean_money("price_value").alias("calendar_price")))
     return (listed.join(asked, "listing_id")
             .where(F.col("list_price").isNotNull() & F.col("calendar_price").isNotNull())
             .select("listing_id", "list_price", "calendar_price",
@@ -85,9 +86,9 @@ def rolling_7day_used_nights(calendar: DataFrame, listings: DataFrame, markets=S
     The window runs per market over one row per day: its partitions hold a
     few hundred rows each, however large the calendar.
     """
-    daily = (calendar_nights(calendar, flags=("f",))
+    daily = (calendar_rows(calendar, flags=("f",))
              .join(listing_markets(listings, markets), "listing_id")
-             .groupBy("market", "date").agg(F.sum("rows").alias("used_nights")))
+             .groupBy("market", "date").agg(F.count(F.lit(1)).alias("used_nights")))
     w = (Window.partitionBy("market").orderBy(F.unix_date(F.col("date")))
          .rangeBetween(-6, 0))
     return daily.withColumn("used_nights_7d", F.sum("used_nights").over(w)).select(
@@ -107,9 +108,9 @@ def weekday_price_by_market(calendar: DataFrame, listings: DataFrame, markets=ST
 def temperature_band_occupancy(calendar: DataFrame, listings: DataFrame, weather: DataFrame,
                                first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used nights of the season per city and five-degree temperature band."""
-    per_market_day = (calendar_nights(calendar, flags=("f",), first=first, last=last)
+    per_market_day = (calendar_rows(calendar, flags=("f",), first=first, last=last)
                       .join(listing_markets(listings), "listing_id")
-                      .groupBy("date", "market").agg(F.sum("rows").alias("used")))
+                      .groupBy("date", "market").agg(F.count(F.lit(1)).alias("used")))
     readings = broadcast_if_small(weather.distinct(), max_rows=5_000_000)
     joined = per_market_day.join(
         readings, (per_market_day["date"] == readings["date"]) & (per_market_day["market"] == readings["city"]))
@@ -136,7 +137,7 @@ def used_nights_temperature_correlation(weather_mart: DataFrame) -> DataFrame:
 def neighbourhood_occupancy_season(calendar: DataFrame, listings: DataFrame,
                                    first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used against open nights of the season per market and neighbourhood group."""
-    nights = calendar_nights(calendar, first=first, last=last)
+    nights = calendar_nights(calendar, first=first, last=last, by=F.lit(0), by_name="all")
     dim = listing_attribute_copies(
         listings.where(F.col("neighbourhood_group_cleansed").isNotNull() & F.col("market").isNotNull()),
         "market", "neighbourhood_group_cleansed")

@@ -10,6 +10,7 @@ quantile brackets reach the driver.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from stayscope.config import NUMERIC_LISTING_COLUMNS, WAREHOUSE_LISTING_COLUMNS
 from stayscope.operators.ols import fit_from_moments, fitted_value, moments
-from stayscope.operators.quantiles import exact_quantiles
+from stayscope.operators.quantiles import exact_quantiles_of
 from stayscope.sources.tables import LISTINGS, read_table
 
 _STRING_COLUMNS = [f.name for f in LISTINGS.fields
@@ -58,9 +59,9 @@ def _numeric(listings: DataFrame) -> DataFrame:
     return complete_cases(listings).select(*NUMERIC_LISTING_COLUMNS)
 
 
-def fit_models(listings: DataFrame):
+def fit_models(listings: DataFrame, m=None):
     """Both fits from one pass of moments: ``{response: Fit}``."""
-    m = moments(_numeric(listings), NUMERIC_LISTING_COLUMNS)
+    m = m or moments(_numeric(listings), NUMERIC_LISTING_COLUMNS)
     return {y: fit_from_moments(m, y, [c for c in NUMERIC_LISTING_COLUMNS if c != y]) for y in RESPONSES}
 
 
@@ -98,14 +99,13 @@ _RESIDUAL_SCHEMA = ("model string, min_residual double, q1 double, median double
                     "max_residual double")
 
 
-def ols_residual_summary(listings: DataFrame, fits=None) -> DataFrame:
-    """Minimum, quartiles and maximum of each model's residuals (exact)."""
+def ols_residual_summary(listings: DataFrame, fits=None, numeric: DataFrame | None = None) -> DataFrame:
+    """Minimum, quartiles and maximum of each model's residuals (exact, both models in the same passes)."""
     fits = fits or fit_models(listings)
-    numeric = _numeric(listings)
-    rows = []
-    for y, fit in fits.items():
-        residuals = numeric.select((F.col(y).cast("double") - fitted_value(fit)).alias("r"))
-        rows.append((y, *exact_quantiles(residuals, "r", [0.0, 0.25, 0.5, 0.75, 1.0])))
+    numeric = numeric if numeric is not None else _numeric(listings)
+    residuals = numeric.select(*[(F.col(y).cast("double") - fitted_value(fit)).alias(y) for y, fit in fits.items()])
+    q = exact_quantiles_of(residuals, list(fits), [0.0, 0.25, 0.5, 0.75, 1.0])
+    rows = [(y, *q[y]) for y in fits]
     return listings.sparkSession.createDataFrame(rows, _RESIDUAL_SCHEMA)
 
 
@@ -167,7 +167,9 @@ def listing_statistics_report(listings: DataFrame) -> DataFrame:
     and ``correlation_preview`` (six rounded rows).
     """
     spark = listings.sparkSession
-    fits = fit_models(listings)
+    numeric = _numeric(listings).persist()
+    m = moments(numeric, NUMERIC_LISTING_COLUMNS)
+    fits = fit_models(listings, m)
     rows = []
     any_fit = next(iter(fits.values()))
     rows.append(("complete_cases", None, None, "rows", float(any_fit.n_obs)))
@@ -178,22 +180,37 @@ def listing_statistics_report(listings: DataFrame) -> DataFrame:
         for stat in ("residual_std_error", "r_squared", "adj_r_squared", "f_statistic", "f_p_value"):
             rows.append(("fit", y, None, stat, getattr(f, stat)))
         rows.append(("fit", y, None, "df_residual", float(f.df_residual)))
+    cols = list(NUMERIC_LISTING_COLUMNS)
+    corr = {}
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            vi, vj = m.cov[i, i], m.cov[j, j]
+            if not (vi > 0 and vj > 0):
+                r = None
+            elif i == j:
+                r = 1.0
+            else:
+                r = float(m.cov[i, j] / (math.sqrt(vi) * math.sqrt(vj)))
+            corr[(a, b)] = r
+            rows.append(("correlation", a, b, "r", r))
+    for a in cols[:6]:
+        for b in cols:
+            r = corr[(a, b)]
+            rows.append(("correlation_preview", a, b, "r_rounded", None if r is None else _round_half_even(r, 2)))
     fixed = spark.createDataFrame(rows, _REPORT_SCHEMA)
-    residuals = ols_residual_summary(listings, fits)
+    residuals = ols_residual_summary(listings, fits, numeric)
     resid_long = residuals.select(
         F.lit("residuals").alias("section"), "model", F.lit(None).cast("string").alias("item"),
         F.expr("stack(5, 'min_residual', min_residual, 'q1', q1, 'median', median, 'q3', q3, "
                "'max_residual', max_residual) as (statistic, value)"))
-    corr = correlation_pairs(listings).select(
-        F.lit("correlation").alias("section"), F.col("x").alias("model"), F.col("y").alias("item"),
-        F.lit("r").alias("statistic"), F.col("r").alias("value"))
-    preview = correlation_preview(listings)
-    cols = list(NUMERIC_LISTING_COLUMNS)
-    preview_long = preview.select(
-        F.lit("correlation_preview").alias("section"), F.col("variable").alias("model"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in cols]))
-    ).select("section", "model", "item", F.lit("r_rounded").alias("statistic"), "value")
-    return fixed.unionByName(resid_long).unionByName(corr).unionByName(preview_long)
+    report = fixed.unionByName(resid_long)
+    numeric.unpersist()
+    return report
+
+
+def _round_half_even(x: float, places: int) -> float:
+    from decimal import ROUND_HALF_EVEN, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN))
 
 
 # Entry points over a data root.
