@@ -7,8 +7,10 @@ positions.  Signatures are cut into bands; texts that agree on a whole band
 share a bucket.  Buckets are never expanded into pairs: texts and buckets
 form a bipartite graph whose connected components are the clusters, so a
 template shared by a third of all texts costs one aggregate, not a quadratic
-number of pairs.  Every member is then compared with its cluster's
-representative (the smallest id) to report an estimated similarity.
+number of pairs; texts with equal signatures (exact copies of a template)
+are collapsed into one node before that.  Every member is then compared with
+its cluster's representative (the smallest id) to report an estimated
+similarity.
 
 All of it is column expressions and aggregates; nothing leaves the JVM.
 Lambdas of the array functions refer only to their own arguments and to
@@ -66,9 +68,12 @@ def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num_hashe
               .where(F.col("_sh").isNotNull())
               .select("_id", signature(F.col("_sh"), num_hashes).alias("_sig")))
     signed = signed.checkpoint()
+    # Texts with equal signatures (exact copies, templates) become one node first.
+    reps = signed.groupBy("_sig").agg(F.min("_id").alias("_rep_id"))
     band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])
-    buckets = signed.select("_id", F.explode(band_keys).alias("_bucket"))
-    comps = bipartite_components(buckets, "_id", "_bucket")
+    buckets = reps.select("_rep_id", F.explode(band_keys).alias("_bucket"))
+    rep_comps = bipartite_components(buckets, "_rep_id", "_bucket")
+    comps = (signed.join(reps, "_sig").join(rep_comps, "_rep_id").select("_id", "component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     members = comps.join(sizes, "component")
     rep = signed.select(F.col("_id").alias("component"), F.col("_sig").alias("_rep"))

@@ -54,23 +54,36 @@ def refresh_lake(spark: SparkSession, raw_root: str, lake_root: str, csv_export:
 
 
 def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
-                      scored_reviews: DataFrame | None = None) -> DataFrame:
+                      scored_reviews: DataFrame | None = None, calendar_by_month: bool = False) -> DataFrame:
     """Rebuild the four warehouse tables, then the nine marts; one count row per table.
 
     ``scored_reviews`` is the lake's scored table; when omitted it is scored
     from the raw reviews.  Invalid calendar days go to ``calendar_quarantine``.
+    With ``calendar_by_month`` the calendar is stored in one folder per month
+    (column ``month``), so a night-range filter also prunes whole folders.
     """
-    raw = lambda name: read_table(spark, raw_root, name)
-    w = lambda name: f"{warehouse_root}/{name}"
+    def raw(name):
+        return read_table(spark, raw_root, name)
+
+    def w(name):
+        return f"{warehouse_root}/{name}"
+
     if scored_reviews is None:
         scored_reviews = lake.scored_reviews(lake.lake_raw_reviews(raw("reviews")), raw("sentiment_lexicon"))
     write_table(weather.warehouse_weather(raw("weather_seattle"), raw("weather_boston")), w("weather"))
     write_table(warehouse.warehouse_listings(raw("listings")), w("listings"))
-    write_table(warehouse.warehouse_calendar(raw("listing_calendar")), w("calendar"))
+    calendar = warehouse.warehouse_calendar(raw("listing_calendar"))
+    if calendar_by_month:
+        write_table(calendar.withColumn("month", F.date_format("date", "yyyy-MM")), w("calendar"),
+                    partition_by=["month"])
+    else:
+        write_table(calendar, w("calendar"))
     write_table(warehouse.calendar_quarantine(raw("listing_calendar")), w("calendar_quarantine"))
     write_table(lake.warehouse_reviews(scored_reviews), w("reviews"))
 
     wh = {name: read_written(spark, w(name)) for name in BASE_TABLES}
+    if calendar_by_month:
+        wh["calendar"] = wh["calendar"].drop("month")
     built = {
         "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
         "avg_price_city": marts.avg_price_city(wh["listings"]),
@@ -101,6 +114,48 @@ def export_scored_reviews_csv(spark: SparkSession, scored: DataFrame, path: str)
     return back.withColumn("comments", F.coalesce(F.col("comments"), F.lit("")))
 
 
+def _latest_version(spark: SparkSession, root: str):
+    """The newest complete version folder of a versioned table, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("version=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def upsert_versioned(spark: SparkSession, root: str, new_rows: DataFrame, merge) -> DataFrame:
+    """Merge ``new_rows`` into the versioned table at ``root``; returns the new version.
+
+    Version k+1 is written from version k and the new rows; readers use the
+    newest version with a success marker, so a stop midway leaves version k
+    current and a rerun rewrites k+1 from the same inputs.
+    """
+    latest = _latest_version(spark, root)
+    current = read_written(spark, f"{root}/version={latest}") if latest is not None else None
+    merged = merge(current, new_rows)
+    target = f"{root}/version={(latest or 0) + 1}"
+    write_table(merged, target)
+    return read_written(spark, target)
+
+
+def upsert_current_listings(spark: SparkSession, root: str, new_scrapes: DataFrame) -> DataFrame:
+    """Upsert scrapes into the current-listings table: one row per id, its latest scrape."""
+    from stayscope.plans.listing_reports import listings_latest_snapshot
+    return upsert_versioned(spark, root, new_scrapes, lambda cur, new: listings_latest_snapshot(
+        new if cur is None else cur.unionByName(new)))
+
+
+def merge_listing_history(spark: SparkSession, root: str, new_scrapes: DataFrame) -> DataFrame:
+    """Merge scrapes into the listings history table, closing each id's previous version."""
+    from stayscope.plans.listing_reports import listings_snapshot_history, merge_snapshot_history
+    return upsert_versioned(spark, root, new_scrapes, lambda cur, new: listings_snapshot_history(new)
+                            if cur is None else merge_snapshot_history(cur, new))
+
+
 # Entry points over a data root; outputs go to a new folder below the shared folder.
 
 def refresh_lake_at(spark: SparkSession, root: str) -> DataFrame:

@@ -56,9 +56,13 @@ def warehouse_reviews(scored: DataFrame) -> DataFrame:
                          blank_to_null("reviewer_name").alias("reviewer_name"), "sentiments")
 
 
-def sentiment_analysis(reviews_wh: DataFrame, listings: DataFrame, markets=STUDY_MARKETS) -> DataFrame:
+def sentiment_analysis(reviews_wh: DataFrame, listings: DataFrame, markets=STUDY_MARKETS,
+                       tidy: bool = False) -> DataFrame:
     """Reviews per day, label and market; the market sits in the column ``amount``.
 
+    With ``tidy=True`` the columns are named for what they hold instead:
+    ``date, sentiments, amount, city`` with the count in ``amount``.
+
     Reviews are counted per listing, day and label first, then weighted by the
     listing's rows of each market: every review pairs with every listings row
     of its id, as a join of the raw rows would.
@@ -66,10 +70,12 @@ def sentiment_analysis(reviews_wh: DataFrame, listings: DataFrame, markets=STUDY
     per_listing = (reviews_wh.groupBy("listing_id", "date", "sentiments")
                    .agg(F.count(F.lit(1)).alias("rows")))
     dim = listing_attribute_copies(listings.where(F.col("market").isin(*markets)), "market")
-    return (per_listing.join(dim, "listing_id")
-            .groupBy("date", "sentiments", "market")
-            .agg(F.sum(F.col("rows") * F.col("copies")).alias("count"))
-            .select("date", "sentiments", "count", F.col("market").alias("amount")))
+    counted = (per_listing.join(dim, "listing_id")
+               .groupBy("date", "sentiments", "market")
+               .agg(F.sum(F.col("rows") * F.col("copies")).alias("n")))
+    if tidy:
+        return counted.select("date", "sentiments", F.col("n").alias("amount"), F.col("market").alias("city"))
+    return counted.select("date", "sentiments", F.col("n").alias("count"), F.col("market").alias("amount"))
 
 
 def sentiment_share_by_market_month(scored: DataFrame, listings: DataFrame) -> DataFrame:

@@ -99,3 +99,34 @@ def test_stream_dedup_delivers_each_id_once(spark):
     got = review_streams.stream_dedup_reviews_at(spark, root)
     ids = spark.read.parquet(f"{root}/reviews.parquet").select("id").distinct().count()
     assert got.count() == ids == got.select("id").distinct().count()
+
+
+def test_current_listings_upsert_is_idempotent(spark):
+    from stayscope.plans.listing_reports import listings_latest_snapshot
+    root = data_root("odd")
+    listings = spark.read.parquet(f"{root}/listings.parquet")
+    older, newer = listings.where("scrape_id % 2 = 0"), listings.where("scrape_id % 2 = 1")
+    target = run_folder(spark, "test-upsert")
+    jobs.upsert_current_listings(spark, target, older)
+    once = jobs.upsert_current_listings(spark, target, newer)
+    again = jobs.upsert_current_listings(spark, target, newer)
+    def key(df):
+        return sorted((r.id, r.last_scraped, r.scrape_id) for r in df.collect())
+
+    assert key(once) == key(again) == key(listings_latest_snapshot(listings))
+
+
+def test_history_merge_closes_previous_versions(spark):
+    from stayscope.plans.listing_reports import listings_snapshot_history
+    root = data_root("odd")
+    listings = spark.read.parquet(f"{root}/listings.parquet")
+    cut = sorted(r.last_scraped for r in listings.select("last_scraped").distinct().collect())[0]
+    target = run_folder(spark, "test-history")
+    jobs.merge_listing_history(spark, target, listings.where(F.col("last_scraped") == cut))
+    merged = jobs.merge_listing_history(spark, target, listings.where(F.col("last_scraped") > cut))
+    full = listings_snapshot_history(listings)
+    def key(df):
+        return sorted((r.id, r.scrape_id, r.valid_from, r.valid_to, r.is_current) for r in df.collect())
+
+    assert key(merged) == key(full)
+    assert merged.where("is_current").count() == listings.select("id").distinct().count()
