@@ -403,3 +403,40 @@ FROM (SELECT city, amount_of_listings::DOUBLE AS x, avg_temp_in_celsius AS y
       FROM ({PERFORMANCE_MEASURED_BY_WEATHER_IN_BOTH_CITIES_SQL}) m WHERE avg_temp_in_celsius IS NOT NULL) t
 GROUP BY city
 """
+
+
+def seasonal_price_index(calendar: DataFrame, listings: DataFrame, markets=STUDY_MARKETS) -> DataFrame:
+    """Mean open-night price per market and month against the market's mean over all months.
+
+    ``price_index`` = month mean / overall mean; months are pre-aggregated
+    per listing before the market join, and the overall mean is computed from
+    the same monthly sums, so one pass over the calendar serves both.
+    """
+    nights = calendar_nights(calendar, flags=("t",), by=F.trunc(F.col("date"), "month"), by_name="month")
+    monthly = (nights.join(listing_markets(listings, markets), "listing_id")
+               .groupBy("market", "month")
+               .agg(F.sum("price_sum").alias("s"), F.sum("priced_rows").alias("c")))
+    overall = Window.partitionBy("market")
+    mean = F.try_divide(F.col("s").cast("double"), F.col("c"))
+    overall_mean = F.try_divide(F.sum("s").over(overall).cast("double"), F.sum("c").over(overall))
+    return monthly.select("market", "month", F.col("c").alias("priced_nights"),
+                          mean.alias("avg_price_in_usd"),
+                          F.try_divide(mean, overall_mean).alias("price_index"))
+
+
+def seasonal_price_index_at(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal_price_index(_cal(spark, root), _lst(spark, root))
+
+
+SEASONAL_PRICE_INDEX_SQL = f"""
+WITH m AS (
+  SELECT s.market, date_trunc('month', c.night)::DATE AS month, sum(c.price_value) AS s,
+         count(c.price_value) AS c
+  FROM {_C} c JOIN {_STUDY_MARKETS} s ON s.listing_id = c.listing_id
+  WHERE c.night IS NOT NULL AND c.available = 't'
+  GROUP BY s.market, date_trunc('month', c.night)::DATE)
+SELECT market, month, c AS priced_nights, s::DOUBLE / nullif(c, 0) AS avg_price_in_usd,
+       (s::DOUBLE / nullif(c, 0)) / (sum(s) OVER (PARTITION BY market)::DOUBLE
+                                     / nullif(sum(c) OVER (PARTITION BY market), 0)) AS price_index
+FROM m
+"""

@@ -159,3 +159,24 @@ UNION ALL SELECT 'reviewer_id', 'bigint', count(reviewer_id), count(*) FROM revi
 UNION ALL SELECT 'reviewer_name', 'string', count(reviewer_name), count(*) FROM reviews
 UNION ALL SELECT 'comments', 'string', count(comments), count(*) FROM reviews
 """
+
+
+def review_sentiment_by_listing(scored: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """Per listing with at least ``min_reviews`` distinct reviews: the share of each label.
+
+    Each review id counts once, under its most frequent label (ties to the
+    label name), so re-sent copies do not tilt a listing's mix.
+    """
+    per_review = (scored.groupBy("listing_id", "id", "sentiments").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("listing_id", "id")
+                  .agg(F.max_by("sentiments", F.struct("n", F.col("sentiments"))).alias("sentiments")))
+    return (per_review.groupBy("listing_id")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg((F.col("sentiments") == "positive").cast("double")).alias("positive_share"),
+                 F.avg((F.col("sentiments") == "negative").cast("double")).alias("negative_share"),
+                 F.avg((F.col("sentiments") == "neutral").cast("double")).alias("neutral_share"))
+            .where(F.col("reviews") >= min_reviews))
+
+
+def review_sentiment_by_listing_at(spark: SparkSession, root: str) -> DataFrame:
+    return review_sentiment_by_listing(lake_scored_reviews_at(spark, root))

@@ -250,3 +250,34 @@ SELECT id, scrape_id, last_scraped AS valid_from,
        price, market, number_of_reviews, review_scores_rating
 FROM v
 """
+
+
+def host_listing_portfolio(listings: DataFrame) -> DataFrame:
+    """Per market: hosts, listings, hosts with two or more listings and their share of supply.
+
+    Distinct ``(market, host_id, id)`` first, so repeated scrapes count once;
+    every later step aggregates that set.
+    """
+    owned = (listings.where(F.col("market").isNotNull() & F.col("host_id").isNotNull())
+             .select("market", "host_id", "id").distinct())
+    per_host = owned.groupBy("market", "host_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_host.groupBy("market")
+            .agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("listings"),
+                 F.count(F.when(F.col("n") >= 2, F.lit(1))).alias("multi_listing_hosts"),
+                 F.sum(F.when(F.col("n") >= 2, F.col("n")).otherwise(F.lit(0))).alias("_multi"))
+            .select("market", "hosts", "listings", "multi_listing_hosts",
+                    (F.col("_multi") / F.col("listings")).alias("multi_host_share")))
+
+
+def host_listing_portfolio_at(spark: SparkSession, root: str) -> DataFrame:
+    return host_listing_portfolio(_lst(spark, root))
+
+
+HOST_LISTING_PORTFOLIO_SQL = """
+WITH o AS (SELECT DISTINCT market, host_id, id FROM listings WHERE market IS NOT NULL AND host_id IS NOT NULL),
+h AS (SELECT market, host_id, count(*) AS n FROM o GROUP BY market, host_id)
+SELECT market, count(*) AS hosts, CAST(sum(n) AS BIGINT) AS listings,
+       count(*) FILTER (WHERE n >= 2) AS multi_listing_hosts,
+       coalesce(sum(n) FILTER (WHERE n >= 2), 0) / sum(n) AS multi_host_share
+FROM h GROUP BY market
+"""

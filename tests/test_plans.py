@@ -29,3 +29,11 @@ def test_calendar_scan_prunes_columns_and_pushes_filters(spark):
     assert "EqualTo(available,f)" in plan
     assert "GreaterThanOrEqual(date,2016-09-06)" in plan
     assert "ReadSchema: struct<date:string,available:string>" in plan
+
+
+def test_catalog_finds_plans_by_mart_and_plan_name():
+    from stayscope.catalog import plan_by_name
+    assert plan_by_name("mart_avg_price_city") is marts.avg_price_city_at
+    assert plan_by_name("market_overview") is calendar_reports.market_overview_at
+    with pytest.raises(KeyError):
+        plan_by_name("no_such_plan")
