@@ -58,7 +58,8 @@ def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
     """Rebuild the four warehouse tables, then the nine marts; one count row per table.
 
     ``scored_reviews`` is the lake's scored table; when omitted it is scored
-    from the raw reviews.  Invalid calendar days go to ``calendar_quarantine``.
+    from the raw reviews.  Invalid calendar days go to ``calendar_quarantine``,
+    Boston weather rows whose parts name no real day to ``weather_quarantine``.
     With ``calendar_by_month`` the calendar is stored in one folder per month
     (column ``month``), so a night-range filter also prunes whole folders.
     """
@@ -71,6 +72,7 @@ def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
     if scored_reviews is None:
         scored_reviews = lake.scored_reviews(lake.lake_raw_reviews(raw("reviews")), raw("sentiment_lexicon"))
     write_table(weather.warehouse_weather(raw("weather_seattle"), raw("weather_boston")), w("weather"))
+    write_table(weather.boston_impossible_days(raw("weather_boston")), w("weather_quarantine"))
     write_table(warehouse.warehouse_listings(raw("listings")), w("listings"))
     calendar = warehouse.warehouse_calendar(raw("listing_calendar"))
     if calendar_by_month:

@@ -130,3 +130,17 @@ def test_history_merge_closes_previous_versions(spark):
 
     assert key(merged) == key(full)
     assert merged.where("is_current").count() == listings.select("id").distinct().count()
+
+
+def test_warehouse_quarantines_impossible_days(spark):
+    root = data_root("odd")
+    target = run_folder(spark, "test-quarantine")
+    jobs.refresh_warehouse(spark, root, target).collect()
+    raw_calendar = spark.read.parquet(f"{root}/listing_calendar.parquet").count()
+    kept = spark.read.parquet(f"{target}/calendar").count()
+    assert kept + spark.read.parquet(f"{target}/calendar_quarantine").count() == raw_calendar
+    import calendar as cal
+    boston = spark.read.parquet(f"{root}/weather_boston.parquet").select("year", "month", "day").collect()
+    impossible = [r for r in boston if not (1 <= r.month <= 12 and 1 <= r.day <= cal.monthrange(r.year, r.month)[1])]
+    quarantined = spark.read.parquet(f"{target}/weather_quarantine")
+    assert quarantined.count() == len(impossible) > 0
