@@ -37,34 +37,48 @@ def _counts(spark: SparkSession, root: str, names) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_lake(spark: SparkSession, raw_root: str, lake_root: str, csv_export: str | None = None) -> DataFrame:
+def _tables(spark: SparkSession, raw) -> dict:
+    """Raw tables from a Parquet data root, or the given ``{name: DataFrame}``."""
+    if isinstance(raw, dict):
+        return raw
+    names = ("listings", "listing_calendar", "reviews", "weather_seattle", "weather_boston", "sentiment_lexicon")
+    return {n: read_table(spark, raw, n) for n in names}
+
+
+def refresh_lake(spark: SparkSession, raw_root, lake_root: str, csv_export: str | None = None) -> DataFrame:
     """Rebuild the scored reviews: read, fill missing comments, label, replace.
 
-    Logs the raw reviews' row count and column profile, as the lake job does.
+    ``raw_root`` is a Parquet data root or a ``{name: DataFrame}`` of raw
+    tables (for example ``read_city_exports`` plus a word list).  Logs the raw
+    reviews' row count and column profile, as the lake job does.
     """
-    raw = read_table(spark, raw_root, "reviews")
+    tables = _tables(spark, raw_root)
+    raw = tables["reviews"]
     for row in lake.profile_raw_reviews(raw).collect():
         log.info("raw reviews %s %s non_null=%s rows=%s", row.column_name, row.data_type, row.non_null,
                  row.row_count)
-    scored = lake.scored_reviews(lake.lake_raw_reviews(raw), read_table(spark, raw_root, "sentiment_lexicon"))
+    scored = lake.scored_reviews(lake.lake_raw_reviews(raw), tables["sentiment_lexicon"])
     write_table(scored, f"{lake_root}/scored_reviews")
     if csv_export:
         write_csv(read_written(spark, f"{lake_root}/scored_reviews"), csv_export)
     return _counts(spark, lake_root, ["scored_reviews"])
 
 
-def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
+def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
                       scored_reviews: DataFrame | None = None, calendar_by_month: bool = False) -> DataFrame:
     """Rebuild the four warehouse tables, then the nine marts; one count row per table.
 
-    ``scored_reviews`` is the lake's scored table; when omitted it is scored
-    from the raw reviews.  Invalid calendar days go to ``calendar_quarantine``,
+    ``raw_root`` is a Parquet data root or a ``{name: DataFrame}`` of raw
+    tables.  ``scored_reviews`` is the lake's scored table; when omitted it is
+    scored from the raw reviews.  Invalid calendar days go to ``calendar_quarantine``,
     Boston weather rows whose parts name no real day to ``weather_quarantine``.
     With ``calendar_by_month`` the calendar is stored in one folder per month
     (column ``month``), so a night-range filter also prunes whole folders.
     """
+    tables = _tables(spark, raw_root)
+
     def raw(name):
-        return read_table(spark, raw_root, name)
+        return tables[name]
 
     def w(name):
         return f"{warehouse_root}/{name}"
@@ -110,7 +124,7 @@ def export_scored_reviews_csv(spark: SparkSession, scored: DataFrame, path: str)
     write_csv(scored, path)
     from pyspark.sql import types as T
     schema = T.StructType(REVIEWS.fields + [T.StructField("sentiments", T.StringType())])
-    back = read_csv(spark, path, schema, missing=())
+    back = read_csv(spark, path, schema, missing=(), line_sep="\n")
     # CSV cannot tell an empty field from a missing one; the lake never holds a
     # NULL comment, so an empty comments field is the empty text.
     return back.withColumn("comments", F.coalesce(F.col("comments"), F.lit("")))

@@ -5,7 +5,11 @@ backslashes and outer spaces.  The reader therefore parses each file as
 multi-line CSV with ``"`` as quote and escape, reads every column as text,
 and only then selects and casts columns by name - a declared schema would
 bind by position and break on files whose columns come in another order.
-The writer turns off Spark's default trimming of outer spaces.
+The writer turns off Spark's default trimming of outer spaces and ends
+records with a line feed; reading such a file back with ``line_sep="\n"``
+keeps every character of the text, carriage returns included.  (When the
+line ends are detected instead, the CSV parser turns a CRLF inside a quoted
+field into a line feed, so raw CRLF files lose that one distinction.)
 """
 
 from __future__ import annotations
@@ -63,4 +67,4 @@ def write_csv(df: DataFrame, path: str) -> None:
     The export is a folder of part files written in parallel; funnelling it
     into one file would push every row through one task.
     """
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("lineSep", "\n").csv(path)

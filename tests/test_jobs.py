@@ -29,13 +29,14 @@ def test_refresh_warehouse_is_repeatable(spark):
 
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up review texts with the characters that break naive CSV handling.
-    texts = ['line one\nline two', 'a "quoted" word, and a comma', 'bare\rreturn', 'back\\slash',
+    texts = ['line one\nline two', 'a "quoted" word, and a comma', 'bare\rreturn', 'back\\slash', 'crlf\r\ninside',
              '  padded  ', '\ttab', 'emoji 😀 and ü', '']
     rows = [(i, i, None, i, f"name {i}", t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, REVIEWS)
     path = run_folder(spark, "test-csv")
     write_csv(df, path)
-    back = read_csv(spark, path, REVIEWS, missing=()).withColumn("comments", F.coalesce("comments", F.lit("")))
+    back = read_csv(spark, path, REVIEWS, missing=(), line_sep="\n").withColumn(
+        "comments", F.coalesce("comments", F.lit("")))
     assert sorted(_rows(back)) == sorted(rows)
 
 
@@ -144,3 +145,45 @@ def test_warehouse_quarantines_impossible_days(spark):
     impossible = [r for r in boston if not (1 <= r.month <= 12 and 1 <= r.day <= cal.monthrange(r.year, r.month)[1])]
     quarantined = spark.read.parquet(f"{target}/weather_quarantine")
     assert quarantined.count() == len(impossible) > 0
+
+
+def test_city_csv_exports_feed_the_warehouse(spark, tmp_path):
+    # A made-up two-city export with different column orders and CRLF line ends.
+    from stayscope.sources.city_exports import read_city_exports, read_lexicon_tsv
+    (tmp_path / "Boston").mkdir()
+    (tmp_path / "Seattle").mkdir()
+    (tmp_path / "Boston" / "listings.csv").write_bytes(
+        b"id,price,market,neighbourhood_group_cleansed,property_type,bedrooms,bathrooms\r\n"
+        b"1,\"$1,300.00\",Boston,,House,2,1\r\n2,$100.00,Boston,NA,Apartment,1,1\r\n")
+    (tmp_path / "Seattle" / "listings.csv").write_bytes(
+        b"market,id,price,neighbourhood_group_cleansed,property_type\nSeattle,3,$80.00,Ballard,House\n")
+    (tmp_path / "Boston" / "calendar.csv").write_bytes(
+        b"listing_id,date,available,price\r\n1,2016-09-06,f,\r\n2,2016-09-07,t,$110.00\r\n")
+    (tmp_path / "Seattle" / "calendar.csv").write_bytes(b"date,listing_id,available,price\n2016-09-06,3,f,\n")
+    (tmp_path / "Boston" / "reviews.csv").write_bytes(
+        b"listing_id,id,date,reviewer_id,reviewer_name,comments\r\n1,10,2016-09-06,5,Ann,\"great stay,\nthanks\"\r\n")
+    (tmp_path / "Seattle" / "reviews.csv").write_bytes(
+        b"listing_id,id,date,reviewer_id,reviewer_name,comments\n3,11,2016-09-07,6,Bo,bad\n")
+    (tmp_path / "Seattle" / "seattleWeather_1948-2017.csv").write_bytes(
+        b"DATE,PRCP,TMAX,TMIN,RAIN\n2016-09-06,0,68,50,FALSE\n")
+    (tmp_path / "Boston" / "Boston weather_clean.csv").write_bytes(
+        b"Year,Month,Day,High Temp (F),Avg Temp (F),Low Temp (F),Events\n2016,9,6,80,68,55,\n2016,2,30,1,2,3,\n")
+    (tmp_path / "lexicon.tsv").write_bytes(b"great\t3.1\t0.9\t[3, 3]\nbad\t-2.5\t0.5\t[-2, -3]\n")
+    tables = read_city_exports(spark, str(tmp_path))
+    tables["sentiment_lexicon"] = read_lexicon_tsv(spark, str(tmp_path / "lexicon.tsv"))
+    assert tables["reviews"].where("id = 10").first().comments == "great stay,\nthanks"
+    target = run_folder(spark, "test-city-export")
+    counts = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, tables, target).collect()}
+    assert counts["listings"] == 3 and counts["calendar"] == 3 and counts["weather"] == 2
+    assert {tuple(r) for r in spark.read.parquet(f"{target}/data_mart_avg_price_city").collect()} == \
+        {(700.0, "Boston"), (80.0, "Seattle")}
+    labels = {r.id: r.sentiments for r in spark.read.parquet(f"{target}/reviews").collect()}
+    assert labels == {10: "positive", 11: "negative"}
+
+
+def test_strict_price_raises(spark):
+    from stayscope.functions.money import price_value
+    df = spark.createDataFrame([("abc",)], "p string")
+    assert df.select(price_value("p")).first()[0] is None
+    with pytest.raises(Exception):
+        df.select(price_value("p", strict=True)).collect()
