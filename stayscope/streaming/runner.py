@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayscope.sources.storage import write_table
@@ -48,3 +49,46 @@ def append_once(stream: DataFrame, output: str, checkpoint: str) -> None:
              .option("checkpointLocation", checkpoint).option("path", output)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job wrote itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def keep_current_by_key(stream: DataFrame, output: str, checkpoint: str, keys, buckets: int = 64) -> None:
+    """Keep ``output`` current with only the rows an aggregating stream changed.
+
+    The stream runs in update mode: each batch carries the new value of every
+    key it changed.  The output is partitioned into ``buckets`` by a hash of
+    the keys; a batch rewrites only the buckets it touched - their old rows
+    minus the changed keys, plus the new rows - staged first under the batch
+    id, so a replayed batch recomputes the same buckets from the same rows.
+    """
+    keys = list(keys)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = rows
+        if _exists(spark, output):
+            old = spark.read.parquet(output).where(F.col("_bucket").isin(*touched))
+            merged = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        stage = f"{output}_staging/batch={batch_id}"
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
+        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(output))
+        _remove_own(spark, stage)
+
+    run_available(stream, checkpoint, write_batch, mode="update")

@@ -187,3 +187,21 @@ def test_strict_price_raises(spark):
     assert df.select(price_value("p")).first()[0] is None
     with pytest.raises(Exception):
         df.select(price_value("p", strict=True)).collect()
+
+
+def test_latest_state_merge_over_several_batches(spark):
+    from stayscope.sources.tables import LISTING_CALENDAR
+    from stayscope.streaming.runner import keep_current_by_key
+    root = data_root("odd")
+    src = _split_table(spark, root, "listing_calendar", 4)
+    out = run_folder(spark, "test-latest-state")
+    stream = stream_files(spark, src, LISTING_CALENDAR, files_per_batch=1)
+    keep_current_by_key(calendar_streams.latest_night_state_stream(stream), f"{out}/result", f"{out}/ck",
+                        ["listing_id", "date"], buckets=8)
+    got = spark.read.parquet(f"{out}/result")
+    batch = spark.read.parquet(f"{src}").select("listing_id", "date")
+    from stayscope.functions.dates import night
+    expected = batch.select("listing_id", night("date").alias("date")).where("date IS NOT NULL").distinct().count()
+    assert got.count() == expected == got.select("listing_id", "date").distinct().count()
+    reports = got.agg(F.sum("reports")).first()[0]
+    assert reports == batch.select(night("date").alias("d")).where("d IS NOT NULL").count()
