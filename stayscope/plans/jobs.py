@@ -65,7 +65,8 @@ def refresh_lake(spark: SparkSession, raw_root, lake_root: str, csv_export: str
 
 
 def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
-                      scored_reviews: DataFrame | None = None, calendar_by_month: bool = False) -> DataFrame:
+                      scored_reviews: DataFrame | None = None, calendar_by_month: bool = False,
+                      with_index: bool = False) -> DataFrame:
     """Rebuild the four warehouse tables, then the nine marts; one count row per table.
 
     ``raw_root`` is a Parquet data root or a ``{name: DataFrame}`` of raw
@@ -74,6 +75,10 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     Boston weather rows whose parts name no real day to ``weather_quarantine``.
     With ``calendar_by_month`` the calendar is stored in one folder per month
     (column ``month``), so a night-range filter also prunes whole folders.
+    With ``with_index`` the weather, listings and calendar tables start with
+    ``index``: each row's 0-based position in its own source file, numbered
+    before any filter.  It needs Parquet sources, whose scan reports the row
+    position.
     """
     tables = _tables(spark, raw_root)
 
@@ -85,10 +90,16 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
 
     if scored_reviews is None:
         scored_reviews = lake.scored_reviews(lake.lake_raw_reviews(raw("reviews")), raw("sentiment_lexicon"))
-    write_table(weather.warehouse_weather(raw("weather_seattle"), raw("weather_boston")), w("weather"))
+    carry = ("index",) if with_index else ()
+
+    def indexed(df):
+        return warehouse.with_source_row_index(df) if with_index else df
+
+    write_table(weather.warehouse_weather(indexed(raw("weather_seattle")), indexed(raw("weather_boston")),
+                                          carry=carry), w("weather"))
     write_table(weather.boston_impossible_days(raw("weather_boston")), w("weather_quarantine"))
-    write_table(warehouse.warehouse_listings(raw("listings")), w("listings"))
-    calendar = warehouse.warehouse_calendar(raw("listing_calendar"))
+    write_table(warehouse.warehouse_listings(indexed(raw("listings")), carry=carry), w("listings"))
+    calendar = warehouse.warehouse_calendar(indexed(raw("listing_calendar")), carry=carry)
     if calendar_by_month:
         write_table(calendar.withColumn("month", F.date_format("date", "yyyy-MM")), w("calendar"),
                     partition_by=["month"])
@@ -100,6 +111,8 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     wh = {name: read_written(spark, w(name)) for name in BASE_TABLES}
     if calendar_by_month:
         wh["calendar"] = wh["calendar"].drop("month")
+    if with_index:
+        wh = {name: df.drop("index") for name, df in wh.items()}
     built = {
         "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
         "avg_price_city": marts.avg_price_city(wh["listings"]),

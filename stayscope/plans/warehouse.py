@@ -20,15 +20,15 @@ from stayscope.sources.tables import read_table
 from stayscope.plans.sql_fragments import NIGHT_SQL, PRICE_VALUE_SQL
 
 
-def warehouse_listings(listings: DataFrame) -> DataFrame:
+def warehouse_listings(listings: DataFrame, carry=()) -> DataFrame:
     """The nineteen analysed listing columns, every row kept, empty text as NULL."""
-    return blank_strings_to_null(listings.select(*WAREHOUSE_LISTING_COLUMNS))
+    return blank_strings_to_null(listings.select(*carry, *WAREHOUSE_LISTING_COLUMNS))
 
 
-def warehouse_calendar(calendar: DataFrame) -> DataFrame:
+def warehouse_calendar(calendar: DataFrame, carry=()) -> DataFrame:
     """Calendar rows with a valid day, typed; available and price kept as text."""
     return (calendar
-            .select("listing_id", night("date").alias("date"),
+            .select(*carry, "listing_id", night("date").alias("date"),
                     blank_to_null("available").alias("available"),
                     blank_to_null("price").alias("price"))
             .where(F.col("date").isNotNull()))

@@ -19,11 +19,15 @@ from stayscope.sources.tables import read_table
 WEATHER_COLUMNS = ("date", "avg_temp_in_celsius", "city")
 
 
-def seattle_weather(weather_seattle: DataFrame, first=WEATHER_FIRST, last=WEATHER_LAST) -> DataFrame:
-    """Seattle's midrange of high and low, in Celsius, within the window."""
+def seattle_weather(weather_seattle: DataFrame, first=WEATHER_FIRST, last=WEATHER_LAST,
+                    carry=()) -> DataFrame:
+    """Seattle's midrange of high and low, in Celsius, within the window.
+
+    ``carry`` names extra input columns to keep in front (such as ``index``).
+    """
     return (weather_seattle
             .where(F.col("date").between(F.lit(first), F.lit(last)))
-            .select("date",
+            .select(*carry, "date",
                     fahrenheit_to_celsius(midrange("tmax", "tmin")).alias("avg_temp_in_celsius"),
                     F.lit("Seattle").alias("city")))
 
@@ -33,11 +37,12 @@ def boston_days(weather_boston: DataFrame) -> DataFrame:
     return weather_boston.withColumn("date", make_day("year", "month", "day"))
 
 
-def boston_weather(weather_boston: DataFrame, first=WEATHER_FIRST, last=WEATHER_LAST) -> DataFrame:
+def boston_weather(weather_boston: DataFrame, first=WEATHER_FIRST, last=WEATHER_LAST,
+                   carry=()) -> DataFrame:
     """Boston's daily mean in Celsius within the window; impossible days are left out."""
     return (boston_days(weather_boston)
             .where(F.col("date").between(F.lit(first), F.lit(last)))
-            .select("date",
+            .select(*carry, "date",
                     fahrenheit_to_celsius("avg_temp_f").alias("avg_temp_in_celsius"),
                     F.lit("Boston").alias("city")))
 
@@ -49,10 +54,10 @@ def boston_impossible_days(weather_boston: DataFrame) -> DataFrame:
 
 
 def warehouse_weather(weather_seattle: DataFrame, weather_boston: DataFrame,
-                      first=WEATHER_FIRST, last=WEATHER_LAST) -> DataFrame:
+                      first=WEATHER_FIRST, last=WEATHER_LAST, carry=()) -> DataFrame:
     """Both cities stacked by column name; repeated days stay."""
-    return boston_weather(weather_boston, first, last).unionByName(
-        seattle_weather(weather_seattle, first, last))
+    return boston_weather(weather_boston, first, last, carry).unionByName(
+        seattle_weather(weather_seattle, first, last, carry))
 
 
 def weather_missing_days(weather_seattle: DataFrame, weather_boston: DataFrame,

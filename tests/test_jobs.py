@@ -205,3 +205,17 @@ def test_latest_state_merge_over_several_batches(spark):
     assert got.count() == expected == got.select("listing_id", "date").distinct().count()
     reports = got.agg(F.sum("reports")).first()[0]
     assert reports == batch.select(night("date").alias("d")).where("d IS NOT NULL").count()
+
+
+def test_warehouse_index_is_source_position(spark):
+    root = data_root("sf0.001")
+    target = run_folder(spark, "test-index")
+    plain = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, root, target + "/a").collect()}
+    indexed = {r.table_name: r.row_count for r in
+               jobs.refresh_warehouse(spark, root, target + "/b", with_index=True).collect()}
+    assert plain == indexed
+    listings = spark.read.parquet(f"{target}/b/listings")
+    assert listings.columns[0] == "index"
+    assert sorted(r["index"] for r in listings.collect()) == list(range(listings.count()))
+    weather = spark.read.parquet(f"{target}/b/weather")
+    assert weather.where("index IS NULL").count() == 0
