@@ -24,7 +24,7 @@ def _price(s: pd.Series) -> pd.Series:
 
 
 def _rank_ok(values, q, got, tol=0.01):
-    """The contract's allowed error: a value whose rank is within tol*n of ceil(q n)."""
+    """The promised error bound: a value of the group whose rank is within tol*n of ceil(q n)."""
     v = np.sort(np.asarray(values, dtype=float))
     n = len(v)
     target = math.ceil(q * n)
