@@ -10,6 +10,7 @@ base tables first and builds every mart from those finished tables only.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,17 @@ def refresh_lake(spark: SparkSession, raw_root, lake_root: str, csv_export: str
     return _counts(spark, lake_root, ["scored_reviews"])
 
 
+def _write_all(tables: dict, parallel: int) -> None:
+    """Write independent tables as concurrent Spark jobs; waits for all, re-raising any failure."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, path, partition_by) for path, (df, partition_by) in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
                       scored_reviews: DataFrame | None = None, calendar_by_month: bool = False,
-                      with_index: bool = False) -> DataFrame:
+                      with_index: bool = False, parallel_writes: int = 4) -> DataFrame:
     """Rebuild the four warehouse tables, then the nine marts; one count row per table.
 
     ``raw_root`` is a Parquet data root or a ``{name: DataFrame}`` of raw
@@ -78,7 +87,9 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     With ``with_index`` the weather, listings and calendar tables start with
     ``index``: each row's 0-based position in its own source file, numbered
     before any filter.  It needs Parquet sources, whose scan reports the row
-    position.
+    position.  Independent tables are written as up to ``parallel_writes``
+    concurrent Spark jobs: first the base tables, then - once all of them are
+    written - the marts.
     """
     tables = _tables(spark, raw_root)
 
@@ -95,18 +106,20 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     def indexed(df):
         return warehouse.with_source_row_index(df) if with_index else df
 
-    write_table(weather.warehouse_weather(indexed(raw("weather_seattle")), indexed(raw("weather_boston")),
-                                          carry=carry), w("weather"))
-    write_table(weather.boston_impossible_days(raw("weather_boston")), w("weather_quarantine"))
-    write_table(warehouse.warehouse_listings(indexed(raw("listings")), carry=carry), w("listings"))
     calendar = warehouse.warehouse_calendar(indexed(raw("listing_calendar")), carry=carry)
     if calendar_by_month:
-        write_table(calendar.withColumn("month", F.date_format("date", "yyyy-MM")), w("calendar"),
-                    partition_by=["month"])
+        calendar_out = (calendar.withColumn("month", F.date_format("date", "yyyy-MM")), ["month"])
     else:
-        write_table(calendar, w("calendar"))
-    write_table(warehouse.calendar_quarantine(raw("listing_calendar")), w("calendar_quarantine"))
-    write_table(lake.warehouse_reviews(scored_reviews), w("reviews"))
+        calendar_out = (calendar, None)
+    _write_all({
+        w("weather"): (weather.warehouse_weather(indexed(raw("weather_seattle")), indexed(raw("weather_boston")),
+                                                 carry=carry), None),
+        w("weather_quarantine"): (weather.boston_impossible_days(raw("weather_boston")), None),
+        w("listings"): (warehouse.warehouse_listings(indexed(raw("listings")), carry=carry), None),
+        w("calendar"): calendar_out,
+        w("calendar_quarantine"): (warehouse.calendar_quarantine(raw("listing_calendar")), None),
+        w("reviews"): (lake.warehouse_reviews(scored_reviews), None),
+    }, parallel_writes)
 
     wh = {name: read_written(spark, w(name)) for name in BASE_TABLES}
     if calendar_by_month:
@@ -127,8 +140,7 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
             marts.development_of_avg_price_in_both_cities(wh["calendar"], wh["listings"]),
         "sentiment_analysis": lake.sentiment_analysis(wh["reviews"], wh["listings"]),
     }
-    for name in MART_NAMES:
-        write_table(built[name], w(f"data_mart_{name}"))
+    _write_all({w(f"data_mart_{name}"): (built[name], None) for name in MART_NAMES}, parallel_writes)
     return _counts(spark, warehouse_root, list(BASE_TABLES) + [f"data_mart_{n}" for n in MART_NAMES])
 
 
