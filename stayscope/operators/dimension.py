@@ -87,6 +87,31 @@ def calendar_nights(
     )
 
 
+def _skew_join_splitting(spark) -> bool:
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
+def calendar_for_night_join(calendar: DataFrame, flags: Iterable[str] = ("t", "f"), first=None,
+                            last=None) -> DataFrame:
+    """Per-night calendar facts for a join with listings.
+
+    ``listing_id, date, available, rows, priced_rows, price_sum``.  With
+    adaptive skew-join splitting on, these are the valid raw rows (one shuffle,
+    the hot listing's partition split at run time).  Without it, they are
+    pre-aggregated per listing, night and flag, which collapses a hot
+    listing's many rows per night map-side before any shuffle.  Both give the
+    same sums.
+    """
+    if _skew_join_splitting(calendar.sparkSession):
+        return calendar_rows(calendar, flags, first, last).select(
+            "listing_id", "date", "available", F.lit(1).cast("bigint").alias("rows"),
+            F.col("price_value").isNotNull().cast("bigint").alias("priced_rows"),
+            F.col("price_value").alias("price_sum"))
+    return calendar_nights(calendar, flags, first, last)
+
+
 def listing_attribute_copies(listings: DataFrame, *cols: str) -> DataFrame:
     """``listing_id, <cols>, copies``: listings rows per id and attribute values."""
     return (listings.groupBy(F.col("id").alias("listing_id"), *cols)

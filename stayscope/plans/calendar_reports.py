@@ -3,9 +3,9 @@
 Reports whose grain is coarser than a night pre-aggregate calendar rows per
 listing, flag and month, weekday or the whole calendar before they meet the
 listings table: a listing then contributes a handful of rows to the join,
-whatever its share of the raw calendar.  Per-day reports join the valid raw
-rows once instead (a per-night pre-aggregate would shrink little and cost a
-second shuffle).  Market membership counts a row once under each distinct market of
+whatever its share of the raw calendar.  Per-day reports join per-night
+facts (``calendar_for_night_join``): raw rows when adaptive execution can
+split a skewed join partition, a per-night pre-aggregate otherwise.  Market membership counts a row once under each distinct market of
 its id; unknown listings drop unless a report is about them.
 """
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stayscope.config import SEASON_FIRST, SEASON_LAST, STUDY_MARKETS
 from stayscope.functions.dates import night
 from stayscope.functions.money import mean_money, price_value, weighted_mean_money
-from stayscope.operators.dimension import (calendar_nights, calendar_rows, known_listing_ids,
+from stayscope.operators.dimension import (calendar_for_night_join, calendar_nights, calendar_rows,
+                                           known_listing_ids,
                                            listing_attribute_copies, listing_markets)
 from stayscope.plans.marts import (PERFORMANCE_MEASURED_BY_WEATHER_IN_BOTH_CITIES_SQL,
                                    performance_measured_by_weather_in_both_cities)
@@ -86,9 +87,9 @@ def rolling_7day_used_nights(calendar: DataFrame, listings: DataFrame, markets=S
     The window runs per market over one row per day: its partitions hold a
     few hundred rows each, however large the calendar.
     """
-    daily = (calendar_rows(calendar, flags=("f",))
+    daily = (calendar_for_night_join(calendar, flags=("f",))
              .join(listing_markets(listings, markets), "listing_id")
-             .groupBy("market", "date").agg(F.count(F.lit(1)).alias("used_nights")))
+             .groupBy("market", "date").agg(F.sum("rows").alias("used_nights")))
     w = (Window.partitionBy("market").orderBy(F.unix_date(F.col("date")))
          .rangeBetween(-6, 0))
     return daily.withColumn("used_nights_7d", F.sum("used_nights").over(w)).select(
@@ -108,9 +109,9 @@ def weekday_price_by_market(calendar: DataFrame, listings: DataFrame, markets=ST
 def temperature_band_occupancy(calendar: DataFrame, listings: DataFrame, weather: DataFrame,
                                first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used nights of the season per city and five-degree temperature band."""
-    per_market_day = (calendar_rows(calendar, flags=("f",), first=first, last=last)
+    per_market_day = (calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
                       .join(listing_markets(listings), "listing_id")
-                      .groupBy("date", "market").agg(F.count(F.lit(1)).alias("used")))
+                      .groupBy("date", "market").agg(F.sum("rows").alias("used")))
     readings = broadcast_if_small(weather.distinct(), max_rows=5_000_000)
     joined = per_market_day.join(
         readings, (per_market_day["date"] == readings["date"]) & (per_market_day["market"] == readings["city"]))

@@ -5,10 +5,13 @@ from finished inputs.  Markets, season bounds and flags are parameters whose
 defaults are the study's values.  "City" means the listing's market, and a
 "used" night is one whose flag is exactly ``'f'``.
 
-Calendar marts join valid calendar rows with the listings' attributes
+Calendar marts join per-night calendar facts with the listings' attributes
 aggregated per id (``copies`` counts the listings rows of an id and value),
 so every calendar row pairs with every listings row of its id, as the marts
-define, without repeating rows (see ``stayscope.operators.dimension``).
+define, without repeating rows.  The facts are the raw rows when adaptive
+execution can split the hot listing's join partition, and a map-side
+pre-aggregate per listing and night otherwise (see
+``stayscope.operators.dimension``).
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 
 from stayscope.config import PRICE_MARKETS, SEASON_FIRST, SEASON_LAST, STUDY_MARKETS
 from stayscope.functions.money import mean_money, price_value, weighted_mean_money
-from stayscope.operators.dimension import (calendar_rows, listing_attribute_copies, night_between,
-                                           night_of)
+from stayscope.operators.dimension import (calendar_for_night_join, listing_attribute_copies,
+                                           night_between, night_of)
 from stayscope.operators.small import broadcast_if_small
 from stayscope.plans.sql_fragments import CALENDAR_PARSED_SQL, MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.plans.weather import WAREHOUSE_WEATHER_SQL, warehouse_weather
@@ -27,7 +30,7 @@ from stayscope.sources.tables import read_table
 
 
 def _weighted_count():
-    return F.sum(F.col("copies"))
+    return F.sum(F.col("rows") * F.col("copies"))
 
 
 def avg_price_neighborhood_state(listings: DataFrame, markets=STUDY_MARKETS) -> DataFrame:
@@ -81,7 +84,7 @@ def rising_used_listings_over_time(calendar: DataFrame, first=SEASON_FIRST, last
 
 def rising_used_listings_in_neighborhoods_over_time(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Used nights per neighbourhood group and day, whole calendar, every market."""
-    nights = calendar_rows(calendar, flags=("f",))
+    nights = calendar_for_night_join(calendar, flags=("f",))
     dim = listing_attribute_copies(
         listings.where(F.col("neighbourhood_group_cleansed").isNotNull()),
         "neighbourhood_group_cleansed")
@@ -93,7 +96,7 @@ def rising_used_listings_in_neighborhoods_over_time(calendar: DataFrame, listing
 def performance_apartments_houses(calendar: DataFrame, listings: DataFrame,
                                   first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used nights per property type and day of the season; NULL type kept."""
-    nights = calendar_rows(calendar, flags=("f",), first=first, last=last)
+    nights = calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
     dim = listing_attribute_copies(listings, "property_type")
     return (nights.join(dim, "listing_id")
             .groupBy("property_type", "date")
@@ -109,7 +112,7 @@ def performance_measured_by_weather_in_both_cities(
     weather days multiply and days without weather drop.  Weather is one row
     per city and day: a dimension whose size does not grow with the facts.
     """
-    nights = calendar_rows(calendar, flags=("f",), first=first, last=last)
+    nights = calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
     dim = listing_attribute_copies(listings.where(F.col("market").isNotNull()), "market")
     readings = (weather.where(F.col("date").between(F.lit(first), F.lit(last)))
                 .groupBy("date", "city", "avg_temp_in_celsius")
@@ -128,13 +131,12 @@ def performance_measured_by_weather_in_both_cities(
 def development_of_avg_price_in_both_cities(calendar: DataFrame, listings: DataFrame,
                                             markets=STUDY_MARKETS) -> DataFrame:
     """Mean calendar price of open nights per day and market, whole calendar."""
-    nights = calendar_rows(calendar, flags=("t",))
+    nights = calendar_for_night_join(calendar, flags=("t",))
     dim = listing_attribute_copies(listings.where(F.col("market").isin(*markets)), "market")
     return (nights.join(dim, "listing_id")
             .groupBy("date", "market")
-            .agg(weighted_mean_money(F.col("price_value") * F.col("copies"),
-                                     F.when(F.col("price_value").isNotNull(), F.col("copies"))
-                                     ).alias("avg_price_in_usd"))
+            .agg(weighted_mean_money(F.col("price_sum") * F.col("copies"),
+                                     F.col("priced_rows") * F.col("copies")).alias("avg_price_in_usd"))
             .select("date", "avg_price_in_usd", F.col("market").alias("city")))
 
 

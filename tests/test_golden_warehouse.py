@@ -110,3 +110,17 @@ def test_repeated_listing_rows_multiply(spark, tables):
     got = dict((r[0], r[2]) for r in marts.performance_apartments_houses(tables["calendar"], doubled).collect()
                if r[1] == R.d("2016-09-06"))
     assert got["House"] == 3
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_per_night_marts_equal_with_and_without_skew_splitting(spark, tables, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        expect(marts.performance_apartments_houses(tables["calendar"], tables["listings"]),
+               [("Apartment", R.d("2016-09-06"), 1), ("House", R.d("2016-09-06"), 2),
+                (None, R.d("2017-01-02"), 1)])
+        expect(marts.development_of_avg_price_in_both_cities(tables["calendar"], tables["listings"]),
+               [(R.d("2016-09-07"), 700.0, "Boston"), (R.d("2016-09-07"), None, "Seattle")])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
