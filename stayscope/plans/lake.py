@@ -101,6 +101,7 @@ def lake_raw_reviews_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_scored_reviews_at(spark: SparkSession, root: str) -> DataFrame:
+    """The lake's reviews with their sentiment label (rule-based scorer)."""
     return scored_reviews(lake_raw_reviews(read_table(spark, root, "reviews")),
                           read_table(spark, root, "sentiment_lexicon"))
 

@@ -71,15 +71,18 @@ def _run(spark, root, name, build):
 
 
 def stream_rising_used_listings_at(spark: SparkSession, root: str) -> DataFrame:
+    """Used nights per day of the season, kept current over the calendar stream."""
     return _run(spark, root, "stream_rising_used_listings", rising_used_listings_stream)
 
 
 def stream_weekly_used_nights_by_market_at(spark: SparkSession, root: str) -> DataFrame:
+    """Used and open nights per market and Monday-to-Sunday week, over the calendar stream."""
     listings = read_table(spark, root, "listings")
     return _run(spark, root, "stream_weekly_used_nights", lambda s: weekly_used_nights_stream(s, listings))
 
 
 def stream_avg_open_price_by_day_at(spark: SparkSession, root: str) -> DataFrame:
+    """Mean open-night price per day for Boston and Seattle, over the calendar stream."""
     listings = read_table(spark, root, "listings")
     return _run(spark, root, "stream_avg_open_price", lambda s: avg_open_price_stream(s, listings))
 

@@ -85,6 +85,7 @@ def _stream(spark, root):
 
 
 def stream_review_counts_by_market_day_at(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reviews and review rows per day and market, over the review stream."""
     folder = run_folder(spark, "stream_review_counts")
     listings = read_table(spark, root, "listings")
     keep_current(review_rows_stream(_stream(spark, root), listings), f"{folder}/rows", f"{folder}/ck_rows")
@@ -95,12 +96,14 @@ def stream_review_counts_by_market_day_at(spark: SparkSession, root: str) -> Dat
 
 
 def stream_dedup_reviews_at(spark: SparkSession, root: str) -> DataFrame:
+    """Each review id delivered once from the review stream, across restarts."""
     folder = run_folder(spark, "stream_dedup_reviews")
     append_once(dedup_reviews_stream(_stream(spark, root)), f"{folder}/out", f"{folder}/checkpoint")
     return read_written(spark, f"{folder}/out").select(*[f.name for f in REVIEWS.fields])
 
 
 def stream_scored_reviews_at(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving reviews labelled and appended to a scored lake, exactly once."""
     folder = run_folder(spark, "stream_scored_reviews")
     lexicon = read_table(spark, root, "sentiment_lexicon")
     append_once(scored_reviews(lake_raw_reviews(_stream(spark, root)), lexicon), f"{folder}/lake",
@@ -109,6 +112,7 @@ def stream_scored_reviews_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reviewer_sessions_at(spark: SparkSession, root: str) -> DataFrame:
+    """Guest trips (reviews at most 30 days apart), kept current over the review stream."""
     folder = run_folder(spark, "stream_reviewer_sessions")
     keep_sessions(_stream(spark, root), folder)
     return read_written(spark, f"{folder}/sessions").drop("bucket")
