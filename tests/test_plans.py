@@ -35,5 +35,7 @@ def test_catalog_finds_plans_by_mart_and_plan_name():
     from stayscope.catalog import plan_by_name
     assert plan_by_name("mart_avg_price_city") is marts.avg_price_city_at
     assert plan_by_name("market_overview") is calendar_reports.market_overview_at
+    from stayscope.plans import weather
+    assert plan_by_name("weather_seattle_conform") is weather.seattle_weather_at
     with pytest.raises(KeyError):
         plan_by_name("no_such_plan")
