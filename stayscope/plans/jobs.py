@@ -144,6 +144,18 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     return _counts(spark, warehouse_root, list(BASE_TABLES) + [f"data_mart_{n}" for n in MART_NAMES])
 
 
+def register_warehouse(spark: SparkSession, warehouse_root: str) -> list:
+    """Register the written warehouse tables and marts as temporary views, for SQL.
+
+    After ``refresh_warehouse``, ``spark.sql("SELECT ... FROM listings")`` runs
+    over the stored tables; returns the view names.
+    """
+    names = list(BASE_TABLES) + [f"data_mart_{n}" for n in MART_NAMES]
+    for name in names:
+        read_written(spark, f"{warehouse_root}/{name}").createOrReplaceTempView(name)
+    return names
+
+
 def export_scored_reviews_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Write the scored reviews as CSV with a header and read the export back."""
     write_csv(scored, path)

@@ -219,3 +219,15 @@ def test_warehouse_index_is_source_position(spark):
     assert sorted(r["index"] for r in listings.collect()) == list(range(listings.count()))
     weather = spark.read.parquet(f"{target}/b/weather")
     assert weather.where("index IS NULL").count() == 0
+
+
+def test_sql_over_registered_warehouse(spark):
+    root = data_root("sf0.001")
+    target = run_folder(spark, "test-sql")
+    jobs.refresh_warehouse(spark, root, target).collect()
+    jobs.register_warehouse(spark, target)
+    by_sql = spark.sql(
+        "SELECT avg(CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(18,2))) AS avg_price_in_usd, market "
+        "FROM listings WHERE market IN ('Boston', 'Seattle', 'San Francisco') GROUP BY market")
+    stored = spark.sql("SELECT * FROM data_mart_avg_price_city")
+    assert same_rows(_rows(by_sql.selectExpr("CAST(avg_price_in_usd AS DOUBLE)", "market")), _rows(stored))[0]
