@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.config import SEASON_FIRST, SEASON_LAST
 from stayscope.plans import lake, marts, warehouse, weather
 from stayscope.sources.csv import read_csv, write_csv
 from stayscope.sources.storage import read_written, run_folder, write_table
@@ -122,20 +123,26 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     }, parallel_writes)
 
     wh = {name: read_written(spark, w(name)) for name in BASE_TABLES}
+    season_calendar = wh["calendar"]
     if calendar_by_month:
+        # The season's months as a partition filter: only those folders are read.
+        months = F.col("month").between(SEASON_FIRST.strftime("%Y-%m"), SEASON_LAST.strftime("%Y-%m"))
+        season_calendar = wh["calendar"].where(months).drop("month")
         wh["calendar"] = wh["calendar"].drop("month")
+    if with_index:
+        season_calendar = season_calendar.drop("index")
     if with_index:
         wh = {name: df.drop("index") for name, df in wh.items()}
     built = {
         "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
         "avg_price_city": marts.avg_price_city(wh["listings"]),
         "score_for_bathrooms_bedrooms_ratio": marts.ratio_scores(wh["listings"]),
-        "rising_used_listings_over_time": marts.rising_used_listings_over_time(wh["calendar"]),
+        "rising_used_listings_over_time": marts.rising_used_listings_over_time(season_calendar),
         "rising_used_listings_in_neighborhoods_over_time":
             marts.rising_used_listings_in_neighborhoods_over_time(wh["calendar"], wh["listings"]),
-        "performance_apartments_houses": marts.performance_apartments_houses(wh["calendar"], wh["listings"]),
+        "performance_apartments_houses": marts.performance_apartments_houses(season_calendar, wh["listings"]),
         "performance_measured_by_weather_in_both_cities":
-            marts.performance_measured_by_weather_in_both_cities(wh["calendar"], wh["listings"], wh["weather"]),
+            marts.performance_measured_by_weather_in_both_cities(season_calendar, wh["listings"], wh["weather"]),
         "development_of_avg_price_in_both_cities":
             marts.development_of_avg_price_in_both_cities(wh["calendar"], wh["listings"]),
         "sentiment_analysis": lake.sentiment_analysis(wh["reviews"], wh["listings"]),

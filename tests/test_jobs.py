@@ -231,3 +231,18 @@ def test_sql_over_registered_warehouse(spark):
         "FROM listings WHERE market IN ('Boston', 'Seattle', 'San Francisco') GROUP BY market")
     stored = spark.sql("SELECT * FROM data_mart_avg_price_city")
     assert same_rows(_rows(by_sql.selectExpr("CAST(avg_price_in_usd AS DOUBLE)", "market")), _rows(stored))[0]
+
+
+def test_month_partitioned_calendar_gives_same_marts_and_prunes(spark):
+    root = data_root("sf0.001")
+    target = run_folder(spark, "test-by-month")
+    plain = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, root, target + "/a").collect()}
+    by_month = {r.table_name: r.row_count for r in
+                jobs.refresh_warehouse(spark, root, target + "/b", calendar_by_month=True).collect()}
+    assert plain == by_month
+    for name in ("data_mart_rising_used_listings_over_time", "data_mart_performance_apartments_houses"):
+        assert same_rows(_rows(spark.read.parquet(f"{target}/a/{name}")),
+                         _rows(spark.read.parquet(f"{target}/b/{name}")))[0]
+    cal = spark.read.parquet(f"{target}/b/calendar").where("month BETWEEN '2016-09' AND '2017-01'")
+    plan = cal._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
