@@ -133,9 +133,42 @@ def polarity_sum(text: Column, lex: Lexicon) -> Column:
                        lambda acc, t: acc + F.coalesce(F.try_element_at(lex.valences, t), F.lit(0.0)))
 
 
+# Word lists up to this size are looked up on the JVM; larger ones in a dictionary.
+JVM_LOOKUP_MAX = 2_000
+
+
+def _polarity_sum_udf(lex: Lexicon):
+    valences = dict(lex.table)
+    edge_pattern = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        edge = regex.compile(edge_pattern)
+
+        def one(text):
+            if not text:
+                return 0.0
+            total = 0.0
+            for piece in _re.split(_SPACE, text):
+                total += valences.get(edge.sub("", piece).lower(), 0.0)
+            return total
+        return texts.map(one).astype("float64")
+
+    _ship_with_udfs()
+    return score
+
+
 def lexicon_polarity(df: DataFrame, lex: Lexicon, text_col: str = "comments") -> DataFrame:
-    """Adds ``score_sum``, ``compound`` and ``sentiments`` (plain lexicon polarity)."""
-    scored = df.withColumn("score_sum", polarity_sum(F.col(text_col), lex))
+    """Adds ``score_sum``, ``compound`` and ``sentiments`` (plain lexicon polarity).
+
+    A word list of up to ``JVM_LOOKUP_MAX`` tokens is searched on the JVM; a
+    larger one (a full published list) in an Arrow-batched pandas UDF, since
+    a Spark map lookup costs the size of the map per token.
+    """
+    if lex.size > JVM_LOOKUP_MAX:
+        scored = df.withColumn("score_sum", _polarity_sum_udf(lex)(F.col(text_col)))
+    else:
+        scored = df.withColumn("score_sum", polarity_sum(F.col(text_col), lex))
     return (scored.withColumn("compound", normalise(F.col("score_sum")))
             .withColumn("sentiments", label(F.col("compound"))))
 

@@ -55,3 +55,15 @@ def test_scoring_keeps_every_row(spark):
 def test_plain_polarity_matches_sql(spark, scale):
     root = data_root(scale)
     assert_matches_sql(lake.review_lexicon_polarity_at(spark, root), root, lake.REVIEW_LEXICON_POLARITY_SQL)
+
+
+def test_large_word_list_path_gives_same_scores(spark, monkeypatch):
+    from stayscope.operators import sentiment
+    root = data_root("odd")
+    lex = load_lexicon(spark.read.parquet(f"{root}/sentiment_lexicon.parquet"))
+    reviews = spark.read.parquet(f"{root}/reviews.parquet").select("id", "comments")
+    jvm = {r.id: r.score_sum for r in lexicon_polarity(reviews, lex).collect()}
+    monkeypatch.setattr(sentiment, "JVM_LOOKUP_MAX", 0)
+    python = {r.id: r.score_sum for r in sentiment.lexicon_polarity(reviews, lex).collect()}
+    assert jvm.keys() == python.keys()
+    assert all(abs(jvm[k] - python[k]) < 1e-9 for k in jvm)
