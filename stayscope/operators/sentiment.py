@@ -4,7 +4,8 @@ Scoring is a per-row projection: no shuffle, and the row count never changes.
 
 * ``lexicon_polarity`` - the plain sum of word valences, normalised - runs on
   the JVM with Spark's higher-order array functions (``transform``,
-  ``aggregate``), one map lookup per token.
+  ``aggregate``), one map lookup per token; for a word list above
+  ``JVM_LOOKUP_MAX`` tokens it uses a dictionary in a pandas UDF instead.
 * ``rule_based_scores`` is the rule-based scorer of Hutto and Gilbert (VADER,
   ICWSM 2014) in its main rules: capitalised emphasis, boosters and
   dampeners, negation, contrast after "but", and ``!``/``?`` emphasis.  It
