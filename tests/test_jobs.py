@@ -246,3 +246,15 @@ def test_month_partitioned_calendar_gives_same_marts_and_prunes(spark):
     cal = spark.read.parquet(f"{target}/b/calendar").where("month BETWEEN '2016-09' AND '2017-01'")
     plan = cal._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_refresh_lake_writes_the_scored_lake_and_repeats(spark):
+    root = data_root("sf0.001")
+    target = run_folder(spark, "test-lake")
+    first = jobs.refresh_lake(spark, root, target).collect()
+    table = _rows(spark.read.parquet(f"{target}/scored_reviews"))
+    again = jobs.refresh_lake(spark, root, target).collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in again]
+    assert first[0].row_count == spark.read.parquet(f"{root}/reviews.parquet").count()
+    assert same_rows(table, _rows(lake.lake_scored_reviews_at(spark, root)))[0]
+    assert same_rows(table, _rows(spark.read.parquet(f"{target}/scored_reviews")))[0]
