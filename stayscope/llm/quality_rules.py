@@ -40,10 +40,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 
-def _without(text: str, characters: str) -> Column:
-    return F.translate(F.col(text), characters, "")
-
-
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """One row of numbers per document; a null text counts as empty.
 
@@ -56,7 +52,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", str
     rows = rows.select(
         "id", "stratum", F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0)").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "").alias("lines"),
-        (F.length("text") - F.length(_without("text", "#*$%&|<>"))).cast("long").alias("n_symbols"),
+        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"))
     rows = rows.select(
         "id", "stratum", "n_symbols", "n_exclamations", F.size("words").cast("long").alias("n_words"),

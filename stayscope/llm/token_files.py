@@ -27,7 +27,7 @@ from stayscope.sources.storage import run_folder
 
 END_ID = 2
 #: Distinct pieces an encoder remembers before it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 1_500_000
 #: Unicode white space. A byte-level vocabulary never joins what stands before a run of it with the run.
 WHITE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
