@@ -30,7 +30,10 @@ END_ID = 2
 MEMORY = 1_500_000
 #: Unicode white space. A byte-level vocabulary never joins what stands before a run of it with the run.
 WHITE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: Letters of Western languages, and the punctuation that no token joins to a letter before it (all but the apostrophe).
+LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", r"!-&(-/:-@\[-`{-~"
+PIECES = re.compile(
+    f"[{WHITE}]*+[{LETTERS}]++(?=[{WHITE}{MARKS}]|\\Z)|[{WHITE}]*+[^{WHITE}]++|[{WHITE}]+")
 
 
 class Encoder:
