@@ -2,7 +2,7 @@
 
 A price's value is its text with every ``$`` and ``,`` removed and outer
 spaces ignored, read as a decimal number.  Text that is then no number gives
-NULL.  Values are exact decimals with two places, so sums do not depend on
+NULL.  Values are exact decimals with six places, so sums do not depend on
 the order in which partitions are added up.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,6)"
 
 
 def _col(c) -> Column:
@@ -24,7 +24,7 @@ def strip_currency(c) -> Column:
 
 
 def price_value(c, strict: bool = False) -> Column:
-    """Parse a price text to ``decimal(18,2)``.
+    """Parse a price text to ``decimal(28,6)``.
 
     Lenient by default: NULL, empty text, words or ``N/A`` give NULL.  With
     ``strict=True`` a text that is no number raises, as a batch load that must

@@ -32,7 +32,7 @@ def blank_to_null(c) -> Column:
 
 def letter_words(c) -> Column:
     """Maximal runs of Unicode letters, lower-cased."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"(\p{L}+)"), 1)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+)"), 1), F.lower)
 
 
 def blank_strings_to_null(df: DataFrame) -> DataFrame:

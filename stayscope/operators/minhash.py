@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.operators.components import bipartite_components
+from stayscope.sources.storage import shared_folder
 
 _MAX_LONG = (1 << 63) - 1
 
@@ -54,32 +55,41 @@ def signature(shingles: Column, num_hashes: int) -> Column:
                                   lambda a, b: F.least(a, b)))
 
 
+def _similarity(a: Column, b: Column, num_hashes: int) -> Column:
+    """Estimated Jaccard similarity: the share of positions in which two signatures agree."""
+    equal = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
+    return F.aggregate(equal, F.lit(0), lambda n, x: n + x) / F.lit(float(num_hashes))
+
+
 def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num_hashes: int = 32,
                             bands: int = 8, min_similarity: float = 0.5) -> DataFrame:
     """``id, cluster_id, cluster_size, similarity`` for texts in a cluster of two or more.
 
     ``df`` must hold one row per id.  With 8 bands of 4 rows, texts with a
     Jaccard similarity of about 0.6 or more share a bucket with high
-    probability.  Members whose estimated similarity to the representative
-    is below ``min_similarity`` are left out.
+    probability.  A text joins a bucket's smallest id only if their estimated
+    similarity is ``min_similarity`` or more; every member is delivered with its
+    similarity to the cluster's smallest id, which a chain of edits can take lower.
     """
     rows = num_hashes // bands
     signed = (shingle_hashes(df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_text")
               .where(F.col("_sh").isNotNull())
               .select("_id", signature(F.col("_sh"), num_hashes).alias("_sig")))
+    shared_folder(df.sparkSession)
     signed = signed.checkpoint()
     # Texts with equal signatures (exact copies, templates) become one node first.
     reps = signed.groupBy("_sig").agg(F.min("_id").alias("_rep_id"))
     band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])
-    buckets = reps.select("_rep_id", F.explode(band_keys).alias("_bucket"))
-    rep_comps = bipartite_components(buckets, "_rep_id", "_bucket")
+    buckets = reps.select("_rep_id", "_sig", F.explode(band_keys).alias("_bucket"))
+    heads = buckets.groupBy("_bucket").agg(F.min(F.struct("_rep_id", "_sig")).alias("_head"))
+    links = (buckets.join(heads, "_bucket")
+             .where(_similarity(F.col("_sig"), F.col("_head._sig"), num_hashes) >= min_similarity)
+             .select("_rep_id", F.col("_head._rep_id").alias("_head")))
+    rep_comps = bipartite_components(links, "_rep_id", "_head")
     comps = (signed.join(reps, "_sig").join(rep_comps, "_rep_id").select("_id", "component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     members = comps.join(sizes, "component")
     rep = signed.select(F.col("_id").alias("component"), F.col("_sig").alias("_rep"))
     with_sig = members.join(signed, "_id").join(rep, "component")
-    agree = F.aggregate(F.zip_with("_sig", "_rep", lambda a, b: F.when(a == b, 1).otherwise(0)),
-                        F.lit(0), lambda acc, x: acc + x)
     return (with_sig.select(F.col("_id").alias(id_col), F.col("component").alias("cluster_id"), "cluster_size",
-                            (agree / F.lit(float(num_hashes))).alias("similarity"))
-            .where(F.col("similarity") >= min_similarity))
+                            _similarity(F.col("_sig"), F.col("_rep"), num_hashes).alias("similarity")))

@@ -168,10 +168,7 @@ def export_scored_reviews_csv(spark: SparkSession, scored: DataFrame, path: str)
     write_csv(scored, path)
     from pyspark.sql import types as T
     schema = T.StructType(REVIEWS.fields + [T.StructField("sentiments", T.StringType())])
-    back = read_csv(spark, path, schema, missing=(), line_sep="\n")
-    # CSV cannot tell an empty field from a missing one; the lake never holds a
-    # NULL comment, so an empty comments field is the empty text.
-    return back.withColumn("comments", F.coalesce(F.col("comments"), F.lit("")))
+    return read_csv(spark, path, schema, missing=(), line_sep="\n", keep_empty=True)
 
 
 def _latest_version(spark: SparkSession, root: str):

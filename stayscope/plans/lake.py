@@ -79,11 +79,15 @@ def sentiment_analysis(reviews_wh: DataFrame, listings: DataFrame, markets=STUDY
 
 
 def sentiment_share_by_market_month(scored: DataFrame, listings: DataFrame) -> DataFrame:
-    """Share of each label among a market's reviews per month (distinct review ids)."""
+    """Share of each label among a market's reviews per month (distinct review ids).
+
+    An id sent with texts of different labels counts once, under the first label by name.
+    """
     labelled = (scored.select("listing_id", "id", F.trunc("date", "month").alias("month"), "sentiments")
-                .join(listing_markets(listings), "listing_id"))
-    counts = labelled.groupBy("market", "month", "sentiments").agg(F.countDistinct("id").alias("reviews"))
-    totals = labelled.groupBy("market", "month").agg(F.countDistinct("id").alias("month_reviews"))
+                .join(listing_markets(listings), "listing_id")
+                .groupBy("market", "month", "id").agg(F.min("sentiments").alias("sentiments")))
+    counts = labelled.groupBy("market", "month", "sentiments").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = counts.groupBy("market", "month").agg(F.sum("reviews").alias("month_reviews"))
     return (counts.join(totals, ["market", "month"])
             .select("market", "month", "sentiments", "reviews",
                     (F.col("reviews") / F.col("month_reviews")).alias("share")))

@@ -6,7 +6,7 @@ raw tables.
 """
 
 # A price's value: every $ and comma removed, outer spaces ignored, as a decimal.
-PRICE_VALUE_SQL = "TRY_CAST(trim(replace(replace({c}, '$', ''), ',', '')) AS DECIMAL(18,2))"
+PRICE_VALUE_SQL = "TRY_CAST(trim(replace(replace({c}, '$', ''), ',', '')) AS DECIMAL(28,6))"
 
 # A valid day: YYYY-MM-DD naming a real day, else NULL.
 NIGHT_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

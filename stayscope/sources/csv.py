@@ -24,23 +24,31 @@ from pyspark.sql import types as T
 from stayscope.config import MISSING_COMMENT_TOKENS
 
 _READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
+#: Stands for an empty quoted field while a file is parsed.
+_EMPTY = "\x00empty\x00"
 _WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                   "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_sep: str | None = None,
-             missing: Iterable[str] = MISSING_COMMENT_TOKENS, strict: bool = True) -> DataFrame:
+             missing: Iterable[str] = MISSING_COMMENT_TOKENS, strict: bool = True,
+             keep_empty: bool = False) -> DataFrame:
     """Read a CSV file with a header; columns matched by name and cast to ``schema``.
 
     Fields equal to a missing-value token become NULL before casting.  With
     ``strict`` a value that does not cast raises; otherwise it becomes NULL.
     ``line_sep="\\n"`` makes only a line feed end a record, so a bare carriage
-    return stays inside the text.
+    return stays inside the text.  With ``keep_empty`` a quoted empty field is empty
+    text, and only an unquoted one is NULL, as ``write_csv`` writes them.
     """
     reader = spark.read.options(**_READ_OPTIONS)
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
+    if keep_empty:
+        reader = reader.option("emptyValue", _EMPTY)
     raw = reader.csv(path)
+    if keep_empty:
+        raw = raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     tokens = list(missing)
     cols = []
     for field in schema.fields:

@@ -21,8 +21,14 @@ from stayscope.sources.storage import write_table
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files arriving in ``folder``."""
+    """A stream of the rows of the Parquet files arriving in ``folder``.
+
+    ``file_glob`` names the table there: a single file, or a folder of files,
+    whose own files are then the stream.
+    """
     reader = spark.readStream.schema(schema)
+    if file_glob and _is_folder(spark, f"{folder.rstrip('/')}/{file_glob}"):
+        folder, file_glob = f"{folder.rstrip('/')}/{file_glob}", None
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
@@ -51,6 +57,13 @@ def append_once(stream: DataFrame, output: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    statuses = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+    return any(status.isDirectory() for status in statuses)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

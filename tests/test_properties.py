@@ -52,7 +52,7 @@ def _python_price(text):
         return None
     if not d.is_finite():
         return None
-    return d.quantize(Decimal("0.01"))
+    return d.quantize(Decimal("0.000001"))
 
 
 prices = st.one_of(
@@ -70,6 +70,4 @@ def test_price_parsing_matches_python(spark, texts):
     got = [r[0] for r in df.select(price_value("p")).collect()]
     for text, value in zip(texts, got):
         expected = _python_price(text)
-        if expected is not None and abs(expected) >= Decimal(10) ** 16:
-            continue
         assert value == expected, (text, value, expected)
