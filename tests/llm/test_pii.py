@@ -30,7 +30,7 @@ def test_formats_match_plain_searches():
 
 
 def test_trees_add_spans_and_keep_the_sure_ones(spark):
-    rng = random.Random(9)
+    rng = random.Random(9)  # the phone numbers below are made up for the test
     texts = [f"please call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} soon {i} or item{rng.randint(10000, 99999)}"
              for i in range(600)] + ["please call 1 (345) 555-1234 soon", None, "", "nothing here"]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "x"), (1, texts[1])], "doc_id long, text string").selectExpr(
