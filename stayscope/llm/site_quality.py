@@ -1,8 +1,9 @@
 """Quality and toxicity of documents, from their text and from the site they come from.
 
 Two logistic regressions judge a document alone: quality by its shape (symbols,
-repetition, capitals), toxicity by its words.  They are fitted on at most
-``sample_rows`` labelled documents.
+repetition, capitals), toxicity by its words and their first letters, which the
+forms of an inflected word share.  Only words that mostly stand in toxic documents
+take part.  Both are fitted on at most ``sample_rows`` labelled documents.
 
 A site's record says something too, but most sites have few labels.  The
 labelled share of good (or toxic) documents of each site is therefore shrunk
@@ -18,8 +19,9 @@ row like any other.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,17 @@ from stayscope.llm.tables import written
 from stayscope.sources.storage import run_folder
 
 SAMPLE_ROWS = 20_000
-FEATURES = 1 << 16
+FEATURES = 1 << 20
+#: A word also counts by its first letters, this many.
+STEMS = (4, 5)
+#: Documents of average toxicity that every word is taken to have stood in, beside those seen.
+PRIOR_DOCS = 5
 #: Shape of a text: each number is a share of its words or characters.
 SHAPE = (
     "regexp_count(body, '[#*$%&|<>]') / n",
     "regexp_count(body, '!') / n",
     "regexp_count(body, '[A-Z]') / greatest(length(body), 1)",
-    "size(array_distinct(words)) / n",
+    "size(kinds) / n",
     "least(length(body) / n, 30) / 10",
     "least(ln(n), 10) / 10",
 )
@@ -45,7 +51,9 @@ def _features(docs: DataFrame, id_col: str, text_col: str, site_col: str, sectio
     rows = docs.select(F.col(id_col).alias("id"), text(site_col).alias("site"), text(section_col).alias("section"),
                        text(text_col).alias("body"))
     rows = rows.withColumn("words", F.split(F.lower("body"), r"[\x00-\x60\x7B-\x7F]+")).withColumn("n", F.size("words"))
-    return rows.select("id", "site", "section", "words",
+    rows = rows.withColumn("kinds", F.array_distinct("words"))
+    stems = [F.transform("kinds", lambda word, n=n: F.substring(word, 1, n)) for n in STEMS]
+    return rows.select("id", "site", "section", F.concat("kinds", *stems).alias("words"),
                        array_to_vector(F.array(*[F.expr(f"double({e})") for e in SHAPE])).alias("shape"))
 
 
@@ -59,6 +67,17 @@ def _fit(rows: DataFrame, label: str, features: str, **penalty) -> LogisticRegre
                               predictionCol=f"{label}_guess", **penalty).fit(rows)
 
 
+def telling_terms(sample: DataFrame, label: str) -> list[int]:
+    """Positions in ``terms`` whose share of ``label``, shrunk towards that of all documents, is over one half."""
+    found = {row[label]: row for row in sample.where(F.col(label).isNotNull()).groupBy(label).agg(
+        F.count(F.lit(1)).alias("n"), Summarizer.sum(F.col("terms")).alias("docs")).collect()}
+    if len(found) < 2:
+        return []
+    hits, others = found[1.0]["docs"].toArray(), found[0.0]["docs"].toArray()
+    overall = found[1.0]["n"] / (found[1.0]["n"] + found[0.0]["n"])
+    return ((hits + PRIOR_DOCS * overall) / (hits + others + PRIOR_DOCS) > max(0.5, overall)).nonzero()[0].tolist()
+
+
 def _odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -95,7 +114,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     ``labels`` has ``quality`` and ``toxic`` (1, 0 or null) per id; repeated
     labels count once, by their largest values.  Without labels of both
-    classes, a probability is the labelled share.  ``kept`` asks for a quality
+    classes, or words that tell toxic texts apart, a probability is the labelled share.  ``kept`` asks for a quality
     above one half and a toxicity below it.
     """
     folder = run_folder(docs.sparkSession, "site-quality")
@@ -110,11 +129,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     some = docs.join(F.broadcast(chosen.select(F.col("id").alias(id_col))), id_col, "left_semi")
     some = _features(some, id_col, text_col, site_col, section_col).join(chosen, "id")
     sample = written(hashed.transform(some).drop("words"), folder, "sample")
-    models = {  # the lasso leaves words out that tell toxic texts apart by chance only
-        "quality": _fit(sample, "quality", "shape", regParam=1e-4),
-        "toxic": _fit(sample, "toxic", "terms", regParam=4e-4, elasticNetParam=1.0, standardization=False)}
-
+    models = {"quality": _fit(sample, "quality", "shape", regParam=1e-4), "toxic": None}
     scored = hashed.transform(rows)
+    telling = telling_terms(sample, "toxic")
+    if telling:
+        slicer = VectorSlicer(inputCol="terms", outputCol="telling", indices=telling)
+        models["toxic"] = _fit(slicer.transform(sample), "toxic", "telling", regParam=1e-5, standardization=False)
+        scored = slicer.transform(scored)
     for label, model in models.items():
         overall, shares = shrunken_shares(labelled, label)
         shares = written(shares.select("site", "section", (_odds(F.col("share")) - _odds(F.lit(overall))).alias(f"{label}_site")),

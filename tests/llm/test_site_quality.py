@@ -15,6 +15,9 @@ def test_held_out_accuracy(spark, root_mid):
     right = judged.agg(F.avg(((F.col("quality") > 0.5) == (F.col("good") == 1)).cast("int")),
                        F.avg(((F.col("toxic") > 0.5) == (F.col("bad") == 1)).cast("int"))).first()
     assert min(right) > 0.96
+    caught = judged.where("bad = 1").agg(F.avg((F.col("toxic") > 0.5).cast("int"))).first()[0]
+    flagged = judged.where("bad = 0").agg(F.avg((F.col("toxic") > 0.5).cast("int"))).first()[0]
+    assert caught > 0.85 and flagged < 0.005
 
 
 def test_small_sites_are_pulled_to_the_whole(spark):
