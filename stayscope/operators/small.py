@@ -1,23 +1,8 @@
-"""Broadcasting a side only when its size is known to be small.
-
-``broadcast_if_small`` counts the rows of a dimension and marks it for
-broadcast only under the bound; above it the DataFrame is returned as it is
-and Spark plans a shuffle join (AQE may still broadcast it at run time from
-measured sizes).  Use it for dimensions whose size does not grow with the
-facts - weather per city and day, a word list - never for a fact table.
-"""
+"""Spreading small inputs over all cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``F.broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

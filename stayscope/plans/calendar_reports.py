@@ -24,7 +24,6 @@ from stayscope.plans.marts import (PERFORMANCE_MEASURED_BY_WEATHER_IN_BOTH_CITIE
                                    performance_measured_by_weather_in_both_cities)
 from stayscope.plans.sql_fragments import CALENDAR_PARSED_SQL, MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.plans.weather import WAREHOUSE_WEATHER_SQL, warehouse_weather
-from stayscope.operators.small import broadcast_if_small
 from stayscope.sources.tables import read_table
 
 
@@ -112,7 +111,7 @@ def temperature_band_occupancy(calendar: DataFrame, listings: DataFrame, weather
     per_market_day = (calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
                       .join(listing_markets(listings), "listing_id")
                       .groupBy("date", "market").agg(F.sum("rows").alias("used")))
-    readings = broadcast_if_small(weather.distinct(), max_rows=5_000_000)
+    readings = weather.distinct()
     joined = per_market_day.join(
         readings, (per_market_day["date"] == readings["date"]) & (per_market_day["market"] == readings["city"]))
     band = (F.floor(F.col("avg_temp_in_celsius") / F.lit(5.0)) * F.lit(5)).cast("int")

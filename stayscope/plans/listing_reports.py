@@ -74,10 +74,6 @@ def _complete_listing_rows(listings: DataFrame) -> DataFrame:
     return complete_cases(listings)
 
 
-_SNAPSHOT_ORDER = ("last_scraped", "scrape_id", "price", "number_of_reviews",
-                   "review_scores_rating", "name", "description")
-
-
 def _snapshot_key():
     """Order of snapshots: latest scrape first, then fixed tie-breakers for differing copies."""
     return F.struct(

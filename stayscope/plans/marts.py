@@ -23,7 +23,6 @@ from stayscope.config import PRICE_MARKETS, SEASON_FIRST, SEASON_LAST, STUDY_MAR
 from stayscope.functions.money import mean_money, price_value, weighted_mean_money
 from stayscope.operators.dimension import (calendar_for_night_join, listing_attribute_copies,
                                            night_between, night_of)
-from stayscope.operators.small import broadcast_if_small
 from stayscope.plans.sql_fragments import CALENDAR_PARSED_SQL, MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.plans.weather import WAREHOUSE_WEATHER_SQL, warehouse_weather
 from stayscope.sources.tables import read_table
@@ -119,7 +118,6 @@ def performance_measured_by_weather_in_both_cities(
                 .agg(F.count(F.lit(1)).alias("readings")))
     per_market_day = (nights.join(dim, "listing_id")
                       .groupBy("date", "market").agg(_weighted_count().alias("pairings")))
-    readings = broadcast_if_small(readings, max_rows=5_000_000)
     joined = per_market_day.join(
         readings,
         (per_market_day["date"] == readings["date"]) & (per_market_day["market"] == readings["city"]))
