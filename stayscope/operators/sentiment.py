@@ -1,33 +1,26 @@
 """Lexicon sentiment scoring of review comments, row by row.
 
-Scoring is a per-row projection: no shuffle, and the row count never changes.
-
-* ``lexicon_polarity`` - the plain sum of word valences, normalised - runs on
-  the JVM with Spark's higher-order array functions (``transform``,
-  ``aggregate``), one map lookup per token; for a word list above
-  ``JVM_LOOKUP_MAX`` tokens it uses a dictionary in a pandas UDF instead.
-* ``rule_based_scores`` is the rule-based scorer of Hutto and Gilbert (VADER,
-  ICWSM 2014) in its main rules: capitalised emphasis, boosters and
-  dampeners, negation, contrast after "but", and ``!``/``?`` emphasis.  It
-  needs several lookups per token, and a Spark map literal is searched key
-  by key, so it runs in an Arrow-batched pandas UDF with constant-time
-  dictionary lookups instead.
-
-The word list reaches the executors after a size check in ``load_lexicon``
-(a million entries, far above any published list), which is what a
-broadcast join would ship anyway.  The constants below are the published
-rule constants of that method.
+``word_values`` explains a comment: every word of the lexicon in it, with its
+valence and the value it has in its context.  A word in capitals counts more,
+boosters, dampeners and negations up to three words before it change it, an
+idiom replaces it, and the side of the first "but" it stands on weakens or
+strengthens it.  ``rule_based_scores`` adds these values up, adds emphasis for
+``!`` and ``?`` and normalises; ``lexicon_polarity`` adds the plain valences.
+
+Both the lexicon and the modifying phrases are tables.  They reach the tasks as
+dictionaries, after a check of their size.  The rules look at neighbouring
+words, so they run in Arrow-batched pandas UDFs; scoring shuffles nothing and
+never changes the number of rows.
 """
 
 from __future__ import annotations
 
-import decimal as _decimal
-import math as _math
-import re as _re
+import sys
 from dataclasses import dataclass, field
 
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,80 +28,71 @@ from stayscope.config import NEGATIVE_AT, POSITIVE_AT
 
 # Normalisation constant of the compound score: s / sqrt(s^2 + ALPHA).
 ALPHA = 15.0
-
-# Rule constants: booster increment, capitalised emphasis, negation factor,
-# exclamation step and its cap, question-mark steps.
-BOOSTER_STEP = 0.293
-CAPS_STEP = 0.733
-NEGATION_FACTOR = -0.74
+# What a word in capitals gains.
+CAPITALS_STEP = 0.733
+# Weights of a booster or dampener one, two and three words before the scored word.
+DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)
+# Weights of words before and after the first "but".
+BEFORE_BUT = 0.5
+AFTER_BUT = 1.5
+# Emphasis per exclamation mark, up to four; per question mark if two or three; for more.
 EXCLAMATION_STEP = 0.292
 EXCLAMATION_CAP = 4
 QUESTION_STEP = 0.18
 QUESTION_MANY = 0.96
-# Weights of a booster one, two and three tokens before the scored word.
-BOOSTER_DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)
-# Weights of words before and after the first "but".
-BEFORE_BUT = 0.5
-AFTER_BUT = 1.5
 
-# Words that raise the intensity of the following sentiment word.
-BOOSTERS_UP = (
-    "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly",
-    "deeply", "enormously", "entirely", "especially", "exceptionally", "extremely",
-    "fabulously", "fully", "greatly", "highly", "hugely", "incredibly", "intensely",
-    "majorly", "more", "most", "particularly", "purely", "quite", "really",
-    "remarkably", "so", "substantially", "thoroughly", "totally", "tremendously",
-    "unbelievably", "unusually", "utterly", "very",
-)
-# Words that lower the intensity of the following sentiment word.
-BOOSTERS_DOWN = (
-    "almost", "barely", "hardly", "kinda", "less", "little", "marginally",
-    "occasionally", "partly", "scarcely", "slightly", "somewhat", "sorta",
-)
-# Words that negate the sentiment of a word up to three tokens later.
-NEGATORS = (
-    "aint", "arent", "cannot", "cant", "couldnt", "darent", "didnt", "doesnt",
-    "ain't", "aren't", "can't", "couldn't", "daren't", "didn't", "doesn't",
-    "dont", "hadnt", "hasnt", "havent", "isnt", "mightnt", "mustnt", "neither",
-    "don't", "hadn't", "hasn't", "haven't", "isn't", "mightn't", "mustn't",
-    "neednt", "needn't", "never", "none", "nope", "nor", "not", "nothing",
-    "nowhere", "oughtnt", "shant", "shouldnt", "uhuh", "wasnt", "werent",
-    "oughtn't", "shan't", "shouldn't", "uh-uh", "wasn't", "weren't", "without",
-    "wont", "wouldnt", "won't", "wouldn't", "rarely", "seldom", "despite",
-)
-
-# Edge characters stripped from a token: neither letters nor decimal digits.
-_EDGE = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+EVIDENCE_TYPE = "array<struct<position:int,word:string,valence:double,value:double>>"
+
+# A word: what lies between white space, from its first to its last letter or digit.
+WORD = regex.compile(r"[\p{L}\p{Nd}](?:\P{White_Space}*[\p{L}\p{Nd}])?")
+# The same with ASCII white space only, as the plain polarity splits.
+PLAIN_WORD = regex.compile(r"[\p{L}\p{Nd}](?:[^ \t\n\x0b\f\r]*[\p{L}\p{Nd}])?")
+CAPITAL = regex.compile(r"\p{Lu}")
+SMALL = regex.compile(r"\p{Ll}")
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """A word list as map literals; ``tokens`` maps a lower-case token to its valence."""
+class Rules:
+    """Word valences, and the phrases that change them.
 
-    valences: Column
-    table: tuple = field(default=())
-    size: int = 0
+    ``shifts`` holds boosters, dampeners and negations by their last word,
+    ``idioms`` holds idioms by their first word; longer phrases come first.
+    """
 
+    valences: dict
+    shifts: dict = field(default_factory=dict)
+    idioms: dict = field(default_factory=dict)
 
-def load_lexicon(lexicon: DataFrame, max_entries: int = 1_000_000) -> Lexicon:
-    """Bring a ``(token, valence)`` table into a map literal, if it is small enough.
 
-    Raises ValueError above ``max_entries``.  Tokens are unique in a proper word list; if one repeats, its largest
-    valence is kept, so the result never depends on row order.
-    """
-    small = lexicon.groupBy("token").agg(F.max("valence").alias("valence"))
-    rows = small.limit(max_entries + 1).collect()
+def _small_rows(table: DataFrame, max_entries: int) -> list:
+    rows = table.limit(max_entries + 1).collect()
     if len(rows) > max_entries:
-        raise ValueError(f"word list holds more than {max_entries} tokens")
-    rows = [r for r in rows if r["token"] is not None and r["valence"] is not None]
-    tokens = [r["token"] for r in rows]
-    values = [float(r["valence"]) for r in rows]
-    if tokens:
-        valences = F.map_from_arrays(F.array(*[F.lit(t) for t in tokens]),
-                                     F.array(*[F.lit(v) for v in values]))
-    else:
-        valences = F.create_map().cast("map<string,double>")
-    return Lexicon(valences=valences, table=tuple(zip(tokens, values)), size=len(tokens))
+        raise ValueError(f"word list holds more than {max_entries} entries")
+    return rows
+
+
+def load_rules(lexicon: DataFrame, modifiers: DataFrame | None = None, max_entries: int = 1_000_000) -> Rules:
+    """Read a ``(token, valence)`` and a ``(phrase, kind, weight)`` table into dictionaries.
+
+    Raises ValueError if either has more than ``max_entries`` rows.  Of a
+    repeated token the largest valence holds, of a repeated phrase the last row
+    by kind and weight, so row order never matters.  Without ``modifiers`` only
+    capitals and "but" change a valence.
+    """
+    tokens = _small_rows(lexicon.dropna(subset=["token", "valence"]).groupBy("token")
+                         .agg(F.max("valence").alias("valence")), max_entries)
+    rules = Rules({r["token"]: float(r["valence"]) for r in tokens})
+    if modifiers is None:
+        return rules
+    phrases = _small_rows(modifiers.dropna(subset=["phrase", "kind", "weight"]).groupBy("phrase")
+                          .agg(F.max(F.struct("kind", "weight")).alias("m")), max_entries)
+    for words, kind, weight in sorted(((r["phrase"].split(), *r["m"]) for r in phrases),
+                                      key=lambda p: (-len(p[0]), p[0])):
+        if words and kind == "idiom":
+            rules.idioms.setdefault(words[0], []).append((words, weight))
+        elif words:
+            rules.shifts.setdefault(words[-1], []).append((words, kind, weight))
+    return rules
 
 
 def label(compound: Column, positive_at: float = POSITIVE_AT, negative_at: float = NEGATIVE_AT) -> Column:
@@ -123,153 +107,103 @@ def normalise(score_sum: Column) -> Column:
     return F.round(score_sum / F.sqrt(score_sum * score_sum + F.lit(ALPHA)), 4)
 
 
-def _pieces(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), r"\s+")
-
-
-def polarity_sum(text: Column, lex: Lexicon) -> Column:
-    """Sum of the valences of whitespace pieces, edge punctuation stripped, lower-cased."""
-    cleaned = F.transform(_pieces(text), lambda p: F.lower(F.regexp_replace(p, _EDGE, "")))
-    return F.aggregate(cleaned, F.lit(0.0),
-                       lambda acc, t: acc + F.coalesce(F.try_element_at(lex.valences, t), F.lit(0.0)))
+def _away_from_zero(value: float, step: float) -> float:
+    return value - step if value < 0 else value + step
+
+
+def _shift_ending_at(low: list, end: int, rules: Rules):
+    """Kind and weight of the longest booster, dampener or negation whose last word is ``low[end]``."""
+    for words, kind, weight in rules.shifts.get(low[end], ()):
+        start = end - len(words) + 1
+        if start >= 0 and low[start:end + 1] == words:
+            return kind, weight
+    return None
+
+
+def _idioms(low: list, rules: Rules) -> dict:
+    """The weight of the idiom that covers each word: the longest one, then the earliest."""
+    found = [(-len(words), start, weight) for start, first in enumerate(low)
+             for words, weight in rules.idioms.get(first, ()) if low[start:start + len(words)] == words]
+    covered = {}
+    for minus_length, start, weight in sorted(found):
+        for i in range(start, start - minus_length):
+            covered.setdefault(i, weight)
+    return covered
+
+
+def word_values(text: str | None, rules: Rules) -> list:
+    """``(position, word, valence, value)`` of every lexicon word in ``text``; positions count from 1."""
+    words = WORD.findall(text or "")
+    low = [w.lower() for w in words]
+    scored = [i for i, w in enumerate(low) if w in rules.valences]
+    if not scored:
+        return []
+    capitals = [bool(CAPITAL.search(w)) and not SMALL.search(w) for w in words]
+    mixed = not all(capitals)
+    but = low.index("but") if "but" in low else None
+    idioms = _idioms(low, rules) if rules.idioms else {}
+    out = []
+    for i in scored:
+        valence = value = rules.valences[low[i]]
+        if capitals[i] and mixed:
+            value = _away_from_zero(value, CAPITALS_STEP)
+        for end, nearness in zip(range(i - 1, -1, -1), DISTANCE_WEIGHTS):
+            shift = _shift_ending_at(low, end, rules)
+            if shift and shift[0] == "negation":
+                value *= shift[1]
+            elif shift:
+                value = _away_from_zero(value, shift[1] * nearness)
+        value = idioms.get(i, value)
+        if but is not None and i != but:
+            value *= BEFORE_BUT if i < but else AFTER_BUT
+        out.append((i + 1, low[i], valence, value))
+    return out
 
 
-# Word lists up to this size are looked up on the JVM; larger ones in a dictionary.
-JVM_LOOKUP_MAX = 2_000
+def _ship_with_udfs() -> None:
+    """Pickle this module's helpers by value, so Python workers need not import the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _polarity_sum_udf(lex: Lexicon):
-    valences = dict(lex.table)
-    edge_pattern = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+def sentiment_evidence(df: DataFrame, rules: Rules, text_col: str = "comments") -> DataFrame:
+    """One row per row of ``df`` and lexicon word in its text: ``position, word, valence, value`` added."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        edge = regex.compile(edge_pattern)
-
-        def one(text):
-            if not text:
-                return 0.0
-            total = 0.0
-            for piece in _re.split(_SPACE, text):
-                total += valences.get(edge.sub("", piece).lower(), 0.0)
-            return total
-        return texts.map(one).astype("float64")
+    @F.pandas_udf(EVIDENCE_TYPE)
+    def evidence(texts: pd.Series) -> pd.Series:
+        names = ("position", "word", "valence", "value")
+        return texts.map(lambda t: [dict(zip(names, w)) for w in word_values(t, rules)])
 
     _ship_with_udfs()
-    return score
-
-
-def lexicon_polarity(df: DataFrame, lex: Lexicon, text_col: str = "comments") -> DataFrame:
-    """Adds ``score_sum``, ``compound`` and ``sentiments`` (plain lexicon polarity).
-
-    A word list of up to ``JVM_LOOKUP_MAX`` tokens is searched on the JVM; a
-    larger one (a full published list) in an Arrow-batched pandas UDF, since
-    a Spark map lookup costs the size of the map per token.
-    """
-    if lex.size > JVM_LOOKUP_MAX:
-        scored = df.withColumn("score_sum", _polarity_sum_udf(lex)(F.col(text_col)))
-    else:
-        scored = df.withColumn("score_sum", polarity_sum(F.col(text_col), lex))
-    return (scored.withColumn("compound", normalise(F.col("score_sum")))
-            .withColumn("sentiments", label(F.col("compound"))))
+    return df.withColumn("_word", F.explode(evidence(F.col(text_col)))).select(*df.columns, "_word.*")
 
 
-_SPACE = r"[ \t\n\x0b\f\r]+"
-
-
-def _py_tokens(text: str, edge) -> list:
-    out = []
-    for piece in _re.split(_SPACE, text):
-        stripped = edge.sub("", piece)
-        token = piece if len(stripped) <= 2 else stripped
-        if len(token) > 1:
-            out.append(token)
-    return out
-
+def rule_based_scores(df: DataFrame, rules: Rules, text_col: str = "comments") -> DataFrame:
+    """Adds ``compound`` and ``sentiments``: the sum of all word values, emphasised and normalised."""
 
-def _py_is_caps(t: str) -> bool:
-    return t == t.upper() and t != t.lower()
-
-
-def rule_based_compound(text: str | None, valences: dict, boosters: dict, edge,
-                        negators: frozenset) -> float:
-    """Compound score of one text with the rule-based scorer (see module docstring)."""
-    if not text:
-        return 0.0
-    tokens = _py_tokens(text, edge)
-    low = [t.lower() for t in tokens]
-    caps = [_py_is_caps(t) for t in tokens]
-    n_caps = sum(caps)
-    cap_diff = 0 < n_caps < len(tokens)
-    but = low.index("but") if "but" in low else -1
-    total = 0.0
-    for i, word in enumerate(low):
-        base = valences.get(word)
-        if not base:
-            continue
-        sign = 1.0 if base > 0 else -1.0
-        v = base + (sign * CAPS_STEP if caps[i] and cap_diff else 0.0)
-        for d, weight in enumerate(BOOSTER_DISTANCE_WEIGHTS, start=1):
-            j = i - d
-            if j < 0:
-                break
-            step = boosters.get(low[j])
-            if step is not None and low[j] not in valences:
-                boost = step * (-1.0 if base < 0 else 1.0)
-                if caps[j] and cap_diff:
-                    boost += sign * CAPS_STEP
-                v += boost * weight
-        for d in (1, 2, 3):
-            j = i - d
-            if j >= 0 and (low[j] in negators or "n't" in low[j]):
-                v *= NEGATION_FACTOR
-        if but >= 0:
-            if i < but:
-                v *= BEFORE_BUT
-            elif i > but:
-                v *= AFTER_BUT
-        total += v
-    if total != 0.0:
-        bangs = min(text.count("!"), EXCLAMATION_CAP)
-        questions = text.count("?")
-        q_amp = 0.0 if questions <= 1 else (questions * QUESTION_STEP if questions <= 3 else QUESTION_MANY)
-        emphasis = bangs * EXCLAMATION_STEP + q_amp
-        total = total + emphasis if total > 0 else total - emphasis
-    compound = total / _math.sqrt(total * total + ALPHA)
-    return max(-1.0, min(1.0, _round_half_away(compound, 4)))
-
-
-def _round_half_away(x: float, places: int) -> float:
-    q = _decimal.Decimal(repr(x)).quantize(_decimal.Decimal(1).scaleb(-places), rounding=_decimal.ROUND_HALF_UP)
-    return float(q)
-
-
-def _ship_with_udfs() -> None:
-    """Pickle this module's helpers by value, so Python workers need not import the package."""
-    import sys
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    @F.pandas_udf("double")
+    def value_sum(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: float(sum(w[3] for w in word_values(t, rules)))).astype("float64")
 
+    _ship_with_udfs()
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    exclamations, questions = (F.length(text) - F.length(F.translate(text, mark, "")) for mark in "!?")
+    emphasis = (F.least(exclamations, F.lit(EXCLAMATION_CAP)) * EXCLAMATION_STEP
+                + F.when(questions > 3, QUESTION_MANY).when(questions > 1, questions * QUESTION_STEP).otherwise(0.0))
+    total = F.col("_sum") + F.signum("_sum") * emphasis
+    return (df.withColumn("_sum", F.round(value_sum(F.col(text_col)), 6))
+            .withColumn("compound", normalise(total)).drop("_sum")
+            .withColumn("sentiments", label(F.col("compound"))))
 
-def rule_based_scores(df: DataFrame, lex: Lexicon, text_col: str = "comments") -> DataFrame:
-    """Adds ``compound`` and ``sentiments`` with the rule-based scorer.
 
-    The rules run in an Arrow-batched pandas UDF: a map literal in Spark is
-    searched key by key, so a JVM lookup costs the size of the word list per
-    token, while the UDF's dictionary lookups are constant time.  Scoring
-    stays a narrow, per-row projection with no shuffle; the word list travels
-    with the UDF, after the size check of ``load_lexicon``.
-    """
-    valences = dict(lex.table)
-    boosters = {**{w: BOOSTER_STEP for w in BOOSTERS_UP}, **{w: -BOOSTER_STEP for w in BOOSTERS_DOWN}}
-    negators = frozenset(NEGATORS)
-    edge_pattern = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
+def lexicon_polarity(df: DataFrame, rules: Rules, text_col: str = "comments") -> DataFrame:
+    """Adds ``score_sum``, ``compound`` and ``sentiments``: plain valences without any rules."""
 
     @F.pandas_udf("double")
-    def compound_udf(texts: pd.Series) -> pd.Series:
-        edge = regex.compile(edge_pattern)
-        return texts.map(lambda t: rule_based_compound(t, valences, boosters, edge, negators)).astype("float64")
+    def valence_sum(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: float(sum(rules.valences.get(w.lower(), 0.0)
+                                             for w in PLAIN_WORD.findall(t or "")))).astype("float64")
 
     _ship_with_udfs()
-    scored = df.withColumn("compound", compound_udf(F.col(text_col)))
-    return scored.withColumn("sentiments", label(F.col("compound")))
+    return (df.withColumn("score_sum", valence_sum(F.col(text_col)))
+            .withColumn("compound", normalise(F.col("score_sum")))
+            .withColumn("sentiments", label(F.col("compound"))))

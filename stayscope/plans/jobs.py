@@ -9,18 +9,19 @@ base tables first and builds every mart from those finished tables only.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.config import SEASON_FIRST, SEASON_LAST
 from stayscope.plans import lake, marts, warehouse, weather
 from stayscope.sources.csv import read_csv, write_csv
 from stayscope.sources.storage import read_written, run_folder, write_table
-from stayscope.sources.tables import REVIEWS, read_table
+from stayscope.sources.tables import REVIEWS, SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -43,27 +44,29 @@ def _tables(spark: SparkSession, raw) -> dict:
     """Raw tables from a Parquet data root, or the given ``{name: DataFrame}``."""
     if isinstance(raw, dict):
         return raw
-    names = ("listings", "listing_calendar", "reviews", "weather_seattle", "weather_boston", "sentiment_lexicon")
-    return {n: read_table(spark, raw, n) for n in names}
+    return {n: read_table(spark, raw, n) for n in SCHEMAS}
 
 
 def refresh_lake(spark: SparkSession, raw_root, lake_root: str, csv_export: str | None = None) -> DataFrame:
-    """Rebuild the scored reviews: read, fill missing comments, label, replace.
+    """Rebuild the lake: stack the raw reviews, fill missing comments, write; then label and write.
 
     ``raw_root`` is a Parquet data root or a ``{name: DataFrame}`` of raw
-    tables (for example ``read_city_exports`` plus a word list).  Logs the raw
-    reviews' row count and column profile, as the lake job does.
+    tables (for example ``read_city_exports`` plus a word list and, if wanted,
+    ``sentiment_modifiers``).  The raw reviews' row count and non-NULL counts
+    are collected while they are written, and logged.
     """
     tables = _tables(spark, raw_root)
-    raw = tables["reviews"]
-    for row in lake.profile_raw_reviews(raw).collect():
-        log.info("raw reviews %s %s non_null=%s rows=%s", row.column_name, row.data_type, row.non_null,
-                 row.row_count)
-    scored = lake.scored_reviews(lake.lake_raw_reviews(raw), tables["sentiment_lexicon"])
-    write_table(scored, f"{lake_root}/scored_reviews")
+    raw = tables["reviews"].select(*lake.REVIEW_COLUMNS)
+    profile = Observation()
+    counts = [F.count(c).alias(c) for c in raw.columns] + [F.count(F.lit(1)).alias("rows")]
+    write_table(lake.lake_raw_reviews(raw.observe(profile, *counts)), f"{lake_root}/raw_reviews")
+    for column, kind in raw.dtypes:
+        log.info("raw reviews %s %s non_null=%s rows=%s", column, kind, profile.get[column], profile.get["rows"])
+    write_table(lake.scored_reviews(read_written(spark, f"{lake_root}/raw_reviews"), tables["sentiment_lexicon"],
+                                    tables.get("sentiment_modifiers")), f"{lake_root}/scored_reviews")
     if csv_export:
         write_csv(read_written(spark, f"{lake_root}/scored_reviews"), csv_export)
-    return _counts(spark, lake_root, ["scored_reviews"])
+    return _counts(spark, lake_root, ["raw_reviews", "scored_reviews"])
 
 
 def _write_all(tables: dict, parallel: int) -> None:
@@ -74,6 +77,30 @@ def _write_all(tables: dict, parallel: int) -> None:
             f.result()
 
 
+def _daily_marts(wh: dict, season_calendar: DataFrame) -> dict:
+    """The marts with a row per day; ``season_calendar`` holds at least the season's nights."""
+    calendar, listings = wh["calendar"], wh["listings"]
+    return {
+        "rising_used_listings_in_neighborhoods_over_time":
+            marts.rising_used_listings_in_neighborhoods_over_time(calendar, listings),
+        "development_of_avg_price_in_both_cities": marts.development_of_avg_price_in_both_cities(calendar, listings),
+        "rising_used_listings_over_time": marts.rising_used_listings_over_time(season_calendar),
+        "performance_apartments_houses": marts.performance_apartments_houses(season_calendar, listings),
+        "performance_measured_by_weather_in_both_cities":
+            marts.performance_measured_by_weather_in_both_cities(season_calendar, listings, wh["weather"]),
+    }
+
+
+def _marts(wh: dict, season_calendar: DataFrame) -> dict:
+    """All nine marts over the warehouse tables."""
+    return _daily_marts(wh, season_calendar) | {
+        "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
+        "avg_price_city": marts.avg_price_city(wh["listings"]),
+        "score_for_bathrooms_bedrooms_ratio": marts.ratio_scores(wh["listings"]),
+        "sentiment_analysis": lake.sentiment_analysis(wh["reviews"], wh["listings"]),
+    }
+
+
 def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
                       scored_reviews: DataFrame | None = None, calendar_by_month: bool = False,
                       with_index: bool = False, parallel_writes: int = 4) -> DataFrame:
@@ -101,7 +128,8 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
         return f"{warehouse_root}/{name}"
 
     if scored_reviews is None:
-        scored_reviews = lake.scored_reviews(lake.lake_raw_reviews(raw("reviews")), raw("sentiment_lexicon"))
+        scored_reviews = lake.scored_reviews(lake.lake_raw_reviews(raw("reviews")), raw("sentiment_lexicon"),
+                                             tables.get("sentiment_modifiers"))
     carry = ("index",) if with_index else ()
 
     def indexed(df):
@@ -133,20 +161,7 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
         season_calendar = season_calendar.drop("index")
     if with_index:
         wh = {name: df.drop("index") for name, df in wh.items()}
-    built = {
-        "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
-        "avg_price_city": marts.avg_price_city(wh["listings"]),
-        "score_for_bathrooms_bedrooms_ratio": marts.ratio_scores(wh["listings"]),
-        "rising_used_listings_over_time": marts.rising_used_listings_over_time(season_calendar),
-        "rising_used_listings_in_neighborhoods_over_time":
-            marts.rising_used_listings_in_neighborhoods_over_time(wh["calendar"], wh["listings"]),
-        "performance_apartments_houses": marts.performance_apartments_houses(season_calendar, wh["listings"]),
-        "performance_measured_by_weather_in_both_cities":
-            marts.performance_measured_by_weather_in_both_cities(season_calendar, wh["listings"], wh["weather"]),
-        "development_of_avg_price_in_both_cities":
-            marts.development_of_avg_price_in_both_cities(wh["calendar"], wh["listings"]),
-        "sentiment_analysis": lake.sentiment_analysis(wh["reviews"], wh["listings"]),
-    }
+    built = _marts(wh, season_calendar)
     _write_all({w(f"data_mart_{name}"): (built[name], None) for name in MART_NAMES}, parallel_writes)
     return _counts(spark, warehouse_root, list(BASE_TABLES) + [f"data_mart_{n}" for n in MART_NAMES])
 
@@ -163,6 +178,77 @@ def register_warehouse(spark: SparkSession, warehouse_root: str) -> list:
     return names
 
 
+# How often listings are booked by the minimum stay they ask for.
+MINIMUM_STAY_BOOKINGS_SQL = """
+SELECT l.market, l.minimum_nights, count(*) AS nights, count(CASE WHEN c.available = 'f' THEN 1 END) AS used_nights
+FROM calendar c JOIN listings l ON l.id = c.listing_id
+WHERE l.market IS NOT NULL
+GROUP BY l.market, l.minimum_nights
+"""
+
+
+def warehouse_sql_report(spark: SparkSession, raw_root, query: str = MINIMUM_STAY_BOOKINGS_SQL) -> DataFrame:
+    """Answer a SQL query over the warehouse tables and marts, straight from the raw tables.
+
+    All thirteen tables become temporary views with the rows that
+    ``refresh_warehouse`` writes.  Views are plans: only what the query names is
+    computed, and its filters reach the raw files.
+    """
+    raw = _tables(spark, raw_root)
+    wh = {
+        "weather": weather.warehouse_weather(raw["weather_seattle"], raw["weather_boston"]),
+        "listings": warehouse.warehouse_listings(raw["listings"]),
+        "calendar": warehouse.warehouse_calendar(raw["listing_calendar"]),
+        "reviews": lake.warehouse_reviews(lake.scored_reviews(
+            lake.lake_raw_reviews(raw["reviews"]), raw["sentiment_lexicon"], raw.get("sentiment_modifiers"))),
+    }
+    for name, table in (wh | {f"data_mart_{n}": m for n, m in _marts(wh, wh["calendar"]).items()}).items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def renew_month(wh: dict, month: dt.date, warehouse_root: str, parallel_writes: int = 5) -> None:
+    """Replace one month's rows of the daily marts from the calendar rows delivered for it.
+
+    Each mart keeps a folder per month, and a delivery overwrites that month's
+    folders alone.  Doing it again, after a stop or with corrections, leaves the
+    rows of the last delivery.
+    """
+    after = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    delivered = wh["calendar"].where((F.col("date") >= F.lit(month)) & (F.col("date") < F.lit(after)))
+    built = _daily_marts(wh | {"calendar": delivered}, delivered)
+    _write_all({f"{warehouse_root}/data_mart_{name}/month={month}": (mart, None) for name, mart in built.items()},
+               parallel_writes)
+
+
+def refresh_calendar_marts(spark: SparkSession, raw_root, warehouse_root: str) -> DataFrame:
+    """Take in the calendar month by month; returns ``table_name, month, row_count`` of the daily marts.
+
+    The calendar is stored once by month, its invalid rows in
+    ``calendar_quarantine``, so each delivery reads its own month only.
+    """
+    raw = _tables(spark, raw_root)
+    by_month = (warehouse.warehouse_calendar(raw["listing_calendar"])
+                .withColumn("delivery", F.trunc("date", "month")))
+    _write_all({
+        f"{warehouse_root}/calendar": (by_month.repartition("delivery", F.pmod(F.xxhash64("listing_id", "date"), F.lit(
+            spark.sparkContext.defaultParallelism))), ["delivery"]),
+        f"{warehouse_root}/calendar_quarantine": (warehouse.calendar_quarantine(raw["listing_calendar"]), None),
+        f"{warehouse_root}/listings": (warehouse.warehouse_listings(raw["listings"]), None),
+        f"{warehouse_root}/weather": (weather.warehouse_weather(raw["weather_seattle"], raw["weather_boston"]), None),
+    }, 4)
+    wh = {n: read_written(spark, f"{warehouse_root}/{n}") for n in ("calendar", "listings", "weather")}
+    months = [r["delivery"] for r in wh["calendar"].select("delivery").distinct().orderBy("delivery").collect()]
+    for month in months:
+        calendar = wh["calendar"].where(F.col("delivery") == F.lit(month)).drop("delivery")
+        renew_month(wh | {"calendar": calendar}, month, warehouse_root)
+    parts = [read_written(spark, f"{warehouse_root}/data_mart_{n}").groupBy("month")
+             .agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("table_name"), F.col("month").cast("date").alias("month"), "row_count")
+             for n in _daily_marts(wh, wh["calendar"])]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_scored_reviews_csv(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Write the scored reviews as CSV with a header and read the export back."""
     write_csv(scored, path)
@@ -223,6 +309,25 @@ def refresh_warehouse_at(spark: SparkSession, root: str) -> DataFrame:
     return refresh_warehouse(spark, root, run_folder(spark, "warehouse"))
 
 
+def warehouse_sql_report_at(spark: SparkSession, root: str) -> DataFrame:
+    """Nights and used nights per market and minimum stay, asked in SQL over the warehouse tables."""
+    return warehouse_sql_report(spark, root)
+
+
+def refresh_calendar_marts_at(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_calendar_marts(spark, root, run_folder(spark, "calendar_marts"))
+
+
+def current_listings_at(spark: SparkSession, root: str) -> DataFrame:
+    """The current-listings table after the listings' scrapes are merged into it."""
+    return upsert_current_listings(spark, run_folder(spark, "current_listings"), read_table(spark, root, "listings"))
+
+
+def listing_history_at(spark: SparkSession, root: str) -> DataFrame:
+    """The listings history table after the listings' scrapes are merged into it."""
+    return merge_listing_history(spark, run_folder(spark, "listing_history"), read_table(spark, root, "listings"))
+
+
 def export_scored_reviews_csv_at(spark: SparkSession, root: str) -> DataFrame:
     scored = lake.lake_scored_reviews_at(spark, root)
     return export_scored_reviews_csv(spark, scored, run_folder(spark, "scored_reviews_csv"))

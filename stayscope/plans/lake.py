@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from stayscope.config import STUDY_MARKETS
 from stayscope.functions.text import blank_to_null, fill_missing_comment
-from stayscope.operators.dimension import listing_attribute_copies, listing_markets
+from stayscope.operators.dimension import listing_attribute_copies, listing_attribute_set, listing_markets
 from stayscope.operators.profile import profile_table
 from stayscope.operators.small import spread_for_cpu
-from stayscope.operators.sentiment import lexicon_polarity, load_lexicon, rule_based_scores
+from stayscope.operators.sentiment import lexicon_polarity, load_rules, rule_based_scores, sentiment_evidence
+from stayscope.plans.calendar_reports import neighbourhood_occupancy_season_at
 from stayscope.sources.tables import read_table
 
 REVIEW_COLUMNS = ("listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments")
@@ -32,21 +33,47 @@ def lake_raw_reviews(*market_reviews: DataFrame) -> DataFrame:
                             for c in REVIEW_COLUMNS])
 
 
-def scored_reviews(lake: DataFrame, lexicon: DataFrame, keep_compound: bool = False) -> DataFrame:
+def scored_reviews(lake: DataFrame, lexicon: DataFrame, modifiers: DataFrame | None = None,
+                   keep_compound: bool = False) -> DataFrame:
     """The lake with a ``sentiments`` label per review (and ``compound`` if asked)."""
-    scored = rule_based_scores(spread_for_cpu(lake), load_lexicon(lexicon))
+    scored = rule_based_scores(spread_for_cpu(lake), load_rules(lexicon, modifiers))
     return scored if keep_compound else scored.drop("compound")
 
 
-def review_sentiment_score(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def review_sentiment_score(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame | None = None) -> DataFrame:
     """``listing_id, id, compound, sentiments`` for every review row."""
-    scored = scored_reviews(lake_raw_reviews(reviews), lexicon, keep_compound=True)
+    scored = scored_reviews(lake_raw_reviews(reviews), lexicon, modifiers, keep_compound=True)
     return scored.select("listing_id", "id", "compound", "sentiments")
 
 
+def review_sentiment_evidence(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Every lexicon word of every review, with its valence alone and its value in context."""
+    rows = spread_for_cpu(reviews.select("listing_id", "id", "comments"))
+    return sentiment_evidence(rows, load_rules(lexicon, modifiers)).drop("comments")
+
+
+def neighbourhood_review_sentiment(scored: DataFrame, listings: DataFrame, occupancy: DataFrame) -> DataFrame:
+    """Share of positive reviews per market and neighbourhood group, beside the season's occupancy.
+
+    A review counts under each distinct neighbourhood of its listing, and is
+    positive if any of its rows is.  ``occupancy`` has one row per market and
+    neighbourhood.
+    """
+    places = ("market", "neighbourhood_group_cleansed")
+    per_review = (scored.groupBy("listing_id", "id")
+                  .agg(F.max((F.col("sentiments") == "positive").cast("bigint")).alias("positive")))
+    pairs = listing_attribute_set(listings.dropna(subset=list(places)), *places)
+    counted = (per_review.join(pairs, "listing_id")
+               .groupBy(*places, "id").agg(F.max("positive").alias("positive"))
+               .groupBy(*places).agg(F.count(F.lit(1)).alias("reviews"), F.sum("positive").alias("positive_reviews")))
+    return (counted.join(occupancy.select(*places, "occupancy"), list(places), "left")
+            .select(*places, "reviews", "positive_reviews",
+                    (F.col("positive_reviews") / F.col("reviews")).alias("positive_share"), "occupancy"))
+
+
 def review_lexicon_polarity(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Plain lexicon polarity per review row: ``score_sum, compound, sentiments``."""
-    return (lexicon_polarity(spread_for_cpu(reviews.select("listing_id", "id", "comments")), load_lexicon(lexicon))
+    return (lexicon_polarity(spread_for_cpu(reviews.select("listing_id", "id", "comments")), load_rules(lexicon))
             .select("listing_id", "id", "score_sum", "compound", "sentiments"))
 
 
@@ -100,6 +127,11 @@ def profile_raw_reviews(reviews: DataFrame) -> DataFrame:
 
 # Entry points over a data root.
 
+def sentiment_tables(spark: SparkSession, root: str) -> tuple:
+    """The word list and the phrases that modify it."""
+    return read_table(spark, root, "sentiment_lexicon"), read_table(spark, root, "sentiment_modifiers")
+
+
 def lake_raw_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     return lake_raw_reviews(read_table(spark, root, "reviews"))
 
@@ -107,12 +139,20 @@ def lake_raw_reviews_at(spark: SparkSession, root: str) -> DataFrame:
 def lake_scored_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     """The lake's reviews with their sentiment label (rule-based scorer)."""
     return scored_reviews(lake_raw_reviews(read_table(spark, root, "reviews")),
-                          read_table(spark, root, "sentiment_lexicon"))
+                          *sentiment_tables(spark, root))
 
 
 def review_sentiment_score_at(spark: SparkSession, root: str) -> DataFrame:
-    return review_sentiment_score(read_table(spark, root, "reviews"),
-                                  read_table(spark, root, "sentiment_lexicon"))
+    return review_sentiment_score(read_table(spark, root, "reviews"), *sentiment_tables(spark, root))
+
+
+def review_sentiment_evidence_at(spark: SparkSession, root: str) -> DataFrame:
+    return review_sentiment_evidence(read_table(spark, root, "reviews"), *sentiment_tables(spark, root))
+
+
+def neighbourhood_review_sentiment_at(spark: SparkSession, root: str) -> DataFrame:
+    return neighbourhood_review_sentiment(lake_scored_reviews_at(spark, root), read_table(spark, root, "listings"),
+                                          neighbourhood_occupancy_season_at(spark, root))
 
 
 def review_lexicon_polarity_at(spark: SparkSession, root: str) -> DataFrame:

@@ -69,9 +69,11 @@ def approx_price_quantiles_by_market(listings: DataFrame, accuracy: int = 10_000
                                                  enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-def _complete_listing_rows(listings: DataFrame) -> DataFrame:
-    from stayscope.plans.statistics import complete_cases
-    return complete_cases(listings)
+def _medians_for_gaps(listings: DataFrame, columns) -> DataFrame:
+    """``id`` and ``columns`` as doubles, gaps filled with the column's median (0 where it has none)."""
+    rows = listings.select("id", *[F.col(c).cast("double").alias(c) for c in columns])
+    medians = rows.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in columns]).first().asDict()
+    return rows.fillna({c: 0.0 if m is None else m for c, m in medians.items()})
 
 
 def _snapshot_key():
@@ -126,20 +128,20 @@ def merge_snapshot_history(history: DataFrame, new_scrapes: DataFrame) -> DataFr
 
 
 def listing_segments_kmeans(listings: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Segments of complete listings by size, rooms, stay rules and reviews.
+    """Segments of all listings by size, rooms, stay rules and reviews.
 
     The nine numeric attributes are standardised and clustered with MLlib's
-    distributed k-means (k-means|| initialisation); each complete listings
-    row gets its segment and its distance to the segment centre.
+    distributed k-means (k-means|| initialisation); each listings row gets
+    its segment and its distance to the segment centre.  A missing attribute
+    counts as the median of that attribute.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
     from stayscope.config import NUMERIC_LISTING_COLUMNS
 
-    rows = _complete_listing_rows(listings)
     assembled = VectorAssembler(inputCols=list(NUMERIC_LISTING_COLUMNS), outputCol="_raw").transform(
-        rows.select("id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_LISTING_COLUMNS]))
+        _medians_for_gaps(listings, NUMERIC_LISTING_COLUMNS))
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     features = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)

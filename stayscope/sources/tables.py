@@ -79,6 +79,12 @@ SENTIMENT_LEXICON = T.StructType([
     T.StructField("valence", T.DoubleType()),
 ])
 
+SENTIMENT_MODIFIERS = T.StructType([
+    T.StructField("phrase", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("weight", T.DoubleType()),
+])
+
 SCHEMAS = {
     "listings": LISTINGS,
     "listing_calendar": LISTING_CALENDAR,
@@ -86,6 +92,7 @@ SCHEMAS = {
     "weather_seattle": WEATHER_SEATTLE,
     "weather_boston": WEATHER_BOSTON,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "sentiment_modifiers": SENTIMENT_MODIFIERS,
 }
 
 
@@ -100,7 +107,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the six raw inputs under one data root."""
+    """Lazy access to the raw inputs under one data root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

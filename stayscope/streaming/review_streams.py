@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.operators.dimension import listing_markets
-from stayscope.plans.lake import lake_raw_reviews, scored_reviews
+from stayscope.plans.lake import REVIEW_COLUMNS, lake_raw_reviews, scored_reviews, sentiment_tables
 from stayscope.sources.storage import read_written, run_folder, write_table
 from stayscope.sources.tables import REVIEWS, read_table
 from stayscope.streaming.runner import append_once, keep_current, run_available, stream_files
@@ -78,6 +78,28 @@ def keep_sessions(reviews: DataFrame, folder: str, buckets: int = 64) -> None:
     run_available(reviews, f"{folder}/checkpoint", write_batch, mode="append")
 
 
+def append_new_reviews(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame | None, folder: str) -> None:
+    """Score the reviews the lake does not hold yet and append them to ``folder/lake``.
+
+    A review is known if all its columns are equal, so a corrected text is new
+    and a re-sent copy is not.  The lake keeps a digest of each review, and only
+    digests are compared.  A batch is stored under its id and compared with
+    earlier batches alone: replayed after a stop, it replaces its own part.
+    """
+    spark = reviews.sparkSession
+    lake = f"{folder}/lake"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        digest = F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS), {"ignoreNullFields": "false"}), 256)
+        rows = lake_raw_reviews(batch).withColumn("digest", digest).dropDuplicates(["digest"])
+        if batch_id > 0:
+            known = read_written(spark, lake).where(F.col("batch") < batch_id).select("digest")
+            rows = rows.join(known, "digest", "left_anti")
+        write_table(scored_reviews(rows, lexicon, modifiers), f"{lake}/batch={batch_id}")
+
+    run_available(reviews, f"{folder}/checkpoint", write_batch, mode="append")
+
+
 # Entry points: the raw reviews table as the stream source.
 
 def _stream(spark, root):
@@ -105,9 +127,8 @@ def stream_dedup_reviews_at(spark: SparkSession, root: str) -> DataFrame:
 def stream_scored_reviews_at(spark: SparkSession, root: str) -> DataFrame:
     """Arriving reviews labelled and appended to a scored lake, exactly once."""
     folder = run_folder(spark, "stream_scored_reviews")
-    lexicon = read_table(spark, root, "sentiment_lexicon")
-    append_once(scored_reviews(lake_raw_reviews(_stream(spark, root)), lexicon), f"{folder}/lake",
-                f"{folder}/checkpoint")
+    append_once(scored_reviews(lake_raw_reviews(_stream(spark, root)), *sentiment_tables(spark, root)),
+                f"{folder}/lake", f"{folder}/checkpoint")
     return read_written(spark, f"{folder}/lake")
 
 
@@ -119,17 +140,10 @@ def stream_reviewer_sessions_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_lake_after_stop_at(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental lake: each new review file is scored once and appended.
-
-    Runs the refresh twice; the second run finds nothing new, so the lake
-    holds every review exactly once.
-    """
+    """Incremental lake: only reviews it does not hold yet are scored and appended, each once."""
     folder = run_folder(spark, "incremental_lake")
-    lexicon = read_table(spark, root, "sentiment_lexicon")
-    for _ in range(2):
-        append_once(scored_reviews(lake_raw_reviews(_stream(spark, root)), lexicon), f"{folder}/lake",
-                    f"{folder}/checkpoint")
-    return read_written(spark, f"{folder}/lake")
+    append_new_reviews(_stream(spark, root), *sentiment_tables(spark, root), folder)
+    return read_written(spark, f"{folder}/lake").select(*REVIEW_COLUMNS, "sentiments")
 
 
 # Reference SQL (DuckDB) of the final results.

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("listings", "listing_calendar", "reviews", "weather_seattle",
-          "weather_boston", "sentiment_lexicon")
+          "weather_boston", "sentiment_lexicon", "sentiment_modifiers")
 
 
 def data_root(scale: str) -> str:

@@ -108,10 +108,10 @@ def test_sentiment_shares_add_up(spark):
     assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
 
 
-def test_kmeans_segments_every_complete_row(spark):
+def test_kmeans_segments_every_row(spark):
     root = data_root(ROOT)
     seg = listing_reports.listing_segments_kmeans_at(spark, root).collect()
-    assert len(seg) == statistics.listings_complete_cases_at(spark, root).count()
+    assert len(seg) == spark.read.parquet(f"{root}/listings.parquet").count()
     assert {r.segment for r in seg} <= set(range(5))
     again = listing_reports.listing_segments_kmeans_at(spark, root).collect()
     assert sorted((r.id, r.segment) for r in seg) == sorted((r.id, r.segment) for r in again)

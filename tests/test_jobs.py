@@ -1,12 +1,14 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stayscope.plans import jobs, lake, marts
 from stayscope.sources.csv import read_csv, write_csv
-from stayscope.sources.storage import run_folder
-from stayscope.sources.tables import REVIEWS, read_table
+from stayscope.sources.storage import run_folder, write_table
+from stayscope.sources.tables import REVIEWS
 from stayscope.streaming import calendar_streams, review_streams
-from stayscope.streaming.runner import append_once, keep_current, stream_files
+from stayscope.streaming.runner import keep_current, stream_files
 from tests.oracle import data_root, same_rows
 
 
@@ -82,17 +84,67 @@ def test_stream_result_does_not_depend_on_batches_or_restarts(spark):
     assert same_rows(_rows(spark.read.parquet(f"{out}/result")), _rows(batch))[0]
 
 
-def test_incremental_lake_appends_each_file_once(spark):
+def test_incremental_lake_resumes_and_skips_known_reviews(spark, monkeypatch):
     root = data_root("sf0.001")
+    reviews = spark.read.schema(REVIEWS).parquet(f"{root}/reviews.parquet")
     src = _split_table(spark, root, "reviews", 3)
     out = run_folder(spark, "test-incremental")
-    lexicon = read_table(spark, root, "sentiment_lexicon")
-    for _ in range(2):
-        stream = stream_files(spark, src, REVIEWS, files_per_batch=1)
-        append_once(lake.scored_reviews(lake.lake_raw_reviews(stream), lexicon), f"{out}/lake", f"{out}/ck")
-    got = spark.read.parquet(f"{out}/lake")
-    expected = lake.lake_scored_reviews_at(spark, root)
-    assert same_rows(_rows(got), _rows(expected))[0]
+    words = lake.sentiment_tables(spark, root)
+
+    def refresh():
+        review_streams.append_new_reviews(stream_files(spark, src, REVIEWS, files_per_batch=1), *words, out)
+
+    written = []
+
+    def stop_in_second_batch(table, path):
+        write_table(table, path)
+        written.append(path)
+        if len(written) == 2:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    monkeypatch.setattr(review_streams, "write_table", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped after writing"):
+        refresh()
+    monkeypatch.setattr(review_streams, "write_table", write_table)
+    refresh()
+    reviews.limit(50).write.mode("append").parquet(src)
+    refresh()
+    got = spark.read.parquet(f"{out}/lake").select(*lake.REVIEW_COLUMNS, "sentiments")
+    assert same_rows(_rows(got), _rows(lake.lake_scored_reviews_at(spark, root).distinct()))[0]
+
+
+def test_monthly_deliveries_end_with_the_marts_of_a_full_rebuild(spark):
+    root = data_root("odd")
+    out = run_folder(spark, "test-months")
+    counts = _rows(jobs.refresh_calendar_marts(spark, root, out))
+
+    def stored(name):
+        return spark.read.parquet(f"{out}/data_mart_{name}").drop("month")
+
+    for name in ("rising_used_listings_over_time", "rising_used_listings_in_neighborhoods_over_time",
+                 "performance_apartments_houses", "performance_measured_by_weather_in_both_cities",
+                 "development_of_avg_price_in_both_cities"):
+        whole = _rows(getattr(marts, f"{name}_at")(spark, root))
+        assert same_rows(_rows(stored(name)), whole)[0]
+        assert sum(c[2] for c in counts if c[0] == name) == len(whole)
+
+    # A month delivered again without any taken night loses its old rows; other months stay.
+    wh = {n: spark.read.parquet(f"{out}/{n}") for n in ("calendar", "listings", "weather")}
+    month = dt.date(2016, 10, 1)
+    before = stored("rising_used_listings_over_time").where("trunc(date, 'month') <> '2016-10-01'")
+    kept = _rows(before)
+    jobs.renew_month(wh | {"calendar": wh["calendar"].drop("delivery").where("available = 't'")}, month, out)
+    assert same_rows(_rows(stored("rising_used_listings_over_time")), kept)[0]
+
+
+def test_sql_report_sees_the_rows_of_the_written_warehouse(spark):
+    root = data_root("odd")
+    out = run_folder(spark, "test-sql-report")
+    jobs.refresh_warehouse(spark, root, out)
+    for name in jobs.BASE_TABLES + tuple(f"data_mart_{m}" for m in jobs.MART_NAMES):
+        got = jobs.warehouse_sql_report(spark, root, f"SELECT * FROM {name}")
+        assert same_rows(_rows(got), _rows(spark.read.parquet(f"{out}/{name}")))[0], name
+    assert jobs.warehouse_sql_report_at(spark, root).columns == ["market", "minimum_nights", "nights", "used_nights"]
 
 
 def test_stream_dedup_delivers_each_id_once(spark):

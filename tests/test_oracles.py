@@ -2,12 +2,13 @@
 
 import pytest
 
-from stayscope.plans import calendar_reports, lake, listing_reports, marts, review_reports, statistics
-from stayscope.plans import warehouse, weather
+from stayscope.plans import calendar_reports, investment, lake, listing_reports, marts, price_reports, review_reports
+from stayscope.plans import statistics, warehouse, weather
 from stayscope.streaming import calendar_streams, review_streams
 from tests.oracle import assert_matches_sql, data_root
 
-MODULES = [weather, warehouse, marts, lake, calendar_reports, listing_reports, statistics, review_reports]
+MODULES = [weather, warehouse, marts, lake, calendar_reports, listing_reports, statistics, review_reports,
+           price_reports, investment]
 
 
 def _cases():
