@@ -34,6 +34,8 @@ WHITE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff", r"!-&(-/:-@\[-`{-~"
 PIECES = re.compile(
     f"[{WHITE}]*+[{LETTERS}]++(?=[{WHITE}{MARKS}]|\\Z)|[{WHITE}]*+[^{WHITE}]++|[{WHITE}]+")
+#: Special tokens that no piece boundary can cut.
+WHOLE = re.compile(f"[{MARKS}][^{WHITE}]*")
 
 
 class Encoder:
@@ -41,6 +43,7 @@ class Encoder:
 
     A byte-level tokenizer encodes each word on its own, so every distinct word
     is encoded once and looked up afterwards.  Other tokenizers get whole texts.
+    A special token written in a text gets its own id, as the library gives it.
     """
 
     def __init__(self, path: str):
@@ -48,9 +51,10 @@ class Encoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.by_piece = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None and (
-            not self.tokenizer.pre_tokenizer.add_prefix_space)
+            not self.tokenizer.pre_tokenizer.add_prefix_space) and all(
+            WHOLE.fullmatch(t.content) and not (t.lstrip or t.rstrip or t.single_word)
+            for t in self.tokenizer.get_added_tokens_decoder().values())
         self.forget()
 
     def forget(self) -> None:

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from stayscope.llm import token_files
 
@@ -22,8 +23,10 @@ def texts():
 def test_pieces_encode_like_whole_texts(vocabulary):
     encoder = token_files.Encoder(vocabulary)
     assert encoder.by_piece
+    plain = Tokenizer.from_file(vocabulary)
+    assert encoder.encode("a <|endoftext|>b").tolist() == [64, 220, 50256, 65]
     for text in texts():
-        whole = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        whole = plain.encode(text or "", add_special_tokens=False).ids
         assert encoder.encode(text or "").tolist() == whole, repr(text)
 
 
@@ -35,7 +38,7 @@ def test_round_trip_in_document_order(spark, vocabulary, tmp_path):
     token_files.write_tokens(docs, path, vocabulary)
     back = sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in back] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
-    at, tokenizer = 0, token_files.Encoder(vocabulary).tokenizer
+    at, tokenizer = 0, Tokenizer.from_file(vocabulary)
     by_id = dict(rows)
     for r in back:
         assert r.start == at and r.ids[-1] == 2
