@@ -4,13 +4,16 @@ Each text becomes a set of word 3-shingles.  A signature of ``num_hashes``
 minima, one per hash function of the family ``xxhash64(i, shingle)``,
 estimates the Jaccard similarity of two sets as the share of equal
 positions.  Signatures are cut into bands; texts that agree on a whole band
-share a bucket.  Buckets are never expanded into pairs: texts and buckets
-form a bipartite graph whose connected components are the clusters, so a
-template shared by a third of all texts costs one aggregate, not a quadratic
-number of pairs; texts with equal signatures (exact copies of a template)
-are collapsed into one node before that.  Every member is then compared with
-its cluster's representative (the smallest id) to report an estimated
-similarity.
+share a bucket, and similar texts that share one are in the same cluster.
+
+Texts with equal signatures (exact copies of a template) are collapsed into one
+node first.  Each text is then compared with its buckets' smallest ids, and the
+connected components of these links are first groups.  Two texts of a bucket
+can be alike and both unlike its smallest id, so texts outside a bucket's most
+common group are compared with all texts of other groups in it.  A template
+shared by a third of all texts is one group by then and costs no pairs within
+itself.  Every member is compared with its cluster's representative (the
+smallest id) to report an estimated similarity.
 
 All of it is column expressions and aggregates; nothing leaves the JVM.
 Lambdas of the array functions refer only to their own arguments and to
@@ -61,13 +64,34 @@ def _similarity(a: Column, b: Column, num_hashes: int) -> Column:
     return F.aggregate(equal, F.lit(0), lambda n, x: n + x) / F.lit(float(num_hashes))
 
 
+def _join_groups(placed: DataFrame, num_hashes: int, min_similarity: float) -> DataFrame:
+    """``component, _root``: groups that similar texts of one bucket connect, and the smallest of each such set.
+
+    ``placed`` has ``_bucket, _sig, component``.  Texts of one group are
+    connected already, so only pairs across groups are compared.
+    """
+    counts = placed.groupBy("_bucket", "component").agg(F.count(F.lit(1)).alias("_n"))
+    main = (counts.groupBy("_bucket").agg(F.max(F.struct("_n", "component"))["component"].alias("_main"),
+                                          F.count(F.lit(1)).alias("_groups"))
+            .where(F.col("_groups") >= 2).select("_bucket", "_main"))
+    mixed = placed.join(main, "_bucket").checkpoint()
+    outside = mixed.where(F.col("component") != F.col("_main")).select(
+        "_bucket", F.col("_sig").alias("_other_sig"), F.col("component").alias("_other"))
+    alike = _similarity(F.col("_sig"), F.col("_other_sig"), num_hashes) >= min_similarity
+    pairs = (mixed.join(outside, "_bucket").where((F.col("component") != F.col("_other")) & alike)
+             .select("component", "_other").distinct().checkpoint())
+    itself = pairs.select(F.col("_other").alias("component"), "_other")
+    return bipartite_components(pairs.union(itself).withColumnRenamed("component", "_group"), "_group", "_other").select(
+        F.col("_group").alias("component"), F.col("component").alias("_root"))
+
+
 def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num_hashes: int = 32,
                             bands: int = 8, min_similarity: float = 0.5) -> DataFrame:
     """``id, cluster_id, cluster_size, similarity`` for texts in a cluster of two or more.
 
     ``df`` must hold one row per id.  With 8 bands of 4 rows, texts with a
     Jaccard similarity of about 0.6 or more share a bucket with high
-    probability.  A text joins a bucket's smallest id only if their estimated
+    probability.  Texts of a bucket are linked exactly if their estimated
     similarity is ``min_similarity`` or more; every member is delivered with its
     similarity to the cluster's smallest id, which a chain of edits can take lower.
     """
@@ -85,7 +109,10 @@ def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num_hashe
     links = (buckets.join(heads, "_bucket")
              .where(_similarity(F.col("_sig"), F.col("_head._sig"), num_hashes) >= min_similarity)
              .select("_rep_id", F.col("_head._rep_id").alias("_head")))
-    rep_comps = bipartite_components(links, "_rep_id", "_head")
+    groups = bipartite_components(links, "_rep_id", "_head").checkpoint()
+    roots = _join_groups(buckets.join(groups, "_rep_id").select("_bucket", "_sig", "component"), num_hashes, min_similarity)
+    rep_comps = groups.join(roots, "component", "left").select(
+        "_rep_id", F.coalesce("_root", "component").alias("component"))
     comps = (signed.join(reps, "_sig").join(rep_comps, "_rep_id").select("_id", "component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     members = comps.join(sizes, "component")

@@ -1,8 +1,9 @@
 """Cases where a near miss would change the data: worked out by hand."""
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.dates import night
 from stayscope.functions.money import price_value
 from stayscope.functions.text import letter_words
-from stayscope.operators.minhash import near_duplicate_clusters
+from stayscope.operators.minhash import near_duplicate_clusters, shingle_hashes, signature
 from stayscope.plans.jobs import export_scored_reviews_csv
 from stayscope.plans.lake import lake_scored_reviews_at, sentiment_share_by_market_month
 from stayscope.plans.marts import rising_used_listings_over_time_at
@@ -42,6 +43,30 @@ def test_every_member_of_a_cluster_is_delivered(spark, root_mid):
     assert rows and all(r.cluster_size == sizes[r.cluster_id] >= 2 for r in rows)
 
 
+def test_similar_texts_of_a_bucket_share_a_cluster(spark, root_mid):
+    reviews = read_table(spark, root_mid, "reviews").dropDuplicates(["id"]).select("id", "comments").checkpoint()
+    signed = shingle_hashes(reviews, "comments").where("_sh is not null").select("id", signature(F.col("_sh"), 32).alias("s"))
+    marks, buckets = {r.id: r.s for r in signed.collect()}, defaultdict(list)
+    for i, mark in sorted(marks.items()):
+        for band in range(0, 32, 4):
+            buckets[band, *mark[band:band + 4]].append(i)
+    root = {i: i for i in marks}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for members in buckets.values():
+        for a, b in combinations(members, 2):
+            if top(a) != top(b) and sum(x == y for x, y in zip(marks[a], marks[b])) >= 16:
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    sizes = Counter(map(top, marks))
+    got = {r.id: r.cluster_id for r in near_duplicate_clusters(reviews, "id", "comments").collect()}
+    assert got == {i: top(i) for i in marks if sizes[top(i)] >= 2}
+
+
 def test_export_keeps_empty_and_missing_apart(spark, tmp_path, root_small):
     scored = lake_scored_reviews_at(spark, root_small).limit(3)
     names = F.element_at(F.array(F.lit(""), F.lit(None).cast("string"), F.lit('"')), (F.monotonically_increasing_id() % 3 + 1).cast("int"))
