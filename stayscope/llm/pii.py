@@ -7,9 +7,12 @@ number of digits), and what passes is always reported.
 People also write such data in other ways, so generators with high recall
 propose further spans, which may overlap.  Boosted trees score them by format
 (length, digits, separators) and context (the characters and words around).  The
-trees learn from the sure finds among the candidates of about ``sample_docs``
-documents, without seeing the checks' results, and a threshold is calibrated on held-out candidates:
-the lowest score above which at least ``precision`` of them are sure finds.
+trees learn from the candidates of about ``sample_docs`` documents.  Personal are
+the sure finds, and the same finds rewritten as people write them elsewhere: with
+``(at)`` for the at sign, or without the plus sign or the country's number.  Clean are dates, numbers that
+fail the card check, and codes.  Any other candidate may be personal data in
+an unknown form, so nothing is learnt from it.  A threshold is calibrated on held-out
+candidates: the lowest score above which at least ``precision`` of them are personal.
 Candidates above it that touch no sure find are reported as ``other``.
 """
 
@@ -39,6 +42,14 @@ AFTER_AT = re.compile(r" ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)*")
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,3}[0-9]){5,}")
 DIGITS = re.compile(r"[0-9]+")
 HINTS = re.compile(r"mail|phone|tel|call|fax|card|contact|ip|address|mobile", re.I)
+DATE = re.compile(r"(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9](?![0-9])|[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
+HEX = re.compile(r"[0-9a-fA-F]{16,}")
+#: Other ways to write a find of a known format.
+REWRITES = {
+    "email": [("@", " (at) "), ("@", "[at]")],
+    "phone": [(r"\+", ""), (r"\+[0-9]{1,3}[ .-]?", ""),
+              (r"\+[0-9]{1,3}[ .-]?\(?|[ ().-]+", lambda m: "" if m[0][0] == "+" else "-")],
+}
 SAMPLE_DOCS = 20_000
 TREES, DEPTH = 20, 4
 
@@ -127,6 +138,29 @@ def overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
     return any(a < span[1] and span[0] < b for a, b in others)
 
 
+def rewritten(text: str, finds: list[tuple[str, int, int]], around: int = 80) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Surroundings of each find with the find written in another way, and the candidates that touch it there."""
+    for kind, start, end in finds:
+        for old, new in REWRITES.get(kind, ()):
+            before, find = text[max(0, start - around):start], re.sub(old, new, text[start:end])
+            changed, place = before + find + text[end:end + around], (len(before), len(before) + len(find))
+            yield from ((changed, span) for span in candidates(changed) if overlaps(span, [place]))
+
+
+def is_clean(text: str, start: int, end: int) -> bool:
+    """Whether a candidate that touches no sure find is known to be no personal data.
+
+    Words in capitals and digits may be account or passport numbers, and are not known.
+    """
+    span = text[start:end]
+    if AT.search(span):
+        return False
+    if any(c.isalpha() for c in span):
+        return span != span.upper() or bool(HEX.fullmatch(span))
+    inside_word = text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
+    return inside_word or sum(c.isdigit() for c in span) >= 16 or bool(DATE.match(span))
+
+
 class Trees:
     """A fitted ensemble as arrays, to score many candidates at once inside a task."""
 
@@ -160,11 +194,14 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, labels, held = [], [], []
         for text in batch.column("text").to_pylist():
-            sure = [(a, b) for _, a, b in sure_finds(text)]
+            finds = sure_finds(text)
+            sure = [(a, b) for _, a, b in finds]
             part = float(hashlib.md5(text.encode()).digest()[0] < 64)  # copies of a text stay on one side
-            for span in candidates(text):
-                rows.append([float(x) for x in features(text, *span)])
-                labels.append(float(overlaps(span, sure)))
+            known = [(text, span, overlaps(span, sure)) for span in candidates(text)]
+            known = [(t, span, personal) for t, span, personal in known if personal or is_clean(t, *span)]
+            for changed, span, personal in known + [(*other, True) for other in rewritten(text, finds)]:
+                rows.append([float(x) for x in features(changed, *span)])
+                labels.append(float(personal))
                 held.append(part)
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64()), pa.array(held, pa.float64())],

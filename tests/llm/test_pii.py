@@ -45,6 +45,19 @@ def test_trees_add_spans_and_keep_the_sure_ones(spark):
     assert pii.find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_common_unlisted_forms_are_found(spark):
+    rng = random.Random(3)  # all addresses, numbers and codes below are made up for the test
+    forms = [lambda n: f"ann.lee{n % 90}@mail{n % 9}.example.com", lambda n: f"+1 ({200 + n % 700}) 555-{1000 + n % 9000}",
+             lambda n: f"{rng.getrandbits(160):040x}", lambda n: f"2021-0{n % 9 + 1}-1{n % 10}", lambda n: f"item{10000 + n}",
+             lambda n: f"bob{n % 90} (at) host{n % 9}.org", lambda n: f"017-555-{1000 + n % 9000}"]
+    texts = [f"some words {forms[i % 7](rng.randrange(10**6))} and more" for i in range(2100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [0] * 7
+    for r in pii.find_personal_data(docs).collect():
+        found[r.doc_id % 7] += any(s.kind == "other" for s in r.found)
+    assert found[:5] == [0] * 5 and min(found[5:]) >= 290, found
+
+
 def test_ensemble_scores_like_its_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
