@@ -40,27 +40,32 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 
+def _mark(text_col: str, stratum_col: str) -> Column:
+    """What tells documents of one id apart: a hash of all that a verdict depends on."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")))
+
+
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """One row of numbers per document; a null text counts as empty.
+    """One row of numbers per document, with a hash ``mark`` of its text; a null text counts as empty.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur
     twice or more in the text.  Windows are compared by a 64-bit hash; only
     texts with a repeated window sort theirs.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"), _mark(text_col, stratum_col).alias("mark"))
     rows = rows.select(
-        "id", "stratum", F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0)").alias("words"),
+        "id", "stratum", "mark", F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0)").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "").alias("lines"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"))
     rows = rows.select(
-        "id", "stratum", "n_symbols", "n_exclamations", F.size("words").cast("long").alias("n_words"),
+        "id", "stratum", "mark", "n_symbols", "n_exclamations", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("slice(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))), 1, "
                "greatest(size(words) - 2, 0))").alias("windows"))
-    kept = ["id", "stratum", "n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines"]
+    kept = ["id", "stratum", "mark", "n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines"]
     rows = rows.select(*kept, F.expr(
         "CASE WHEN size(array_distinct(windows)) < size(windows) "
         "THEN array_sort(transform(windows, (w, i) -> struct(w AS w, i AS i))) END").alias("sorted"))
@@ -136,10 +141,14 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0)).withColumnRenamed("id", id_col)
 
 
-def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that the rules reject; rows that share an id go together, rows without one stay."""
-    rejected = judge(docs, labels, id_col, **options).where("not kept").select(id_col)
-    return docs.join(rejected, id_col, "left_anti").select(*docs.columns)
+def drop_poor(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              stratum_col: str = "lang", **limits) -> DataFrame:
+    """``docs`` without the documents that the rules reject, also among rows that share an id or have none."""
+    rejected = (judge(docs, labels, id_col, text_col, stratum_col, **limits).where("not kept")
+                .select(F.col(id_col).alias("id"), "mark").distinct().alias("rejected"))
+    same = (F.col(f"docs.{id_col}").eqNullSafe(F.col("rejected.id"))
+            & (_mark(f"docs.{text_col}", f"docs.{stratum_col}") == F.col("rejected.mark")))
+    return docs.alias("docs").join(rejected, same, "left_anti").select(*docs.columns)
 
 
 def quality_rules_at(spark, root: str) -> DataFrame:

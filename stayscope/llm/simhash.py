@@ -184,11 +184,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows that share an id count as one document.  Rows without an id stay.
+    Documents are told apart by id and text: a row given twice stays once, and different
+    texts under one id, or without an id, are judged each for itself.  An id comes before none.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, words_per_shingle, max_bits)
-    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(surplus, id_col, "left_anti").select(*docs.columns)
+    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"),
+                   F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    keyed = docs.withColumn("_document", key)
+    kept = (near_duplicate_groups(keyed, "_document", text_col, words_per_shingle, max_bits)
+            .select(F.col("component_id").alias("_document")).distinct())
+    return keyed.dropDuplicates(["_document"]).join(kept, "_document", "left_semi").select(*docs.columns)
 
 
 def simhash_groups_at(spark, root: str) -> DataFrame:

@@ -57,14 +57,20 @@ def _features(docs: DataFrame, id_col: str, text_col: str, site_col: str, sectio
                        array_to_vector(F.array(*[F.expr(f"double({e})") for e in SHAPE])).alias("shape"))
 
 
-def _fit(rows: DataFrame, label: str, features: str, **penalty) -> LogisticRegressionModel | None:
-    """A model of ``label``, or None where the sample has one class only."""
+def _fit(rows: DataFrame, label: str, features: str, folder: str, **penalty) -> LogisticRegressionModel | None:
+    """A model of ``label``, or None where the sample has one class only.
+
+    It is stored and loaded again: a model fresh from fitting keeps its training data's
+    session, which cannot always be sent to tasks.
+    """
     rows = rows.where(F.col(label).isNotNull())
     if rows.select(label).distinct().count() < 2:
         return None
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=60,
-                              rawPredictionCol=f"{label}_raw", probabilityCol=f"{label}_own",
-                              predictionCol=f"{label}_guess", **penalty).fit(rows)
+    model = LogisticRegression(featuresCol=features, labelCol=label, maxIter=60,
+                               rawPredictionCol=f"{label}_raw", probabilityCol=f"{label}_own",
+                               predictionCol=f"{label}_guess", **penalty).fit(rows)
+    model.save(f"{folder}/{label}-model")
+    return LogisticRegressionModel.load(f"{folder}/{label}-model")
 
 
 def telling_terms(sample: DataFrame, label: str) -> list[int]:
@@ -129,12 +135,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     some = docs.join(F.broadcast(chosen.select(F.col("id").alias(id_col))), id_col, "left_semi")
     some = _features(some, id_col, text_col, site_col, section_col).join(chosen, "id")
     sample = written(hashed.transform(some).drop("words"), folder, "sample")
-    models = {"quality": _fit(sample, "quality", "shape", regParam=1e-4), "toxic": None}
+    models = {"quality": _fit(sample, "quality", "shape", folder, regParam=1e-4), "toxic": None}
     scored = hashed.transform(rows)
     telling = telling_terms(sample, "toxic")
     if telling:
         slicer = VectorSlicer(inputCol="terms", outputCol="telling", indices=telling)
-        models["toxic"] = _fit(slicer.transform(sample), "toxic", "telling", regParam=1e-5, standardization=False)
+        models["toxic"] = _fit(slicer.transform(sample), "toxic", "telling", folder, regParam=1e-5,
+                               standardization=False)
         scored = slicer.transform(scored)
     for label, model in models.items():
         overall, shares = shrunken_shares(labelled, label)
@@ -146,7 +153,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             own = vector_to_array(F.col(f"{label}_own"))[1]
         scored = scored.withColumn(f"{label}_text", F.least(F.greatest(own, F.lit(1e-9)), F.lit(1 - 1e-9)))
         scored = scored.drop(f"{label}_own", f"{label}_raw", f"{label}_guess")
-        scored = scored.join(F.broadcast(shares) if shares.count() <= 100_000 else shares, ["site", "section"], "left")
+        scored = scored.join(shares, ["site", "section"], "left")
     chance = {label: 1 / (1 + F.exp(-_odds(F.col(f"{label}_text")) - F.coalesce(f"{label}_site", F.lit(0.0))))
               for label in models}
     return scored.select(F.col("id").alias(id_col), *[chance[label].alias(label) for label in models]).withColumn(

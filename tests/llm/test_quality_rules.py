@@ -62,3 +62,14 @@ def test_few_labels_reject_nothing_beyond_the_base(spark):
     labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, quality int")
     assert all(r.kept == (not r.base_failed) and not r.failed for r in quality_rules.judge(docs, labels).collect())
     assert quality_rules.judge(docs.limit(0), labels).collect() == []
+
+
+def test_rows_that_share_an_id_are_dropped_each_for_itself(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, good, "en"), (1, "short", "en"), (None, good, "en"), (None, "short", None), (2, good, "en"), (2, good, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 id", "2 mark", "3 stratum")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = quality_rules.drop_poor(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect() if r.text == good) == ["1", "2", "2", "None"] and kept.count() == 4
+    assert quality_rules.drop_poor(docs.limit(0), labels).collect() == []

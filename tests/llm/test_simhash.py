@@ -64,8 +64,33 @@ def test_documents_with_odd_rows(spark):
     assert by_id[3].component_id == by_id[1].component_id == by_id[None].component_id == 1
     assert by_id[9].fingerprint == "0" * 16 and by_id[9].component_id == 8
     assert by_id[2].fingerprint == f"{slow_fingerprint(base + ' end'):016x}"
+    assert simhash.near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_components_match_linking_all_pairs(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(words, k=rng.choice([3, 40, 200]))) for _ in range(40)]
+    texts += [" ".join([*t.split()[:-1], rng.choice(words)]) for t in texts for _ in range(2)]
+    marks = [slow_fingerprint(t) for t in texts]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(marks):
+            root[i] = min(root[j] for j, b in enumerate(marks) if bin(a ^ b).count("1") <= 2)
+        root = [root[r] for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    assert got == dict(enumerate(root)) and len(set(root)) < len(root)
+
+
+def test_dropping_near_duplicates_loses_no_other_text(spark):
+    base = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, base), (1, base), (2, "one text"), (2, "quite another text"), (4, "given twice"), (4, "given twice"),
+            (None, base), (None, "without an id"), (3, "unlike its namesake"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' fingerprint", "1 id", "0 component_id")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} >= {1, 5, 8, None}
-    assert not {3, 9} & {r.doc_id for r in kept.collect()}
-    assert simhash.near_duplicate_groups(docs.limit(0)).collect() == []
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted((str(i), str(t)) for i, t in [
+        (1, base), (2, "one text"), (2, "quite another text"), (4, "given twice"), (None, "without an id"),
+        (3, "unlike its namesake"), (7, None)])
+    assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []

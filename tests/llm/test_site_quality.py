@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stayscope.llm import site_quality
@@ -37,3 +38,12 @@ def test_odd_rows_and_no_labels(spark):
     assert len(site_quality.judge_documents(docs, labels).collect()) == 3
     assert len(site_quality.judge_documents(docs, labels.limit(0)).collect()) == 3
     assert site_quality.judge_documents(docs.limit(0), labels).collect() == []
+
+
+def test_works_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    docs = spark.range(60).selectExpr("id doc_id", "concat('text ', repeat('# ', id % 9)) text", "'s' source", "'en' lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 9 < 4) quality", "0 toxic")
+    assert len(site_quality.judge_documents(docs, labels).collect()) == 60
