@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.money import mean_money, price_value
+from stayscope.operators.asof import as_of_join
 from stayscope.plans.sql_fragments import MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.sources.tables import read_table
 
@@ -38,6 +39,18 @@ def listing_price_change_between_scrapes(listings: DataFrame) -> DataFrame:
                     (F.col("reviews") - F.col("previous_reviews")).alias("reviews_change")))
 
 
+def price_at_review(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each review beside its listing's price in the last scrape up to that day, else in the first one after it.
+
+    A scrape day without a price doesn't count; of several prices the highest does.
+    """
+    prices = (listings.groupBy(F.col("id").alias("listing_id"), F.col("last_scraped").alias("scraped"))
+              .agg(F.max(price_value("price")).cast("double").alias("price")).where(F.col("price").isNotNull()))
+    facts = reviews.select("listing_id", "id", "date").distinct()
+    return as_of_join(facts, prices, "listing_id", "date", "scraped").withColumn(
+        "days_apart", F.date_diff("scraped", "date"))
+
+
 def amenity_price_premium(listings: DataFrame) -> DataFrame:
     """Mean price of a market's listings that offer an amenity against those that don't.
 
@@ -112,6 +125,10 @@ def listing_price_change_between_scrapes_at(spark: SparkSession, root: str) -> D
     return listing_price_change_between_scrapes(read_table(spark, root, "listings"))
 
 
+def price_at_review_at(spark: SparkSession, root: str) -> DataFrame:
+    return price_at_review(read_table(spark, root, "reviews"), read_table(spark, root, "listings"))
+
+
 def amenity_price_premium_at(spark: SparkSession, root: str) -> DataFrame:
     return amenity_price_premium(read_table(spark, root, "listings"))
 
@@ -161,3 +178,13 @@ FROM i JOIN (SELECT DISTINCT id FROM l) k ON k.id = i.id
 LEFT JOIN n ON n.id = i.id LEFT JOIN i o ON o.id = n.other
 GROUP BY i.id
 """
+
+PRICE_AT_REVIEW_SQL = f"""
+WITH p AS (SELECT id, last_scraped AS scraped, CAST(max({PRICE_VALUE_SQL.format(c='price')}) AS DOUBLE) AS price
+           FROM listings GROUP BY id, last_scraped HAVING price IS NOT NULL),
+r AS (SELECT DISTINCT listing_id, id, date FROM reviews)
+SELECT r.listing_id, r.id, r.date, p.scraped, p.price, CAST(p.scraped - r.date AS INTEGER) AS days_apart
+FROM r LEFT JOIN p ON p.id = r.listing_id
+QUALIFY row_number() OVER (PARTITION BY r.listing_id, r.id, r.date
+                           ORDER BY p.scraped <= r.date DESC, abs(p.scraped - r.date)) = 1
+"""

@@ -2,13 +2,13 @@
 
 import pytest
 
-from stayscope.plans import calendar_reports, investment, lake, listing_reports, marts, price_reports, review_reports
-from stayscope.plans import statistics, warehouse, weather
+from stayscope.plans import calendar_reports, guests, investment, lake, listing_reports, marts, price_reports
+from stayscope.plans import review_reports, statistics, stays, warehouse, weather
 from stayscope.streaming import calendar_streams, review_streams
 from tests.oracle import assert_matches_sql, data_root
 
 MODULES = [weather, warehouse, marts, lake, calendar_reports, listing_reports, statistics, review_reports,
-           price_reports, investment]
+           price_reports, investment, stays, guests]
 
 
 def _cases():
