@@ -73,7 +73,7 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
             .withColumn("premium", F.try_divide("avg_price_with", "avg_price_without") - 1))
 
 
-def _distance_m(lat1, lon1, lat2, lon2):
+def distance_m(lat1, lon1, lat2, lon2):
     """Great-circle distance in metres (haversine), from degrees."""
     half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
     h = (F.pow(F.sin(half_lat), 2)
@@ -107,7 +107,7 @@ def nearby_listing_prices(listings: DataFrame, within_m: float = 500.0) -> DataF
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
     linked = (here.join(around, ["x", "y", "z"])
-              .where(_distance_m(F.col("own_lat"), F.col("own_lon"), F.col("lat"), F.col("lon")) <= within_m)
+              .where(distance_m(F.col("own_lat"), F.col("own_lon"), F.col("lat"), F.col("lon")) <= within_m)
               .select("own_site", "site", "n", "priced", "total").distinct()
               .groupBy(F.col("own_site").alias("site"))
               .agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("total").alias("total")))
