@@ -1,9 +1,9 @@
 """Cases where a near miss would change the data: worked out by hand."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.dates import night
 from stayscope.functions.money import price_value
 from stayscope.functions.text import letter_words
-from stayscope.operators.minhash import near_duplicate_clusters, shingle_hashes, signature
+from stayscope.operators.near_texts import near_copies
 from stayscope.plans.jobs import export_scored_reviews_csv
 from stayscope.plans.lake import lake_scored_reviews_at, sentiment_share_by_market_month
 from stayscope.plans.marts import rising_used_listings_over_time_at
@@ -36,35 +36,44 @@ def test_words_are_found_before_they_are_lowered(spark):
     assert len(words) == 4 and words[0].endswith("stanbul") and words[1:] == ["x", "ünder", "way"]
 
 
-def test_every_member_of_a_cluster_is_delivered(spark, root_mid):
-    reviews = read_table(spark, root_mid, "reviews").dropDuplicates(["id"])
-    rows = near_duplicate_clusters(reviews, "id", "comments").collect()
-    sizes = Counter(r.cluster_id for r in rows)
-    assert rows and all(r.cluster_size == sizes[r.cluster_id] >= 2 for r in rows)
+def runs_of_words(text, width):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return frozenset(tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))) if words else None
 
 
-def test_similar_texts_of_a_bucket_share_a_cluster(spark, root_mid):
-    reviews = read_table(spark, root_mid, "reviews").dropDuplicates(["id"]).select("id", "comments").checkpoint()
-    signed = shingle_hashes(reviews, "comments").where("_sh is not null").select("id", signature(F.col("_sh"), 32).alias("s"))
-    marks, buckets = {r.id: r.s for r in signed.collect()}, defaultdict(list)
-    for i, mark in sorted(marks.items()):
-        for band in range(0, 32, 4):
-            buckets[band, *mark[band:band + 4]].append(i)
-    root = {i: i for i in marks}
+@pytest.mark.parametrize("width,least", [(5, 0.8), (3, 0.5)])
+def test_all_alike_texts_share_a_cluster(spark, root_mid, width, least):
+    rows = [(r.id, r.comments) for r in read_table(spark, root_mid, "reviews").where("id % 3 = 0").collect()]
+    rows += [(-1, "one two three four five six seven eight nine"), (-1, "a second version of the same review"),
+             (-2, "a second version of the same review"), (-3, "One two three four five six seven eight nine!"), (-4, "!!"), (-5, "")]
+    owners, holding = defaultdict(set), defaultdict(set)
+    for i, text in rows:
+        if (runs := runs_of_words(text, width)):
+            owners[runs].add(i)
+            for run in runs:
+                holding[run].add(runs)
+    root = {i: i for ids in owners.values() for i in ids}
 
     def top(i):
         while root[i] != i:
             i = root[i]
         return i
 
-    for members in buckets.values():
-        for a, b in combinations(members, 2):
-            if top(a) != top(b) and sum(x == y for x, y in zip(marks[a], marks[b])) >= 16:
-                low, high = sorted((top(a), top(b)))
-                root[high] = low
-    sizes = Counter(map(top, marks))
-    got = {r.id: r.cluster_id for r in near_duplicate_clusters(reviews, "id", "comments").collect()}
-    assert got == {i: top(i) for i in marks if sizes[top(i)] >= 2}
+    def join(a, b):
+        low, high = sorted((top(a), top(b)))
+        root[high] = low
+
+    for a, ids in owners.items():
+        for i in ids:
+            join(i, min(ids))
+        for b in set().union(*(holding[run] for run in a)):
+            if len(a & b) >= least * len(a | b):
+                join(min(ids), min(owners[b]))
+    sizes = Counter(map(top, root))
+    table = spark.createDataFrame(rows, "id long, comments string")
+    found = near_copies(table, "id", "comments", width, least).collect()
+    assert {r.id: (r.cluster_id, r.cluster_size) for r in found} == {i: (top(i), sizes[top(i)]) for i in root if sizes[top(i)] > 1}
+    assert len(found) == len({r.id for r in found}) and all(r.similarity == 1 for r in found if r.id == r.cluster_id)
 
 
 def test_export_keeps_empty_and_missing_apart(spark, tmp_path, root_small):

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from stayscope.operators.components import bipartite_components
-from stayscope.operators.minhash import near_duplicate_clusters
+from stayscope.operators.near_texts import near_copies
 from stayscope.operators.topk import top_k
 from stayscope.plans import review_reports
 
@@ -67,6 +67,6 @@ def test_near_duplicates_cluster_copies_not_strangers(spark):
             (4, "terrible noise all night long and the heating never worked in winter"),
             (5, "a lovely garden with roses and a small pond behind the old house"), (6, ""), (7, None)]
     df = spark.createDataFrame(rows, "id bigint, comments string")
-    got = {r.id: r.cluster_id for r in near_duplicate_clusters(df, "id", "comments").collect()}
+    got = {r.id: r.cluster_id for r in near_copies(df, "id", "comments").collect()}
     assert got.get(1) == 1 and got.get(2) == 1 and got.get(3) == 1
     assert 4 not in got and 5 not in got and 6 not in got and 7 not in got
