@@ -318,14 +318,24 @@ def refresh_calendar_marts_at(spark: SparkSession, root: str) -> DataFrame:
     return refresh_calendar_marts(spark, root, run_folder(spark, "calendar_marts"))
 
 
+def _deliveries(listings: DataFrame) -> list:
+    """The scrapes as two deliveries, earlier days first; the day between them comes with both."""
+    middle = listings.agg(F.percentile_approx("last_scraped", 0.5)).first()[0]
+    if middle is None:
+        return [listings]
+    return [listings.where(F.col("last_scraped") <= F.lit(middle)), listings.where(F.col("last_scraped") >= F.lit(middle))]
+
+
 def current_listings_at(spark: SparkSession, root: str) -> DataFrame:
-    """The current-listings table after the listings' scrapes are merged into it."""
-    return upsert_current_listings(spark, run_folder(spark, "current_listings"), read_table(spark, root, "listings"))
+    """The current-listings table after two overlapping deliveries of scrapes are merged into it."""
+    folder = run_folder(spark, "current_listings")
+    return [upsert_current_listings(spark, folder, part) for part in _deliveries(read_table(spark, root, "listings"))][-1]
 
 
 def listing_history_at(spark: SparkSession, root: str) -> DataFrame:
-    """The listings history table after the listings' scrapes are merged into it."""
-    return merge_listing_history(spark, run_folder(spark, "listing_history"), read_table(spark, root, "listings"))
+    """The listings history table after two overlapping deliveries of scrapes are merged into it."""
+    folder = run_folder(spark, "listing_history")
+    return [merge_listing_history(spark, folder, part) for part in _deliveries(read_table(spark, root, "listings"))][-1]
 
 
 def export_scored_reviews_csv_at(spark: SparkSession, root: str) -> DataFrame:

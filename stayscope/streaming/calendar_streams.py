@@ -11,7 +11,7 @@ from stayscope.functions.money import price_value
 from stayscope.operators.dimension import listing_attribute_copies, listing_markets
 from stayscope.sources.storage import read_written, run_folder
 from stayscope.sources.tables import LISTING_CALENDAR, read_table
-from stayscope.streaming.runner import keep_current, keep_current_by_key, stream_files
+from stayscope.streaming.runner import append_changes, keep_current, read_latest, stream_files
 
 
 def rising_used_listings_stream(calendar: DataFrame, first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
@@ -88,12 +88,11 @@ def stream_avg_open_price_by_day_at(spark: SparkSession, root: str) -> DataFrame
 
 
 def stream_calendar_latest_state_at(spark: SparkSession, root: str) -> DataFrame:
-    """Latest state per listing-night; only the buckets a batch changes are rewritten."""
-    folder = run_folder(spark, "stream_calendar_latest_state")
+    """Latest state per listing-night; a batch stores only the nights it changes."""
+    folder, keys = run_folder(spark, "stream_calendar_latest_state"), ["listing_id", "date"]
     stream = stream_files(spark, root, LISTING_CALENDAR, "listing_calendar.parquet")
-    keep_current_by_key(latest_night_state_stream(stream), f"{folder}/result", f"{folder}/checkpoint",
-                        ["listing_id", "date"])
-    return read_written(spark, f"{folder}/result").drop("_bucket")
+    append_changes(latest_night_state_stream(stream), f"{folder}/result", f"{folder}/checkpoint", keys)
+    return read_latest(spark, f"{folder}/result", keys)
 
 
 # Reference SQL (DuckDB) of the final results.

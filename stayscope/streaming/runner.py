@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayscope.sources.storage import write_table
+from stayscope.sources.storage import read_written, write_table
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -70,38 +70,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job wrote itself."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def keep_current_by_key(stream: DataFrame, output: str, checkpoint: str, keys, buckets: int = 64) -> None:
-    """Keep ``output`` current with only the rows an aggregating stream changed.
+def append_changes(stream: DataFrame, output: str, checkpoint: str, keys, fold_every: int = 50) -> None:
+    """Store what each batch of an aggregating stream changed; ``read_latest`` puts it together.
 
-    The stream runs in update mode: each batch carries the new value of every
-    key it changed.  The output is partitioned into ``buckets`` by a hash of
-    the keys; a batch rewrites only the buckets it touched - their old rows
-    minus the changed keys, plus the new rows - staged first under the batch
-    id, so a replayed batch recomputes the same buckets from the same rows.
+    A batch writes its changed keys under its own number and touches nothing older, so a
+    stop at any moment loses nothing: the batch is repeated and replaces its own rows alone.
+    Every ``fold_every`` batches the latest row of all keys is written with it, so that
+    readers need not look further back.
     """
-    keys = list(keys)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = rows
-        if _exists(spark, output):
-            old = spark.read.parquet(output).where(F.col("_bucket").isin(*touched))
-            merged = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        stage = f"{output}_staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(output))
-        _remove_own(spark, stage)
+        rows = batch
+        if batch_id and batch_id % fold_every == 0:
+            older = read_latest(batch.sparkSession, output, keys, fold_every, before=batch_id)
+            rows = older.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        write_table(rows, f"{output}/batch={batch_id}")
 
     run_available(stream, checkpoint, write_batch, mode="update")
+
+
+def read_latest(spark: SparkSession, output: str, keys, fold_every: int = 50, before: int | None = None) -> DataFrame:
+    """The latest row of every key that ``append_changes`` stored, or of batches ``before`` one."""
+    changes = read_written(spark, output)
+    if before is not None:
+        changes = changes.where(F.col("batch") < before)
+    start = (changes.agg(F.max("batch")).first()[0] or 0) // fold_every * fold_every
+    while start and not _exists(spark, f"{output}/batch={start}/_SUCCESS"):  # stopped while it was written
+        start -= fold_every
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    return (changes.where(F.col("batch") >= start).groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch").alias("_latest")).select(*keys, "_latest.*"))

@@ -241,22 +241,37 @@ def test_strict_price_raises(spark):
         df.select(price_value("p", strict=True)).collect()
 
 
-def test_latest_state_merge_over_several_batches(spark):
-    from stayscope.sources.tables import LISTING_CALENDAR
-    from stayscope.streaming.runner import keep_current_by_key
-    root = data_root("odd")
-    src = _split_table(spark, root, "listing_calendar", 4)
-    out = run_folder(spark, "test-latest-state")
-    stream = stream_files(spark, src, LISTING_CALENDAR, files_per_batch=1)
-    keep_current_by_key(calendar_streams.latest_night_state_stream(stream), f"{out}/result", f"{out}/ck",
-                        ["listing_id", "date"], buckets=8)
-    got = spark.read.parquet(f"{out}/result")
-    batch = spark.read.parquet(f"{src}").select("listing_id", "date")
+@pytest.mark.parametrize("stop", [None, "before", "after"])
+def test_latest_state_over_several_batches_and_a_stop(spark, monkeypatch, stop):
     from stayscope.functions.dates import night
-    expected = batch.select("listing_id", night("date").alias("date")).where("date IS NOT NULL").distinct().count()
-    assert got.count() == expected == got.select("listing_id", "date").distinct().count()
-    reports = got.agg(F.sum("reports")).first()[0]
-    assert reports == batch.select(night("date").alias("d")).where("d IS NOT NULL").count()
+    from stayscope.sources.tables import LISTING_CALENDAR
+    from stayscope.streaming import runner
+    src = _split_table(spark, data_root("odd"), "listing_calendar", 5)
+    out, keys = run_folder(spark, "test-latest-state"), ["listing_id", "date"]
+
+    def run():
+        stream = stream_files(spark, src, LISTING_CALENDAR, files_per_batch=1)
+        runner.append_changes(calendar_streams.latest_night_state_stream(stream), f"{out}/result", f"{out}/ck", keys, fold_every=2)
+
+    if stop:
+        write = runner.write_table
+
+        def stopped(rows, path):
+            if path.endswith("batch=2") and stop == "after":
+                write(rows.limit(10), path)  # a part of the batch is there already
+            if path.endswith("batch=2"):
+                raise RuntimeError("stopped for the test")
+            write(rows, path)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(runner, "write_table", stopped)
+            with pytest.raises(Exception, match="stopped for the test"):
+                run()
+    run()
+    got = runner.read_latest(spark, f"{out}/result", keys, fold_every=2)
+    nights = spark.read.parquet(src).select("listing_id", night("date").alias("date")).where("date IS NOT NULL")
+    assert got.count() == nights.distinct().count() == got.select(*keys).distinct().count()
+    assert got.agg(F.sum("reports")).first()[0] == nights.count()
 
 
 def test_warehouse_index_is_source_position(spark):
