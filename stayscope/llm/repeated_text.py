@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.suffix_order import SuffixOrder
+from stayscope.llm.tables import written
 from stayscope.llm.text_arrays import (INVERSE, VALUES, mix, powers, prefix_sums, row_chunks, stretch_hash,
                                        text_bytes)
 from stayscope.sources.storage import run_folder
@@ -175,6 +176,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     anchors = (segments.groupBy("key")
                .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
                .where("n > 1").select("key", (F.col("low") == F.col("high")).alias("alike")))
+    anchors = written(anchors, folder, "anchors")  # a scan on both sides lets Spark split a hot anchor
     segments.join(anchors, "key").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     whole = shared.where("alike").select("owner", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
