@@ -1,14 +1,14 @@
 """Exact quantiles of large columns without gathering them in one task.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer.
-``exact_quantiles`` instead (1) counts the values and asks a mergeable
-approximate sketch (``percentile_approx``, rank error at most n / accuracy)
-for values just below and just above each wanted probability, (2) counts the
-values below each lower bound, and (3) fetches the distinct values inside
-the brackets with their counts.  A bracket spans O(n / accuracy) ranks, so
-only a small, bounded set reaches the driver, and the answer is exact; a
-bracket that misses its rank is widened and steps 1-3 repeat.  Several
-columns are handled in the same passes.
+``exact_quantiles`` instead closes in on each wanted rank: every pass splits
+the interval that holds the rank at approximate quantiles of the values in it
+(``percentile_approx``) and counts the values up to each split, which leaves
+about one part in ``SPLITS`` of them.  Once at most ``fetch_limit`` different
+values can remain, they are fetched with their counts, so what reaches the
+driver does not grow with the data.  All counts are exact, so an inexact
+split costs at most a further pass, never a wrong answer.  Several columns
+are handled in the same passes.
 
 Quantiles follow the linear rule: the value at 1-based position
 ``1 + (n - 1) p`` of the sorted values, interpolating between neighbours.
@@ -22,91 +22,85 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPLITS = 64
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 100_000) -> list:
-    """Exact quantiles of one column (NULLs ignored)."""
-    return exact_quantiles_of(df, [col], probs, accuracy)[col]
+
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], fetch_limit: int = 10_000) -> list:
+    """Exact quantiles of one column (NULL and NaN ignored)."""
+    return exact_quantiles_of(df, [col], probs, fetch_limit)[col]
 
 
 def exact_quantiles_of(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                       accuracy: int = 100_000) -> dict:
-    """Exact quantiles of several columns, ``{col: [value per prob]}``."""
-    cols = list(cols)
-    data = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    result, slack = {}, 2.0 / accuracy
-    pending = list(range(len(cols)))
-    while pending:
-        found = _one_round(data, pending, probs, accuracy, slack)
-        for i, values in found.items():
-            result[cols[i]] = values
-        pending = [i for i in pending if cols[i] not in result]
-        slack *= 4
-    return result
-
-
-def _one_round(data: DataFrame, idx: Sequence[int], probs, accuracy: int, slack: float) -> dict:
-    lo_p = [max(0.0, p - slack) for p in probs]
-    hi_p = [min(1.0, p + slack) for p in probs]
-    first = data.agg(*[e for i in idx for e in (
-        F.count(f"v{i}").alias(f"n{i}"),
-        F.percentile_approx(f"v{i}", lo_p + hi_p, accuracy).alias(f"q{i}"))]).first()
-    bounds = {}
-    for i in idx:
-        n, q = first[f"n{i}"], first[f"q{i}"]
-        if n == 0:
-            bounds[i] = None
-            continue
-        k = len(probs)
-        lows = [-math.inf if lp == 0.0 else a for lp, a in zip(lo_p, q[:k])]
-        highs = [math.inf if hp == 1.0 else a for hp, a in zip(hi_p, q[k:])]
-        bounds[i] = (n, lows, highs)
-    live = [i for i in idx if bounds[i] is not None]
-    out = {i: [None] * len(probs) for i in idx if bounds[i] is None}
-    if not live:
-        return out
-    below_exprs, inside = [], []
-    for i in live:
-        _, lows, highs = bounds[i]
-        v = F.col(f"v{i}")
-        for j, lo in enumerate(lows):
-            below = F.count(F.when(v < F.lit(lo), F.lit(1))) if lo != -math.inf else F.lit(0)
-            below_exprs.append(below.alias(f"b{i}_{j}"))
-        cond = F.lit(False)
-        for lo, hi in zip(lows, highs):
-            c = v.isNotNull()
-            if lo != -math.inf:
-                c = c & (v >= F.lit(lo))
-            if hi != math.inf:
-                c = c & (v <= F.lit(hi))
-            cond = cond | c
-        inside.append(F.when(cond, F.struct(F.lit(i).alias("col"), v.alias("v"))))
-    below_row = data.agg(*below_exprs).first()
-    bracket_rows = (data.select(F.explode(F.filter(F.array(*inside), lambda s: s.isNotNull())).alias("s"))
-                    .groupBy("s.col", "s.v").agg(F.count(F.lit(1)).alias("c")).collect())
-    brackets = {i: [] for i in live}
-    for r in bracket_rows:
-        brackets[r["col"]].append((r["v"], r["c"]))
-    for i in live:
-        n, lows, highs = bounds[i]
-        values = sorted(brackets[i])
-        positions = [1 + (n - 1) * p for p in probs]
-        picked = []
-        for j, h in enumerate(positions):
-            pair = []
-            for r in (int(math.floor(h)), int(math.ceil(h))):
-                seen, value = below_row[f"b{i}_{j}"], None
-                if seen < r:
-                    for v, c in values:
-                        if lows[j] <= v <= highs[j]:
-                            seen += c
-                            if seen >= r:
-                                value = v
-                                break
-                pair.append(value)
-            if None in pair:
+                       fetch_limit: int = 10_000) -> dict:
+    """Exact quantiles of several columns, ``{col: [value per prob]}``; NULL for a column without values."""
+    data = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"v{i}") for i, c in enumerate(cols)])
+    sizes = data.agg(*[e for i in range(len(cols)) for e in (
+        F.count(f"v{i}").alias(f"n{i}"), F.min(f"v{i}").alias(f"a{i}"), F.max(f"v{i}").alias(f"b{i}"))]).first()
+    found, searches = {}, {}
+    for i in range(len(cols)):
+        n, least, most = sizes[f"n{i}"], sizes[f"a{i}"], sizes[f"b{i}"]
+        for p in probs if n else ():
+            for rank in {math.floor(1 + (n - 1) * p), math.ceil(1 + (n - 1) * p)}:
+                if rank in (1, n):
+                    found[i, rank] = least if rank == 1 else most
+                else:  # the rank's value lies in [low, high]; below: values under low; inside: values in it
+                    searches[i, rank] = (least, most, 0, n)
+    while searches:
+        small = {key: s for key, s in searches.items() if s[3] <= fetch_limit}
+        if small:
+            found |= _fetch(data, small)
+        searches = _narrow(data, {key: s for key, s in searches.items() if key not in small})
+        found |= {key: s[0] for key, s in searches.items() if s[0] == s[1]}
+        searches = {key: s for key, s in searches.items() if key not in found}
+    return {c: [_at(found, i, 1 + (sizes[f"n{i}"] - 1) * p) if sizes[f"n{i}"] else None for p in probs]
+            for i, c in enumerate(cols)}
+
+
+def _at(found: dict, i: int, position: float) -> float:
+    low, high = found[i, math.floor(position)], found[i, math.ceil(position)]
+    return low + (position - math.floor(position)) * (high - low) if high != low else low
+
+
+def _inside(i: int, search):
+    return F.col(f"v{i}").between(F.lit(search[0]), F.lit(search[1]))
+
+
+def _narrow(data: DataFrame, searches: dict) -> dict:
+    """Each search's interval cut down to the part between two splits that holds its rank."""
+    if not searches:
+        return {}
+    keys = list(searches)
+    steps = [k / SPLITS for k in range(1, SPLITS)]
+    splits = data.agg(*[F.percentile_approx(F.when(_inside(i, searches[i, rank]), F.col(f"v{i}")), steps)
+                        .alias(f"s{k}") for k, (i, rank) in enumerate(keys)]).first()
+    points = [sorted({*splits[k], searches[key][1]}) for k, key in enumerate(keys)]
+    counts = data.agg(*[F.struct(*[
+        F.struct(F.count_if(F.col(f"v{i}") < F.lit(x)), F.count_if(F.col(f"v{i}") <= F.lit(x))) for x in points[k]])
+        .alias(f"c{k}") for k, (i, _) in enumerate(keys)]).first()
+    narrowed = {}
+    for k, (i, rank) in enumerate(keys):
+        low, _, below, _ = searches[i, rank]
+        for x, (under, upto) in zip(points[k], counts[k]):
+            if under < rank <= upto:  # the split is the value itself
+                narrowed[i, rank] = (x, x, under, upto - under)
+                break
+            if rank <= under:  # between the last split and this one
+                narrowed[i, rank] = (low, math.nextafter(x, -math.inf), below, under - below)
                 break
-            a, b = pair
-            picked.append(a + (h - math.floor(h)) * (b - a))
-        if len(picked) == len(probs):
-            out[i] = picked
-    return out
+            low, below = math.nextafter(x, math.inf), upto
+    return narrowed
+
+
+def _fetch(data: DataFrame, searches: dict) -> dict:
+    """The values at the searches' ranks, from the different values inside their intervals."""
+    keys = list(searches)
+    tagged = F.array(*[F.when(_inside(i, searches[i, rank]), F.struct(F.lit(k).alias("k"), F.col(f"v{i}").alias("v")))
+                       for k, (i, rank) in enumerate(keys)])
+    rows = (data.select(F.explode(F.array_compact(tagged)).alias("s")).groupBy("s.k", "s.v")
+            .agg(F.count(F.lit(1)).alias("c")).collect())
+    seen, found = {k: searches[key][2] for k, key in enumerate(keys)}, {}
+    for k, value, count in sorted(rows):
+        seen[k] += count
+        if keys[k] not in found and seen[k] >= keys[k][1]:
+            found[keys[k]] = value
+    return found

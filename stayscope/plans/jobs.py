@@ -32,6 +32,7 @@ MART_NAMES = (
     "performance_apartments_houses", "performance_measured_by_weather_in_both_cities",
     "development_of_avg_price_in_both_cities", "sentiment_analysis",
 )
+DAILY_MART_NAMES = MART_NAMES[3:8]
 
 
 def _counts(spark: SparkSession, root: str, names) -> DataFrame:
@@ -77,23 +78,20 @@ def _write_all(tables: dict, parallel: int) -> None:
             f.result()
 
 
-def _daily_marts(wh: dict, season_calendar: DataFrame) -> dict:
-    """The marts with a row per day; ``season_calendar`` holds at least the season's nights."""
-    calendar, listings = wh["calendar"], wh["listings"]
+def _marts_of_totals(totals: DataFrame, weather_days: DataFrame) -> dict:
+    """The four marts per day that need listings, from ``marts.daily_totals``."""
     return {
-        "rising_used_listings_in_neighborhoods_over_time":
-            marts.rising_used_listings_in_neighborhoods_over_time(calendar, listings),
-        "development_of_avg_price_in_both_cities": marts.development_of_avg_price_in_both_cities(calendar, listings),
-        "rising_used_listings_over_time": marts.rising_used_listings_over_time(season_calendar),
-        "performance_apartments_houses": marts.performance_apartments_houses(season_calendar, listings),
-        "performance_measured_by_weather_in_both_cities":
-            marts.performance_measured_by_weather_in_both_cities(season_calendar, listings, wh["weather"]),
+        "rising_used_listings_in_neighborhoods_over_time": marts.used_nights_by_neighbourhood(totals),
+        "development_of_avg_price_in_both_cities": marts.open_price_by_market(totals),
+        "performance_apartments_houses": marts.used_nights_by_property_type(totals),
+        "performance_measured_by_weather_in_both_cities": marts.used_nights_by_temperature(totals, weather_days),
     }
 
 
-def _marts(wh: dict, season_calendar: DataFrame) -> dict:
-    """All nine marts over the warehouse tables."""
-    return _daily_marts(wh, season_calendar) | {
+def _marts_of_base_tables(wh: dict, season_calendar: DataFrame) -> dict:
+    """The other five marts; ``season_calendar`` holds at least the season's nights."""
+    return {
+        "rising_used_listings_over_time": marts.rising_used_listings_over_time(season_calendar),
         "avg_price_neighborhood_state": marts.avg_price_neighborhood_state(wh["listings"]),
         "avg_price_city": marts.avg_price_city(wh["listings"]),
         "score_for_bathrooms_bedrooms_ratio": marts.ratio_scores(wh["listings"]),
@@ -117,7 +115,8 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
     before any filter.  It needs Parquet sources, whose scan reports the row
     position.  Independent tables are written as up to ``parallel_writes``
     concurrent Spark jobs: first the base tables, then - once all of them are
-    written - the marts.
+    written - the marts.  The calendar meets the listings once, for
+    ``daily_totals``, from which four marts are built.
     """
     tables = _tables(spark, raw_root)
 
@@ -161,8 +160,14 @@ def refresh_warehouse(spark: SparkSession, raw_root, warehouse_root: str,
         season_calendar = season_calendar.drop("index")
     if with_index:
         wh = {name: df.drop("index") for name, df in wh.items()}
-    built = _marts(wh, season_calendar)
-    _write_all({w(f"data_mart_{name}"): (built[name], None) for name in MART_NAMES}, parallel_writes)
+
+    def write_marts(built, *more):
+        _write_all(dict(more) | {w(f"data_mart_{name}"): (mart, None) for name, mart in built.items()},
+                   parallel_writes)
+
+    write_marts(_marts_of_base_tables(wh, season_calendar),
+                (w("daily_totals"), (marts.daily_totals(wh["calendar"], wh["listings"]), None)))
+    write_marts(_marts_of_totals(read_written(spark, w("daily_totals")), wh["weather"]))
     return _counts(spark, warehouse_root, list(BASE_TABLES) + [f"data_mart_{n}" for n in MART_NAMES])
 
 
@@ -202,7 +207,9 @@ def warehouse_sql_report(spark: SparkSession, raw_root, query: str = MINIMUM_STA
         "reviews": lake.warehouse_reviews(lake.scored_reviews(
             lake.lake_raw_reviews(raw["reviews"]), raw["sentiment_lexicon"], raw.get("sentiment_modifiers"))),
     }
-    for name, table in (wh | {f"data_mart_{n}": m for n, m in _marts(wh, wh["calendar"]).items()}).items():
+    nights = marts.listing_nights(wh["calendar"], wh["listings"], *marts.DAILY_ATTRIBUTES)
+    built = _marts_of_base_tables(wh, wh["calendar"]) | _marts_of_totals(nights, wh["weather"])
+    for name, table in (wh | {f"data_mart_{n}": m for n, m in built.items()}).items():
         table.createOrReplaceTempView(name)
     return spark.sql(query)
 
@@ -216,7 +223,10 @@ def renew_month(wh: dict, month: dt.date, warehouse_root: str, parallel_writes:
     """
     after = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     delivered = wh["calendar"].where((F.col("date") >= F.lit(month)) & (F.col("date") < F.lit(after)))
-    built = _daily_marts(wh | {"calendar": delivered}, delivered)
+    totals = f"{warehouse_root}/daily_totals/month={month}"
+    write_table(marts.daily_totals(delivered, wh["listings"]), totals)
+    built = _marts_of_totals(read_written(delivered.sparkSession, totals), wh["weather"])
+    built["rising_used_listings_over_time"] = marts.rising_used_listings_over_time(delivered)
     _write_all({f"{warehouse_root}/data_mart_{name}/month={month}": (mart, None) for name, mart in built.items()},
                parallel_writes)
 
@@ -245,7 +255,7 @@ def refresh_calendar_marts(spark: SparkSession, raw_root, warehouse_root: str) -
     parts = [read_written(spark, f"{warehouse_root}/data_mart_{n}").groupBy("month")
              .agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.col("month").cast("date").alias("month"), "row_count")
-             for n in _daily_marts(wh, wh["calendar"])]
+             for n in DAILY_MART_NAMES]
     return reduce(DataFrame.unionByName, parts)
 
 

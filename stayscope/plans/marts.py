@@ -28,8 +28,31 @@ from stayscope.plans.weather import WAREHOUSE_WEATHER_SQL, warehouse_weather
 from stayscope.sources.tables import read_table
 
 
-def _weighted_count():
-    return F.sum(F.col("rows") * F.col("copies"))
+# The listing attributes that the marts per day are kept by.
+DAILY_ATTRIBUTES = ("neighbourhood_group_cleansed", "property_type", "market")
+
+
+def listing_nights(calendar: DataFrame, listings: DataFrame, *attributes: str, flags=("t", "f"), first=None,
+                   last=None) -> DataFrame:
+    """Calendar nights beside the attributes of their listings, the input of the marts per day.
+
+    Returns ``date, available, <attributes>, rows, priced_rows, price_sum``; the
+    last three count every listings row of the night's id.
+    """
+    nights = calendar_for_night_join(calendar, flags, first, last)
+    return nights.join(listing_attribute_copies(listings, *attributes), "listing_id").select(
+        "date", "available", *attributes,
+        *[(F.col(c) * F.col("copies")).alias(c) for c in ("rows", "priced_rows", "price_sum")])
+
+
+def daily_totals(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """``listing_nights`` added up per day, flag and ``DAILY_ATTRIBUTES``.
+
+    One join of the calendar gives a table small enough to build every mart per day from.
+    """
+    return (listing_nights(calendar, listings, *DAILY_ATTRIBUTES)
+            .groupBy("date", "available", *DAILY_ATTRIBUTES)
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "priced_rows", "price_sum")]))
 
 
 def avg_price_neighborhood_state(listings: DataFrame, markets=STUDY_MARKETS) -> DataFrame:
@@ -81,43 +104,33 @@ def rising_used_listings_over_time(calendar: DataFrame, first=SEASON_FIRST, last
             .select("amount_of_listings", "date"))
 
 
-def rising_used_listings_in_neighborhoods_over_time(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Used nights per neighbourhood group and day, whole calendar, every market."""
-    nights = calendar_for_night_join(calendar, flags=("f",))
-    dim = listing_attribute_copies(
-        listings.where(F.col("neighbourhood_group_cleansed").isNotNull()),
-        "neighbourhood_group_cleansed")
-    return (nights.join(dim, "listing_id")
+def used_nights_by_neighbourhood(nights: DataFrame) -> DataFrame:
+    """Used nights per neighbourhood group and day, from ``listing_nights`` or ``daily_totals``."""
+    return (nights.where((F.col("available") == "f") & F.col("neighbourhood_group_cleansed").isNotNull())
             .groupBy("neighbourhood_group_cleansed", "date")
-            .agg(_weighted_count().alias("c_neighborhood")))
+            .agg(F.sum("rows").alias("c_neighborhood")))
 
 
-def performance_apartments_houses(calendar: DataFrame, listings: DataFrame,
-                                  first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
+def used_nights_by_property_type(nights: DataFrame, first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
     """Used nights per property type and day of the season; NULL type kept."""
-    nights = calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
-    dim = listing_attribute_copies(listings, "property_type")
-    return (nights.join(dim, "listing_id")
+    return (nights.where((F.col("available") == "f") & F.col("date").between(F.lit(first), F.lit(last)))
             .groupBy("property_type", "date")
-            .agg(_weighted_count().alias("amount_of_listings")))
+            .agg(F.sum("rows").alias("amount_of_listings")))
 
 
-def performance_measured_by_weather_in_both_cities(
-        calendar: DataFrame, listings: DataFrame, weather: DataFrame,
-        first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
+def used_nights_by_temperature(nights: DataFrame, weather: DataFrame, first=SEASON_FIRST,
+                               last=SEASON_LAST) -> DataFrame:
     """Used nights per city and day of the season beside that day's temperature.
 
     Each pairing meets every weather row of its day and market, so repeated
     weather days multiply and days without weather drop.  Weather is one row
     per city and day: a dimension whose size does not grow with the facts.
     """
-    nights = calendar_for_night_join(calendar, flags=("f",), first=first, last=last)
-    dim = listing_attribute_copies(listings.where(F.col("market").isNotNull()), "market")
-    readings = (weather.where(F.col("date").between(F.lit(first), F.lit(last)))
-                .groupBy("date", "city", "avg_temp_in_celsius")
+    season = F.col("date").between(F.lit(first), F.lit(last))
+    readings = (weather.where(season).groupBy("date", "city", "avg_temp_in_celsius")
                 .agg(F.count(F.lit(1)).alias("readings")))
-    per_market_day = (nights.join(dim, "listing_id")
-                      .groupBy("date", "market").agg(_weighted_count().alias("pairings")))
+    per_market_day = (nights.where((F.col("available") == "f") & season & F.col("market").isNotNull())
+                      .groupBy("date", "market").agg(F.sum("rows").alias("pairings")))
     joined = per_market_day.join(
         readings,
         (per_market_day["date"] == readings["date"]) & (per_market_day["market"] == readings["city"]))
@@ -126,16 +139,41 @@ def performance_measured_by_weather_in_both_cities(
             .select("date_calendar", "city", "amount_of_listings", "avg_temp_in_celsius"))
 
 
+def open_price_by_market(nights: DataFrame, markets=STUDY_MARKETS) -> DataFrame:
+    """Mean calendar price of open nights per day and market."""
+    return (nights.where((F.col("available") == "t") & F.col("market").isin(*markets))
+            .groupBy("date", "market")
+            .agg(weighted_mean_money("price_sum", "priced_rows").alias("avg_price_in_usd"))
+            .select("date", "avg_price_in_usd", F.col("market").alias("city")))
+
+
+# The same marts straight from the calendar; filters reach its scan.
+
+def rising_used_listings_in_neighborhoods_over_time(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """Used nights per neighbourhood group and day, whole calendar, every market."""
+    return used_nights_by_neighbourhood(
+        listing_nights(calendar, listings, "neighbourhood_group_cleansed", flags=("f",)))
+
+
+def performance_apartments_houses(calendar: DataFrame, listings: DataFrame,
+                                  first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
+    """Used nights per property type and day of the season; NULL type kept."""
+    return used_nights_by_property_type(
+        listing_nights(calendar, listings, "property_type", flags=("f",), first=first, last=last), first, last)
+
+
+def performance_measured_by_weather_in_both_cities(
+        calendar: DataFrame, listings: DataFrame, weather: DataFrame,
+        first=SEASON_FIRST, last=SEASON_LAST) -> DataFrame:
+    """Used nights per city and day of the season beside that day's temperature."""
+    return used_nights_by_temperature(
+        listing_nights(calendar, listings, "market", flags=("f",), first=first, last=last), weather, first, last)
+
+
 def development_of_avg_price_in_both_cities(calendar: DataFrame, listings: DataFrame,
                                             markets=STUDY_MARKETS) -> DataFrame:
     """Mean calendar price of open nights per day and market, whole calendar."""
-    nights = calendar_for_night_join(calendar, flags=("t",))
-    dim = listing_attribute_copies(listings.where(F.col("market").isin(*markets)), "market")
-    return (nights.join(dim, "listing_id")
-            .groupBy("date", "market")
-            .agg(weighted_mean_money(F.col("price_sum") * F.col("copies"),
-                                     F.col("priced_rows") * F.col("copies")).alias("avg_price_in_usd"))
-            .select("date", "avg_price_in_usd", F.col("market").alias("city")))
+    return open_price_by_market(listing_nights(calendar, listings, "market", flags=("t",)), markets)
 
 
 # Entry points over a data root.

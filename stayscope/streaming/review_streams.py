@@ -140,9 +140,19 @@ def stream_reviewer_sessions_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_lake_after_stop_at(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental lake: only reviews it does not hold yet are scored and appended, each once."""
+    """Incremental lake: only reviews it does not hold yet are scored and appended, each once.
+
+    The reviews arrive in two deliveries, older ones first; the job ends after each,
+    and the second, which repeats the days around the middle, continues where it stopped.
+    """
     folder = run_folder(spark, "incremental_lake")
-    append_new_reviews(_stream(spark, root), *sentiment_tables(spark, root), folder)
+    reviews = read_table(spark, root, "reviews")
+    middle = reviews.agg(F.percentile_approx("date", 0.5)).first()[0]
+    older = F.coalesce(F.col("date") <= F.lit(middle), F.lit(True))
+    newer = F.date_add("date", 30) >= F.lit(middle)
+    for part in (older, newer):
+        reviews.where(part).write.mode("append").parquet(f"{folder}/arrived")
+        append_new_reviews(stream_files(spark, f"{folder}/arrived", REVIEWS), *sentiment_tables(spark, root), folder)
     return read_written(spark, f"{folder}/lake").select(*REVIEW_COLUMNS, "sentiments")
 
 

@@ -48,9 +48,9 @@ def test_exact_quantiles_golden(spark):
 def test_exact_quantiles_against_numpy_with_ties(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.normal(size=3000), np.zeros(500), np.full(200, 2.5)])
-    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double").repartition(7)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, "v", probs, accuracy=100)
+    got = exact_quantiles(df, "v", probs, fetch_limit=20)
     assert got == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
 
 
