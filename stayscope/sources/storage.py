@@ -48,3 +48,20 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the table at ``path`` came to its end."""
+    marker, files = _path(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a table that the calling job itself has written in this run."""
+    folder, files = _path(spark, path)
+    files.delete(folder, True)
