@@ -7,19 +7,22 @@ number of digits), and what passes is always reported.
 People also write such data in other ways, so generators with high recall
 propose further spans, which may overlap.  Boosted trees score them by format
 (length, digits, separators) and context (the characters and words around).  The
-trees learn from the candidates of about ``sample_docs`` documents.  Personal are
+trees learn from the candidates of about ``sample_docs`` documents, half of them with
+an at sign or a plus sign before a digit, so that rare finds are met too.  Personal are
 the sure finds, and the same finds rewritten as people write them elsewhere: with
-``(at)`` for the at sign, or without the plus sign or the country's number.  Clean are dates, numbers that
-fail the card check, and codes.  Any other candidate may be personal data in
-an unknown form, so nothing is learnt from it.  A threshold is calibrated on held-out
-candidates: the lowest score above which at least ``precision`` of them are personal.
-Candidates above it that touch no sure find are reported as ``other``.
+``(at)`` for the at sign, or without the plus sign or the country's number; so are codes
+after words like ``password`` or ``api_key``.  Clean are dates, numbers that
+fail the card check, and other codes.  Any other candidate may be personal data in
+an unknown form, so nothing is learnt from it.  A threshold is calibrated on the candidates of
+all texts that were held out, a quarter of the table: the lowest score above which at least
+``precision`` of them are personal.  Candidates above it that touch no sure find are reported as
+``other``; of overlapping ones, that with the highest score.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +53,11 @@ REWRITES = {
     "phone": [(r"\+", ""), (r"\+[0-9]{1,3}[ .-]?", ""),
               (r"\+[0-9]{1,3}[ .-]?\(?|[ ().-]+", lambda m: "" if m[0][0] == "+" else "-")],
 }
+#: A word that names a credential, and what may stand between it and the credential.
+CREDENTIAL = re.compile(r"(?i)(password|passwd|pwd|secret|token|credential|(api|access|private)[ _-]?key)"
+                        r"(\s+is)?[\s:='\"`>]{1,4}$")
 SAMPLE_DOCS = 20_000
+SCORE_STEPS = 1000
 TREES, DEPTH = 20, 4
 
 
@@ -131,7 +138,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     return [end - start, digits, letters, len(span) - digits - letters, len(groups), max(map(len, groups), default=0),
             span.count("."), span.count("-"), span.count(" "), span.count("@"), span.count("("), span.startswith("+"),
             before.endswith(" "), before.endswith(('"', "'", "=")), "=" in before[-4:], before[-1:].isalnum(),
-            after[:1].isalnum(), after.startswith(('"', "'")), bool(HINTS.search(before)), len(set(span)) / (end - start)]
+            after[:1].isalnum(), after.startswith(('"', "'")), bool(CREDENTIAL.search(before)), bool(HINTS.search(before)), len(set(span)) / (end - start)]
 
 
 def overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
@@ -147,6 +154,11 @@ def rewritten(text: str, finds: list[tuple[str, int, int]], around: int = 80) ->
             yield from ((changed, span) for span in candidates(changed) if overlaps(span, [place]))
 
 
+def is_credential(text: str, start: int, end: int) -> bool:
+    """Whether a candidate is a code that the words before it call a credential."""
+    return any(c.isalpha() for c in text[start:end]) and bool(CREDENTIAL.search(text[max(0, start - 25):start]))
+
+
 def is_clean(text: str, start: int, end: int) -> bool:
     """Whether a candidate that touches no sure find is known to be no personal data.
 
@@ -190,47 +202,84 @@ class Trees:
         return total
 
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def labelled(text: str) -> Iterator[tuple[list[float], bool]]:
+    """Features of the candidates of a text that are known to be personal or clean, and which they are."""
+    finds = sure_finds(text)
+    sure = [(a, b) for _, a, b in finds]
+    for span in candidates(text):
+        personal = overlaps(span, sure) or is_credential(text, *span)
+        if personal or is_clean(text, *span):
+            yield features(text, *span), personal
+    for changed, span in rewritten(text, finds):
+        yield features(changed, *span), True
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, labels, held = [], [], []
-        for text in batch.column("text").to_pylist():
-            finds = sure_finds(text)
-            sure = [(a, b) for _, a, b in finds]
-            part = float(hashlib.md5(text.encode()).digest()[0] < 64)  # copies of a text stay on one side
-            known = [(text, span, overlaps(span, sure)) for span in candidates(text)]
-            known = [(t, span, personal) for t, span, personal in known if personal or is_clean(t, *span)]
-            for changed, span, personal in known + [(*other, True) for other in rewritten(text, finds)]:
-                rows.append([float(x) for x in features(changed, *span)])
-                labels.append(float(personal))
-                held.append(part)
+        found = [pair for text in batch.column("text").to_pylist() for pair in labelled(text)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64()), pa.array(held, pa.float64())],
-            ["numbers", "label", "held"])
+            [pa.array([[float(x) for x in numbers] for numbers, _ in found], pa.list_(pa.float64())),
+             pa.array([float(personal) for _, personal in found], pa.float64())], ["numbers", "label"])
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, precision: float = 0.98) -> tuple[Trees, float] | None:
-    """Trees and threshold learned from ``docs`` (``id``, ``text``), or None where the candidates don't differ."""
+def fit_trees(docs: DataFrame, sample_docs: int) -> Trees | None:
+    """Trees learnt from the candidates of a bounded sample, or None where they don't differ."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)))
-    rows = written(sample.select("text").mapInArrow(_labelled, "numbers array<double>, label double, held double"),
+    likely = F.col("text").rlike(r"@|\+[0-9]")
+    sizes = docs.agg(F.count_if(likely), F.count_if(~likely)).first()
+    share = F.when(likely, F.lit(sample_docs / 2 / max(1, sizes[0]))).otherwise(F.lit(sample_docs / 2 / max(1, sizes[1])))
+    sample = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+    rows = written(sample.mapInArrow(_examples, "numbers array<double>, label double"),
                    run_folder(docs.sparkSession, "personal-data"), "candidates")
-    fitted = rows.where("held = 0")
-    if fitted.select("label").distinct().count() < 2:
-        return None
-    trees = Trees(GBTClassifier(featuresCol="features", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
-        fitted.select(array_to_vector("numbers").alias("features"), "label")))
-    held = rows.where("held = 1").select("numbers", "label").toPandas()
-    if not len(held):
+    if rows.select("label").distinct().count() < 2:
         return None
-    scores = trees.score(np.array(held["numbers"].tolist()))
-    order = np.argsort(-scores)
-    scores = scores[order]
-    share = np.cumsum(held["label"].to_numpy()[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero((share >= precision) & np.append(scores[1:] < scores[:-1], True))  # equal scores go together
-    return (trees, float(scores[good[-1]])) if len(good) else None
+    return Trees(GBTClassifier(featuresCol="features", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
+        rows.select(array_to_vector("numbers").alias("features"), "label")))
+
+
+def calibrate(docs: DataFrame, trees: Trees, precision: float) -> float | None:
+    """The lowest score at which ``precision`` of the known candidates in ``docs`` are personal, or None.
+
+    Scores are counted in steps, so what reaches the driver doesn't grow with the documents.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair for text in batch.column("text").to_pylist() for pair in labelled(text)]
+            scores = trees.score(np.array([numbers for numbers, _ in found], float)) if found else np.zeros(0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.floor(scores * SCORE_STEPS).astype(np.int64)),
+                 pa.array([int(personal) for _, personal in found], pa.int64())], ["step", "personal"])
+
+    steps = (docs.select("text").mapInArrow(count, "step long, personal long").groupBy("step")
+             .agg(F.count(F.lit(1)).alias("known"), F.sum("personal").alias("personal")).orderBy(F.desc("step")).collect())
+    known = personal = 0
+    least = None
+    for step in steps:
+        known, personal = known + step["known"], personal + step["personal"]
+        if personal >= precision * known:
+            least = step["step"] / SCORE_STEPS
+    return least
+
+
+def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, precision: float = 0.98) -> tuple[Trees, float] | None:
+    """Trees and threshold learned from ``docs`` (``id``, ``text``), or None where the candidates don't differ."""
+    docs = docs.where(F.col("text").isNotNull())
+    held_out = F.md5(F.col("text").cast("binary")) < "4"  # copies of a text stay on one side
+    trees = fit_trees(docs.where(~held_out), sample_docs)
+    least = calibrate(docs.where(held_out), trees, precision) if trees else None
+    return None if least is None else (trees, least)
+
+
+def best_apart(scored: list[tuple[float, tuple[int, int]]]) -> list[tuple[int, int]]:
+    """Spans in order of place, none overlapping another: the highest scores are chosen first."""
+    chosen: list[tuple[int, int]] = []
+    for _, span in sorted(scored, key=lambda s: (-s[0], s[1])):
+        place = bisect(chosen, span)
+        if not overlaps(span, chosen[max(0, place - 1):place + 1]):
+            chosen.insert(place, span)
+    return chosen
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **training) -> DataFrame:
@@ -254,10 +303,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             if open_spans:
                 trees, least = trained
                 scores = trees.score(np.array([f for *_, f in open_spans], float))
+                above: dict[int, list] = {}
                 for score, (row, span, _) in zip(scores, open_spans):
-                    last = found[row][-1] if found[row] else ("", 0, 0)
-                    if score >= least and not (last[0] == "other" and span[0] < last[2]):
-                        found[row].append(("other", *span))
+                    if score >= least:
+                        above.setdefault(row, []).append((score, span))
+                for row, scored in above.items():
+                    found[row] += [("other", *span) for span in best_apart(scored)]
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in row] for row in found]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, kind)], ["id", "found"])
 

@@ -58,6 +58,23 @@ def test_common_unlisted_forms_are_found(spark):
     assert found[:5] == [0] * 5 and min(found[5:]) >= 290, found
 
 
+def test_rare_finds_among_many_documents(spark):
+    rng = random.Random(5)  # the addresses, numbers and keys below are made up for the test
+    texts = [f"order {rng.getrandbits(64):016x} came on 2021-03-1{i % 10} as item{10000 + i}" for i in range(6000)]
+    for i in range(0, 6000, 50):
+        texts[i] = (f"mail ann{i}@example.com or set api_key = {rng.getrandbits(96):024x} then",
+                    f"write to bob{i} (at) example.org today", f"my password is Xy{rng.getrandbits(40)}q now")[i // 50 % 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    others = {r.doc_id: any(s.kind == "other" for s in r.found)
+              for r in pii.find_personal_data(docs, sample_docs=600).collect()}
+    assert all(others[i] for i in range(0, 6000, 50))
+    assert not any(found for i, found in others.items() if i % 50)
+
+
+def test_best_of_overlapping_spans():
+    assert pii.best_apart([(0.2, (0, 5)), (0.9, (4, 8)), (0.5, (7, 9)), (0.1, (9, 12)), (0.9, (4, 8))]) == [(4, 8), (9, 12)]
+
+
 def test_ensemble_scores_like_its_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
