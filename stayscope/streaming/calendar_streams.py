@@ -47,7 +47,7 @@ def avg_open_price_stream(calendar: DataFrame, listings: DataFrame, markets=STUD
 
 
 def latest_night_state_stream(calendar: DataFrame) -> DataFrame:
-    """The latest reported availability and price of every listing-night.
+    """Each report of a listing-night's availability and price, with the order of its arrival.
 
     "Latest" is arrival order: the newest file, then the later row in it,
     read from the file metadata of the stream source.
@@ -55,12 +55,8 @@ def latest_night_state_stream(calendar: DataFrame) -> DataFrame:
     order = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_name"),
                      F.col("_metadata.row_index"))
     return (calendar.select("listing_id", night("date").alias("date"), "available", "price",
-                            order.alias("_arrival"))
-            .where(F.col("date").isNotNull())
-            .groupBy("listing_id", "date")
-            .agg(F.max_by(F.struct("available", "price"), "_arrival").alias("_s"),
-                 F.count(F.lit(1)).alias("reports"))
-            .select("listing_id", "date", "_s.available", "_s.price", "reports"))
+                            F.lit(1).cast("bigint").alias("reports"), order.alias("arrival"))
+            .where(F.col("date").isNotNull()))
 
 
 def _run(spark, root, name, build):

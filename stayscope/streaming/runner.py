@@ -70,10 +70,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _latest(rows: DataFrame, keys) -> DataFrame:
+    """The row of every key that arrived last, with the number of ``reports`` of all its rows."""
+    values = [c for c in rows.columns if c not in (*keys, "arrival", "reports", "batch")]
+    return (rows.repartition(*keys).groupBy(*keys)
+            .agg(F.max(F.struct("arrival", *values)).alias("_last"), F.sum("reports").alias("reports"))
+            .select(*keys, *[f"_last.{c}" for c in values], "reports", "_last.arrival"))
+
+
 def append_changes(stream: DataFrame, output: str, checkpoint: str, keys, fold_every: int = 50) -> None:
-    """Store what each batch of an aggregating stream changed; ``read_latest`` puts it together.
+    """Store the last row of every key that a batch reports; ``read_latest`` puts the batches together.
 
-    A batch writes its changed keys under its own number and touches nothing older, so a
+    ``stream`` has the ``keys``, values, the order of ``arrival`` and a number of ``reports``.
+    The stored batches are all that is remembered, so no executor holds every key in memory.
+    A batch writes its keys under its own number and touches nothing older, so a
     stop at any moment loses nothing: the batch is repeated and replaces its own rows alone.
     Every ``fold_every`` batches the latest row of all keys is written with it, so that
     readers need not look further back.
@@ -81,21 +91,25 @@ def append_changes(stream: DataFrame, output: str, checkpoint: str, keys, fold_e
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch
         if batch_id and batch_id % fold_every == 0:
-            older = read_latest(batch.sparkSession, output, keys, fold_every, before=batch_id)
-            rows = older.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        write_table(rows, f"{output}/batch={batch_id}")
+            rows = _since_fold(batch.sparkSession, output, fold_every, before=batch_id)[0].drop("batch").unionByName(batch)
+        write_table(_latest(rows, keys), f"{output}/batch={batch_id}")
 
-    run_available(stream, checkpoint, write_batch, mode="update")
+    run_available(stream, checkpoint, write_batch, mode="append")
 
 
-def read_latest(spark: SparkSession, output: str, keys, fold_every: int = 50, before: int | None = None) -> DataFrame:
-    """The latest row of every key that ``append_changes`` stored, or of batches ``before`` one."""
+def _since_fold(spark: SparkSession, output: str, fold_every: int, before: int | None = None) -> tuple[DataFrame, bool]:
+    """The stored rows from the last batch that holds all keys, and whether they are of one batch."""
     changes = read_written(spark, output)
     if before is not None:
         changes = changes.where(F.col("batch") < before)
-    start = (changes.agg(F.max("batch")).first()[0] or 0) // fold_every * fold_every
+    last = changes.agg(F.max("batch")).first()[0] or 0
+    start = last // fold_every * fold_every
     while start and not _exists(spark, f"{output}/batch={start}/_SUCCESS"):  # stopped while it was written
         start -= fold_every
-    values = [c for c in changes.columns if c not in (*keys, "batch")]
-    return (changes.where(F.col("batch") >= start).groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), "batch").alias("_latest")).select(*keys, "_latest.*"))
+    return changes.where(F.col("batch") >= start), start == last
+
+
+def read_latest(spark: SparkSession, output: str, keys, fold_every: int = 50) -> DataFrame:
+    """The latest row of every key that ``append_changes`` stored."""
+    rows, single = _since_fold(spark, output, fold_every)
+    return (rows if single else _latest(rows, keys)).drop("arrival", "batch")

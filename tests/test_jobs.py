@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -272,6 +273,7 @@ def test_latest_state_over_several_batches_and_a_stop(spark, monkeypatch, stop):
     nights = spark.read.parquet(src).select("listing_id", night("date").alias("date")).where("date IS NOT NULL")
     assert got.count() == nights.distinct().count() == got.select(*keys).distinct().count()
     assert got.agg(F.sum("reports")).first()[0] == nights.count()
+    assert not os.path.exists(f"{out.removeprefix('file:')}/ck/state")  # nothing grows in the executors' memory
 
 
 def test_warehouse_index_is_source_position(spark):
