@@ -1,4 +1,4 @@
-"""Spreading small inputs over all cores."""
+"""Spreading rows: small inputs over all cores, large ones over parts of bounded size."""
 
 from __future__ import annotations
 
@@ -20,3 +20,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def deal_by(df: DataFrame, rows: int, *keys: str, rows_each: int = 500_000) -> DataFrame:
+    """``df``, of ``rows`` rows, with equal ``keys`` in one partition of about ``rows_each`` rows at most.
+
+    Grouping by the keys then needs no further shuffle, and the memory of a task does not
+    grow with the table.  The number of partitions is fixed, since rows that take few bytes
+    in a shuffle would be put together again by their size.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_each))
+    return df.repartition(parts, *keys)

@@ -20,6 +20,7 @@ from stayscope.functions.money import mean_money, price_value, weighted_mean_mon
 from stayscope.operators.dimension import (calendar_for_night_join, calendar_nights, calendar_rows,
                                            known_listing_ids,
                                            listing_attribute_copies, listing_markets)
+from stayscope.operators.small import deal_by
 from stayscope.plans.marts import (PERFORMANCE_MEASURED_BY_WEATHER_IN_BOTH_CITIES_SQL,
                                    performance_measured_by_weather_in_both_cities)
 from stayscope.plans.sql_fragments import CALENDAR_PARSED_SQL, MEAN_MONEY_SQL, PRICE_VALUE_SQL
@@ -171,9 +172,14 @@ def market_overview(listings: DataFrame, calendar: DataFrame, reviews: DataFrame
 
 
 def calendar_conflicting_nights(calendar: DataFrame) -> DataFrame:
-    """Listing-nights reported with two or more distinct (available, price) states."""
-    states = (calendar.select("listing_id", night("date").alias("date"), "available", "price")
-              .where(F.col("date").isNotNull())
+    """Listing-nights reported with two or more distinct (available, price) states.
+
+    A calendar file holds very many nights in few bytes, so the rows are dealt out by
+    night before they are grouped, into more parts the more there are.
+    """
+    rows = (calendar.select("listing_id", night("date").alias("date"), "available", "price")
+            .where(F.col("date").isNotNull()))
+    states = (deal_by(rows, calendar.count(), "listing_id", "date")
               .groupBy("listing_id", "date", "available", "price")
               .agg(F.count(F.lit(1)).alias("n")))
     return (states.groupBy("listing_id", "date")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.components import bipartite_components
 from stayscope.operators.near_texts import near_copies
+from stayscope.operators.small import deal_by
 from stayscope.operators.topk import top_k
 from stayscope.plans import review_reports
 
@@ -70,3 +71,11 @@ def test_near_duplicates_cluster_copies_not_strangers(spark):
     got = {r.id: r.cluster_id for r in near_copies(df, "id", "comments").collect()}
     assert got.get(1) == 1 and got.get(2) == 1 and got.get(3) == 1
     assert 4 not in got and 5 not in got and 6 not in got and 7 not in got
+
+
+def test_grouping_nights_takes_more_parts_for_more_rows_and_one_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS a", "id % 7 AS b", "id AS c")
+    dealt = deal_by(rows, 1000, "a", "b", rows_each=10)
+    assert dealt.rdd.getNumPartitions() == 100
+    plan = dealt.groupBy("a", "b", "c").count().groupBy("a", "b").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
