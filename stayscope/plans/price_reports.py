@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.money import mean_money, price_value
 from stayscope.operators.asof import as_of_join
+from stayscope.operators.nearby import EARTH_RADIUS_M, sums_nearby
 from stayscope.plans.sql_fragments import MEAN_MONEY_SQL, PRICE_VALUE_SQL
 from stayscope.sources.tables import read_table
 
-EARTH_RADIUS_M = 6_371_000.0
 # Mean prices are added as decimals: a part taken from a total then leaves exactly the rest.
 EXACT = "decimal(28,10)"
 
@@ -85,8 +85,10 @@ def nearby_listing_prices(listings: DataFrame, within_m: float = 500.0) -> DataF
     """Each listing's price beside the number and mean price of the others within ``within_m`` metres.
 
     Listings with the same places form one site, which carries their number and
-    prices, so a building full of listings is compared once.  Sites meet in
-    cubes of that size laid over the globe: two places within reach lie in the
+    prices, so a building full of listings is compared once.  Sites of one place
+    are added up without making pairs.  A site of several places counts once
+    however many of them are within reach, so those sites are paired with others: they meet in
+    cubes of that size laid over the globe, where two places within reach lie in the
     same or in touching cubes, also at the date line.
     """
     ids = listings.groupBy("id").agg(
@@ -101,16 +103,30 @@ def nearby_listing_prices(listings: DataFrame, within_m: float = 500.0) -> DataF
     lat, lon = F.radians("lat"), F.radians("lon")
     cube = [F.floor(EARTH_RADIUS_M * axis / (within_m * 1.001))
             for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    here = places.select(F.col("site").alias("own_site"), F.col("lat").alias("own_lat"),
-                         F.col("lon").alias("own_lon"), *[c.alias(n) for c, n in zip(cube, "xyz")])
-    around = places.withColumns(dict(zip("xyz", cube)))
-    for axis in "xyz":
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    linked = (here.join(around, ["x", "y", "z"])
-              .where(distance_m(F.col("own_lat"), F.col("own_lon"), F.col("lat"), F.col("lon")) <= within_m)
-              .select("own_site", "site", "n", "priced", "total").distinct()
-              .groupBy(F.col("own_site").alias("site"))
-              .agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("total").alias("total")))
+    places = places.withColumns(dict(zip("xyz", cube)))
+    several = F.size("site") > 1
+
+    def pairs(own: DataFrame, others: DataFrame) -> DataFrame:
+        here = own.select(F.col("site").alias("own_site"), F.col("lat").alias("own_lat"), F.col("lon").alias("own_lon"), *"xyz")
+        for axis in "xyz":
+            others = others.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+        return (here.join(others, ["x", "y", "z"])
+                .where(distance_m(F.col("own_lat"), F.col("own_lon"), F.col("lat"), F.col("lon")) <= within_m)
+                .select("own_site", "site", "n", "priced", "total").distinct()
+                .select(F.col("own_site").alias("site"), "n", "priced", "total"))
+
+    # Totals are added as whole numbers: units and ten-billionths.
+    total = F.col("total").cast(EXACT)
+    units = F.floor(total).cast("long")
+    rest = ((total - F.floor(total)).cast("decimal(11,10)") * F.lit(10 ** 10).cast("decimal(11,0)")).cast("long")
+    alone = places.where(~several).select("lat", "lon", "n", "priced", F.coalesce(units, F.lit(0)).alias("units"),
+                                          F.coalesce(rest, F.lit(0)).alias("rest"))
+    added = sums_nearby(alone, ["n", "priced", "units", "rest"], within_m).select(
+        F.array(F.struct(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))).alias("site"), "n", "priced",
+        (F.col("units").cast(EXACT) + F.col("rest").cast("decimal(18,0)") * F.lit("1e-10").cast("decimal(10,10)")).cast(EXACT).alias("total"))
+    linked = (added.union(pairs(places, places.where(several))).union(pairs(places.where(several), places.where(~several)))
+              .groupBy("site").agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"),
+                                   F.coalesce(F.sum("total"), F.lit(0)).alias("total")))
     # A site always links to itself; the listing's own price leaves the sums again.
     rest = F.col("priced") - F.col("price").isNotNull().cast("bigint")
     total = F.col("total") - F.coalesce(F.col("price"), F.lit(0.0)).cast(EXACT)

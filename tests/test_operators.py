@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stayscope.operators.components import bipartite_components
 from stayscope.operators.near_texts import near_copies
+from stayscope.operators.nearby import sums_nearby
 from stayscope.operators.small import deal_by
 from stayscope.operators.topk import top_k
 from stayscope.plans import review_reports
@@ -79,3 +81,17 @@ def test_grouping_nights_takes_more_parts_for_more_rows_and_one_shuffle(spark):
     assert dealt.rdd.getNumPartitions() == 100
     plan = dealt.groupBy("a", "b", "c").count().groupBy("a", "b").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_crowded_places_are_added_up_without_pairs(spark):
+    rng = np.random.default_rng(5)
+    lat = np.r_[rng.normal(47.6, 0.008, 900), rng.normal(-17.0, 0.004, 300), 89.9999, -90.0]
+    lon = np.r_[rng.normal(-122.3, 0.01, 900), (rng.normal(180, 0.004, 300) + 180) % 360 - 180, 10.0, 3.0]  # also at the date line
+    value = rng.integers(1, 10 ** 12, len(lat))
+    a, b = np.radians(lat), np.radians(lon)
+    h = np.sin((a[:, None] - a) / 2) ** 2 + np.cos(a[:, None]) * np.cos(a) * np.sin((b[:, None] - b) / 2) ** 2
+    want = dict(zip(zip(lat.tolist(), lon.tolist()), ((2 * 6_371_000 * np.arcsin(np.sqrt(h)) <= 500) @ value).tolist()))
+    places = spark.createDataFrame(list(zip(lat.tolist(), lon.tolist(), value.tolist())), "lat double, lon double, v long")
+    sums = sums_nearby(places, ["v"], 500.0)
+    assert "Join" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert {(r.lat, r.lon): r.v for r in sums.collect()} == want
