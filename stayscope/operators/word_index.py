@@ -8,7 +8,7 @@ the files that can hold its words, and only the winners' texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.text import letter_words
@@ -18,15 +18,23 @@ from stayscope.sources.storage import read_written, write_table
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
+def counted(words: str) -> Column:
+    """``word, times`` of each different word of a sorted array, found where one word follows another."""
+    last = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), (i + 1).alias("end"), F.get(words, i + 1).alias("next"))),
+                    lambda x: x["next"].isNull() | (x["next"] != x["word"]))
+    return F.zip_with(last, F.slice(F.concat(F.array(F.lit(0)), last["end"]), 1, F.size(last)),
+                      lambda x, before: F.struct(x["word"].alias("word"), (x["end"] - before).cast("long").alias("times")))
+
+
 def build_word_index(texts: DataFrame, folder: str, id_col: str, text_col: str) -> None:
     """Store the word index of the distinct texts of each id; texts without a word are no documents."""
     documents = (texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).distinct()
-                 .withColumns({"mark": F.xxhash64("text"), "words": letter_words("text")}).where(F.size("words") > 0))
+                 .withColumns({"mark": F.xxhash64("text"), "words": F.array_sort(letter_words("text"))}).where(F.size("words") > 0))
     write_table(documents.select("id", "mark", "text", F.size("words").cast("long").alias("length"), "words"),
                 f"{folder}/documents")
     documents = read_written(texts.sparkSession, f"{folder}/documents")
-    counts = documents.select("id", "mark", "length", F.explode("words").alias("word")).groupBy(
-        "word", "id", "mark", "length").agg(F.count(F.lit(1)).alias("times"))
+    # All words of a document are in its row, so they are counted there and need no shuffle.
+    counts = documents.select("id", "mark", "length", F.inline(counted("words"))).select("word", "id", "mark", "length", "times")
     write_table(counts.sortWithinPartitions("word"), f"{folder}/postings")
     write_table(documents.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length")), f"{folder}/totals")
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stayscope.operators.word_index import build_word_index, search_word_index
+from stayscope.operators.word_index import build_word_index, counted, search_word_index
 from stayscope.plans import guests
 from stayscope.sources.storage import run_folder
 from stayscope.sources.tables import read_table
@@ -45,6 +45,14 @@ def test_search_ranks_like_a_plain_scan(spark):
         assert got == slow_search(rows, phrase), phrase
 
 
+def test_words_are_counted_without_a_shuffle(spark):
+    texts = [["b", "a", "b", "c", "b"], ["a"], []]
+    rows = spark.createDataFrame([(i, sorted(t)) for i, t in enumerate(texts)], "id long, words array<string>")
+    counts = rows.select("id", counted("words").alias("counts"))
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: dict(map(tuple, r.counts)) for r in counts.collect()} == {i: dict(Counter(t)) for i, t in enumerate(texts)}
+
+
 def test_guests_of_any_period_are_close_to_exact(spark, root_mid):
     table = read_table(spark, root_mid, "reviews")
     summary = guests.day_range_sketches(table, "date", "reviewer_id").cache()
