@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stayscope.operators.components import bipartite_components
-from stayscope.operators.near_texts import near_copies
+from stayscope.operators.near_texts import marked, meeting_places, near_copies, possible_copies
 from stayscope.operators.nearby import sums_nearby
 from stayscope.operators.small import deal_by
 from stayscope.operators.topk import top_k
@@ -95,3 +95,18 @@ def test_crowded_places_are_added_up_without_pairs(spark):
     sums = sums_nearby(places, ["v"], 500.0)
     assert "Join" not in sums._jdf.queryExecution().executedPlan().toString()
     assert {(r.lat, r.lon): r.v for r in sums.collect()} == want
+
+
+def test_texts_with_a_common_run_meet_only_if_they_may_be_copies(spark):
+    # Made-up texts: all share one run of five words; every fiftieth has a near copy.
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    rows = [(i, f"we had a great time {own(i)}") for i in range(300)]
+    rows += [(1000 + i, f"we had a great time {own(i)} again") for i in range(0, 300, 50)]
+    sets = marked(spark.createDataFrame(rows, "id long, text string"), 5)
+    first, second = (set(r.runs) for r in sets.where("id < 2").collect())
+    common = np.array(sorted(first & second), np.int64)
+    assert len(common) == 1
+    for known in ((common, np.full(len(common), 306)), (common[:0], common[:0])):
+        met = possible_copies(meeting_places(sets, known, 0.8), 0.8).select("mark").distinct()
+        assert {r.id for r in sets.join(met, "mark").collect()} == {
+            i + k for i in range(0, 300, 50) for k in (0, 1000)}
