@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from stayscope.plans.forecast import demand_forecast
-from stayscope.plans.recommendations import guest_recommendations
+from stayscope.plans.recommendations import guest_recommendations, numbered_visits, recommend
 from stayscope.sources.storage import read_written, run_folder
 from stayscope.sources.tables import read_table
 from tests.rows import calendar, d, listings, reviews
@@ -53,3 +53,19 @@ def test_recommendations_of_few_listings(spark):
     got = guest_recommendations(reviews(spark, rows), run_folder(spark, "test_recommend")).collect()
     assert {(r.reviewer_id, r.listing_id) for r in got} == {(1, 3), (2, 1), (2, 3), (3, 1), (3, 2)}
     assert guest_recommendations(reviews(spark, []), run_folder(spark, "test_recommend")).collect() == []
+
+
+def test_few_guests_need_every_listing_for_their_recommendations(spark, root_mid):
+    folder = run_folder(spark, "test_recommend")
+    known = numbered_visits(read_table(spark, root_mid, "reviews").select("reviewer_id", "listing_id").distinct(), folder)
+    lists, missed = {}, {}
+    for head in (20, 150, 1000):
+        rows = recommend(known, f"{folder}/{head}", head=head).collect()
+        lists[head] = {r.reviewer_id: [round(b.score, 4) for b in r.best] for r in rows}
+        missed[head] = read_written(spark, f"{folder}/{head}/compared").where("missed").count()
+    guests = known.select("reviewer_id").distinct().count()
+    assert missed[20] > guests / 2 > guests / 20 > missed[150] > missed[1000] == 0
+    assert len(lists[20]) == guests and all(len(b) == 10 for b in lists[20].values())
+    for head in (20, 150):
+        assert all(a == pytest.approx(b, abs=2e-4) for a, b in zip(
+            (lists[head][g] for g in sorted(lists[1000])), (lists[1000][g] for g in sorted(lists[1000]))))
