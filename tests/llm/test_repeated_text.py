@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayscope.llm.repeated_text import remove_repeated_text
 from stayscope.llm.suffix_order import SuffixOrder
+from stayscope.llm.tables import join_counted
 
 
 def brute_force(texts, length):
@@ -65,3 +67,21 @@ def test_suffix_order_sorts_like_bytes():
     order = SuffixOrder(data, depth).sort(starts)
     raw = data.tobytes()
     assert order.tolist() == sorted(starts.tolist(), key=lambda s: raw[s:s + depth])
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_rows_of_a_common_key_do_not_meet_in_one_task(spark, how):
+    rows = spark.range(0, 4000, 1, 8).select("id", F.when(F.col("id") % 10 == 0, F.col("id") % 400).otherwise(-1).alias("key"))
+    marks = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("key != 40")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        joined = join_counted(rows, marks, ["key"], how, together=100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.id for r in joined) == [i for i in range(4000) if i % 10 or i % 400 != 40]
+    tasks = [r.task for r in joined if r.key == -1]
+    assert len(tasks) == 3600 and max(tasks.count(t) for t in set(tasks)) < 1200
